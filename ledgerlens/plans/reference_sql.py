@@ -571,3 +571,265 @@ QUERIES: dict[str, str] = {
     "withdrawal_by_reason": WITHDRAWAL_BY_REASON_SQL,
     "cash_by_user": CASH_BY_USER_SQL,
 }
+
+
+# ------------------------------------------------------------------ parameterised statements
+
+def _date(d) -> str:
+    return f"DATE '{d.isoformat()}'"
+
+
+def filter_years_sql(years) -> str:
+    cond = " OR ".join(f"year(date) = {int(y)}" for y in years) or "TRUE"
+    return with_(COSTS_CTE) + f"SELECT * FROM costs WHERE {cond}"
+
+
+def filter_months_sql(month_numbers) -> str:
+    nums = ", ".join(str(int(m)) for m in month_numbers)
+    cond = f"month(date) IN ({nums})" if nums else "TRUE"
+    return with_(SALES_CTE) + f"SELECT * FROM sales WHERE {cond}"
+
+
+def filter_categories_sql(categories) -> str:
+    cond = f"category IN {_sql_list(categories)}" if categories else "TRUE"
+    return with_(COSTS_CTE) + f"SELECT * FROM costs WHERE {cond}"
+
+
+def filter_customers_sql(customers) -> str:
+    cond = f"customer IN {_sql_list(customers)}" if customers else "TRUE"
+    return with_(SALES_CTE) + f"SELECT * FROM sales WHERE {cond}"
+
+
+def filter_date_range_sql(start, end) -> str:
+    conds = ["TRUE"]
+    if start is not None:
+        conds.append(f"date >= {_date(start)}")
+    if end is not None:
+        conds.append(f"date <= {_date(end)}")
+    return with_(COSTS_CTE) + f"SELECT * FROM costs WHERE {' AND '.join(conds)}"
+
+
+def filter_ledger_sql(years, month_numbers, customers, start, end) -> str:
+    conds = ["TRUE"]
+    if years:
+        conds.append("(" + " OR ".join(f"year(date) = {int(y)}" for y in years) + ")")
+    if month_numbers:
+        conds.append(f"month(date) IN ({', '.join(str(int(m)) for m in month_numbers)})")
+    if customers:
+        conds.append(f"customer IN {_sql_list(customers)}")
+    if start is not None:
+        conds.append(f"date >= {_date(start)}")
+    if end is not None:
+        conds.append(f"date <= {_date(end)}")
+    return with_(SALES_CTE) + f"SELECT * FROM sales WHERE {' AND '.join(conds)}"
+
+
+def _date_fails(col: str, floor, today) -> str:
+    return f"({col} IS NULL OR {col} < {_date(floor)} OR {col} > {_date(today)})"
+
+
+def cost_entry_intake_sql(today, floor, categories=COST_CATEGORIES) -> str:
+    return with_(COSTS_CTE, f"""
+rules AS (SELECT DISTINCT {t('entered_by')} AS entered_by, {t('source_of_funds')} AS source_of_funds
+          FROM funding_rules)""") + f"""
+SELECT line_no AS row_id, date, item, category, total_cost, p.source_of_funds, p.entered_by,
+  CASE WHEN {_date_fails('date', floor, today)} THEN 'date'
+       WHEN item IS NULL THEN 'narrative'
+       WHEN category IS NULL OR category NOT IN {_sql_list(categories)} THEN 'category'
+       WHEN total_cost IS NULL OR total_cost <= 0 THEN 'total'
+       WHEN p.source_of_funds IS NULL OR r.entered_by IS NULL THEN 'funding'
+  END AS reject_reason
+FROM costs_p p LEFT JOIN rules r
+  ON p.entered_by = r.entered_by AND p.source_of_funds = r.source_of_funds"""
+
+
+def sale_entry_intake_sql(today, floor) -> str:
+    paid = dec("amount_paid")
+    return with_(SALES_CTE, DIRECTORY_CTE, "names AS (SELECT DISTINCT name FROM directory)") + f"""
+SELECT line_no AS row_id, date, customer, size, unit, quantity, unit_price,
+  try_cast(CAST(quantity AS DECIMAL(38,3)) * CAST(unit_price AS DECIMAL(38,2)) AS DECIMAL(18,5)) AS total_price,
+  CASE WHEN amount_paid IS NULL THEN CAST(0 AS DECIMAL(18,2)) ELSE {paid} END AS amount_paid,
+  CASE WHEN {_date_fails('date', floor, today)} THEN 'date'
+       WHEN customer IS NULL THEN 'customer'
+       WHEN customer NOT IN (SELECT name FROM names) THEN 'customer_unknown'
+       WHEN size IS NULL OR size NOT IN ('big', 'small') THEN 'size'
+       WHEN unit IS NULL OR unit <> 'kg' THEN 'unit'
+       WHEN quantity IS NULL OR quantity <= 0 THEN 'quantity'
+       WHEN unit_price IS NULL OR unit_price <= 0 THEN 'price'
+       WHEN amount_paid IS NOT NULL AND ({paid} IS NULL OR {paid} < 0) THEN 'paid'
+  END AS reject_reason
+FROM sales_p"""
+
+
+def _cash_intake_sql(name: str, cte: str, reason: bool, today, floor) -> str:
+    whole = "replace(amount_text, ',', '')"
+    amount = f"(CASE WHEN regexp_matches({whole}, '^\\d+$') AND try_cast({whole} AS BIGINT) > 0 " \
+             f"THEN try_cast({whole} AS BIGINT) END)"
+    extra = ", reason" if reason else ""
+    return with_(cte) + f"""
+SELECT line_no AS row_id, date, {amount} AS amount{extra}, entered_by,
+  CASE WHEN {_date_fails('date', floor, today)} THEN 'date' WHEN {amount} IS NULL THEN 'amount' END
+    AS reject_reason
+FROM {name}_p"""
+
+
+def deposit_entry_intake_sql(today, floor) -> str:
+    return _cash_intake_sql("deposits", DEPOSITS_CTE, False, today, floor)
+
+
+def withdrawal_entry_intake_sql(today, floor) -> str:
+    return _cash_intake_sql("withdrawals", WITHDRAWALS_CTE, True, today, floor)
+
+
+def harvest_entry_intake_sql(today, floor, greenhouses=GREENHOUSES) -> str:
+    def val(x: str) -> str:
+        return f"(CASE WHEN {x} IS NULL THEN CAST(0 AS DECIMAL(18,3)) ELSE {dec(x, 18, 3, commas=False)} END)"
+
+    lines = ", ".join(f"{val(c)} AS {c}" for c in LINES)
+    any_pos = " OR ".join(f"coalesce({c}, 0) > 0" for c in LINES)
+    line_sum = " + ".join(LINES)
+    bad = " OR ".join(f"{c} IS NULL OR {c} < 0" for c in LINES)
+    return with_(DIRECTORY_CTE, f"""
+names AS (SELECT DISTINCT name FROM directory),
+h0 AS (SELECT line_no, {day_first_date(t('harvest_date'))} AS date, {t('customer')} AS customer,
+              {t('greenhouse')} AS greenhouse, {", ".join(f"{t(c)} AS {c}" for c in LINES)},
+              {t('total')} AS total_text
+       FROM greenhouse_harvests),
+h1 AS (SELECT line_no, date, customer, greenhouse, {lines},
+              {val(f"CASE WHEN total_text IS NOT NULL THEN {strip_units('total_text')} END")} AS direct_total
+       FROM h0),
+h2 AS (SELECT *, CASE WHEN {any_pos} THEN try_cast({line_sum} AS DECIMAL(18,3)) ELSE direct_total END AS total
+       FROM h1)""") + f"""
+SELECT line_no AS row_id, date, customer, greenhouse, {", ".join(LINES)}, total,
+  CASE WHEN {_date_fails('date', floor, today)} THEN 'date'
+       WHEN customer IS NULL OR customer NOT IN (SELECT name FROM names) THEN 'customer'
+       WHEN greenhouse IS NULL OR greenhouse NOT IN {_sql_list(greenhouses)} THEN 'greenhouse'
+       WHEN {bad} THEN 'lines'
+       WHEN total IS NULL OR total <= 0 THEN 'total'
+  END AS reject_reason
+FROM h2"""
+
+
+def _trim_only(c: str) -> str:
+    return f"trim({c}, {_WS})"
+
+
+CUSTOMER_ENTRY_INTAKE_SQL = "WITH c AS (SELECT " + ", ".join(
+    f"{_trim_only(c)} AS {c}" for c in ["name", "location", "contact_person", "phone_number", "email"]
+) + """ FROM customer_book)
+SELECT coalesce(name, '') AS name, coalesce(location, '') AS location,
+       coalesce(contact_person, '') AS contact_person, coalesce(phone_number, '') AS phone_number,
+       coalesce(email, '') AS email,
+  CASE WHEN coalesce(name, '') = '' THEN 'name'
+       WHEN coalesce(location, '') = '' THEN 'location'
+       WHEN coalesce(contact_person, '') = '' THEN 'contact'
+       WHEN coalesce(phone_number, '') = '' THEN 'phone'
+  END AS reject_reason
+FROM c"""
+
+
+def ledger_domain_violations_sql(categories=COST_CATEGORIES, greenhouses=GREENHOUSES) -> str:
+    cat = label(t("category"))
+    return with_(DIRECTORY_CTE, f"""
+names AS (SELECT DISTINCT name FROM directory),
+rules AS (SELECT DISTINCT {t('entered_by')} AS entered_by, {t('source_of_funds')} AS source_of_funds
+          FROM funding_rules),
+v AS (
+  SELECT 'sale_entries' AS table_name, line_no, 'customer' AS column_name, {t('customer')} AS value
+  FROM sale_entries WHERE {t('customer')} NOT IN (SELECT name FROM names)
+  UNION ALL
+  SELECT 'greenhouse_harvests', line_no, 'customer', {t('customer')}
+  FROM greenhouse_harvests WHERE {t('customer')} NOT IN (SELECT name FROM names)
+  UNION ALL
+  SELECT 'sale_entries', line_no, 'size', {t('size')} FROM sale_entries WHERE {t('size')} NOT IN ('big', 'small')
+  UNION ALL
+  SELECT 'sale_entries', line_no, 'unit', {t('unit')} FROM sale_entries WHERE {t('unit')} <> 'kg'
+  UNION ALL
+  SELECT 'cost_entries', line_no, 'category', {cat} FROM cost_entries WHERE {cat} NOT IN {_sql_list(categories)}
+  UNION ALL
+  SELECT 'greenhouse_harvests', line_no, 'greenhouse', {t('greenhouse')}
+  FROM greenhouse_harvests WHERE {t('greenhouse')} NOT IN {_sql_list(greenhouses)}
+  UNION ALL
+  SELECT 'cost_entries', c.line_no, 'source_of_funds', {t('c.source_of_funds')}
+  FROM cost_entries c LEFT JOIN rules r
+    ON {t('c.entered_by')} = r.entered_by AND {t('c.source_of_funds')} = r.source_of_funds
+  WHERE {t('c.entered_by')} IS NOT NULL AND {t('c.source_of_funds')} IS NOT NULL AND r.entered_by IS NULL)""") + \
+        "SELECT * FROM v WHERE value IS NOT NULL"
+
+
+LEDGER_QUALITY_SUMMARY_SQL = with_(COSTS_CTE, SALES_CTE, DEPOSITS_CTE, WITHDRAWALS_CTE, LINES_CTE, f"""
+o AS (
+  SELECT 'cost_entries' AS table_name,
+    CASE WHEN date_text IS NULL OR item IS NULL OR category_text IS NULL OR amount_text IS NULL
+           THEN 'dropped|missing_field'
+         WHEN date IS NULL THEN 'rejected|bad_date'
+         WHEN total_cost IS NULL THEN 'rejected|bad_amount' ELSE 'kept|' END AS o
+  FROM costs_p
+  UNION ALL
+  SELECT 'sale_entries', CASE WHEN date IS NULL AND coalesce(quantity = 0, true) AND coalesce(total_price = 0, true)
+                              THEN 'dropped|empty_line' ELSE 'kept|' END FROM sales_b
+  UNION ALL
+  SELECT 'deposit_entries',
+    CASE WHEN date_text IS NULL AND amount_text IS NULL AND entered_by IS NULL THEN 'dropped|all_null'
+         WHEN date_text IS NOT NULL AND date IS NULL THEN 'rejected|bad_date'
+         WHEN amount_text IS NOT NULL AND amount IS NULL THEN 'rejected|bad_amount' ELSE 'kept|' END
+  FROM deposits_p
+  UNION ALL
+  SELECT 'withdrawal_entries',
+    CASE WHEN date_text IS NULL AND amount_text IS NULL AND entered_by IS NULL AND reason IS NULL
+           THEN 'dropped|all_null'
+         WHEN date_text IS NOT NULL AND date IS NULL THEN 'rejected|bad_date'
+         WHEN amount_text IS NOT NULL AND amount IS NULL THEN 'rejected|bad_amount' ELSE 'kept|' END
+  FROM withdrawals_p
+  UNION ALL
+  SELECT 'customer_book', CASE WHEN {t('name')} IS NULL THEN 'dropped|no_name' ELSE 'kept|' END FROM customer_book
+  UNION ALL
+  SELECT 'greenhouse_harvests', CASE WHEN date_text IS NULL THEN 'dropped|no_date' ELSE 'kept|' END FROM lines_t)""") + """
+SELECT table_name, split_part(o, '|', 1) AS outcome, nullif(split_part(o, '|', 2), '') AS reason, count(*) AS rows
+FROM o GROUP BY ALL"""
+
+
+def _dup_sql(table: str, columns) -> str:
+    cols = ", ".join(columns)
+    return f"""
+  SELECT '{table}' AS table_name, min(line_no) AS first_line_no, count(*) AS copies,
+         list_sort(list(line_no)) AS line_nos
+  FROM {table} GROUP BY {cols} HAVING count(*) >= 2"""
+
+
+def duplicate_entry_report_sql(schemas) -> str:
+    """``schemas`` maps each ledger to its raw columns other than line_no."""
+    return " UNION ALL ".join(_dup_sql(tb, cols) for tb, cols in schemas.items())
+
+
+def late_entry_report_sql(date_columns) -> str:
+    parts = []
+    stamp_ok = (f"regexp_matches({t('entered_at')}, '^\\d{{2}}-[A-Za-z]{{3}}-\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}} EAT$')")
+    for table, col in date_columns.items():
+        parts.append(f"""
+  SELECT '{table}' AS table_name, {day_first_date(t(col))} AS d,
+         CASE WHEN {stamp_ok} THEN try_cast(try_strptime(split_part({t('entered_at')}, ' ', 1), '%d-%b-%Y') AS DATE)
+         END AS stamp_day
+  FROM {table}""")
+    return "WITH x AS (" + " UNION ALL ".join(parts) + """),
+y AS (SELECT table_name, d, datediff('day', d, stamp_day) AS lag FROM x WHERE d IS NOT NULL AND stamp_day IS NOT NULL)
+SELECT table_name, strftime(d, '%Y-%m') AS month, count(*) AS rows, count(*) FILTER (WHERE lag > 7) AS late_rows,
+       CAST(max(lag) AS INTEGER) AS max_lag_days, count(*) FILTER (WHERE lag < 0) AS future_rows
+FROM y GROUP BY 1, 2"""
+
+
+SALES_REGISTER_REPORT_SQL = with_(SALES_CTE, """
+r AS (SELECT row_number() OVER (ORDER BY date DESC NULLS LAST, row_id DESC) AS line_number, * FROM sales)""") + """
+SELECT line_number, coalesce(strftime(date, '%d/%b/%Y'), '') AS date_text, coalesce(customer, '') AS customer,
+       coalesce(CASE WHEN length(customer) > 20 THEN left(customer, 20) || '...' ELSE customer END, '')
+         AS customer_label,
+       coalesce(size, '') AS size,
+       coalesce(format('{:,.1f}', round_even(quantity, 1)), '0') AS quantity_text,
+       coalesce(format('{:,.0f}', round_even(unit_price, 0)), '0') AS unit_price_text,
+       coalesce(format('{:,.0f}', round_even(total_price, 0)), '0') AS total_price_text
+FROM r"""
+
+QUERIES["customer_entry_intake"] = CUSTOMER_ENTRY_INTAKE_SQL
+QUERIES["ledger_quality_summary"] = LEDGER_QUALITY_SUMMARY_SQL
+QUERIES["sales_register_report"] = SALES_REGISTER_REPORT_SQL
+QUERIES["ledger_domain_violations"] = ledger_domain_violations_sql()
