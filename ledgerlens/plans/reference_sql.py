@@ -833,3 +833,42 @@ QUERIES["customer_entry_intake"] = CUSTOMER_ENTRY_INTAKE_SQL
 QUERIES["ledger_quality_summary"] = LEDGER_QUALITY_SUMMARY_SQL
 QUERIES["sales_register_report"] = SALES_REGISTER_REPORT_SQL
 QUERIES["ledger_domain_violations"] = ledger_domain_violations_sql()
+
+
+def _name_key(x: str) -> str:
+    return f"regexp_replace(lower(trim({x}, {_WS})), '\\s+', ' ', 'g')"
+
+
+# Brute force: the closure of "reaches" over the key graph, then the smallest
+# reachable node names each component.
+_IDENTITY = DIRECTORY_CTE + f""",
+k AS (
+  SELECT name, 'n:' || {_name_key('name')} AS nk,
+         CASE WHEN regexp_replace(phone_number, '[^0-9]', '', 'g') <> ''
+              THEN 'p:' || regexp_replace(phone_number, '[^0-9]', '', 'g') END AS pk,
+         CASE WHEN lower(email) <> '' THEN 'e:' || lower(email) END AS ek
+  FROM directory),
+e AS (SELECT nk AS a, pk AS b FROM k WHERE pk IS NOT NULL UNION SELECT nk, ek FROM k WHERE ek IS NOT NULL),
+ee AS (SELECT a, b FROM e UNION SELECT b, a FROM e UNION SELECT nk, nk FROM k),
+reach(node, label) AS (
+  SELECT a, a FROM ee
+  UNION
+  SELECT ee.b, reach.label FROM reach JOIN ee ON reach.node = ee.a),
+root AS (SELECT node, min(label) AS root FROM reach GROUP BY node),
+tagged AS (SELECT k.name, root.root FROM k JOIN root ON k.nk = root.node),
+g AS (SELECT root, min(name) AS identity, count(DISTINCT name) AS names_in_identity, count(*) AS rows_in_identity
+      FROM tagged GROUP BY root),
+ids AS (SELECT DISTINCT t.name, g.identity, g.names_in_identity, g.rows_in_identity
+        FROM tagged t JOIN g USING (root))"""
+
+CUSTOMER_IDENTITY_RESOLUTION_SQL = "WITH RECURSIVE " + _IDENTITY + "\nSELECT * FROM ids"
+
+SALES_CUSTOMER_MATCHING_SQL = "WITH RECURSIVE " + _IDENTITY + "," + SALES_CTE + f""",
+keyed AS (SELECT {_name_key('name')} AS key, min(identity) AS identity FROM ids GROUP BY 1),
+s AS (SELECT customer, count(*) AS lines, CAST(coalesce(sum(total_price), 0) AS {M2}) AS revenue
+      FROM sales WHERE customer IS NOT NULL GROUP BY customer)
+SELECT s.customer, keyed.identity, s.lines, s.revenue
+FROM s LEFT JOIN keyed ON {_name_key('s.customer')} = keyed.key"""
+
+QUERIES["customer_identity_resolution"] = CUSTOMER_IDENTITY_RESOLUTION_SQL
+QUERIES["sales_customer_matching"] = SALES_CUSTOMER_MATCHING_SQL
