@@ -1,0 +1,30 @@
+"""Per-key state function of the re-paste filter.
+
+Kept free of package imports so that it can be shipped to Python workers
+by value, whether or not the package is installed on them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+
+def first_copy(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Emit the earliest line of a fingerprint once; later copies are dropped.
+
+    The state holds the line number of the copy that was passed.
+    """
+    if state.exists:
+        for _ in batches:
+            pass
+        return
+    best = None
+    for pdf in batches:
+        row = pdf.loc[[pdf["line_no"].idxmin()]]
+        if best is None or int(row["line_no"].iloc[0]) < int(best["line_no"].iloc[0]):
+            best = row
+    if best is not None:
+        state.update((int(best["line_no"].iloc[0]),))
+        yield best.drop(columns=["fp"])
