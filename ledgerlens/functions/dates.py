@@ -19,29 +19,36 @@ STAMP_PATTERN = r"^\d{2}-[A-Za-z]{3}-\d{4} \d{2}:\d{2}:\d{2} EAT$"
 
 
 def parse_day_first_date(c: Column | str) -> Column:
-    """Parse a trimmed day-first date cell to ``DateType``; null when it fails."""
+    """Parse a trimmed day-first date cell to ``DateType``; null when it fails.
+
+    One anchored regex checks the shape; the parts then come from a split on
+    ``/`` and the date is built from numbers, with no text formatting.
+    """
     s = _col(c)
-    day = F.regexp_extract(s, DATE_PATTERN, 1)
-    mon = F.regexp_extract(s, DATE_PATTERN, 2)
-    yr = F.regexp_extract(s, DATE_PATTERN, 3)
-    numeric_month = mon.rlike(r"^\d+$")
+    parts = F.split(s, "/")
+    day, mon, yr = parts.getItem(0), parts.getItem(1), parts.getItem(2)
+    numeric_month = F.length(mon) <= 2
     month_no = F.when(numeric_month, mon.try_cast("int")).otherwise(
-        F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.lower(mon)).cast("int")
-    )
+        F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.lower(mon)).cast("int"))
     yy = yr.try_cast("int")
     year = F.when(F.length(yr) == 2, F.when(yy >= 69, yy + 1900).otherwise(yy + 2000)).otherwise(yy)
     shape_ok = s.rlike(DATE_PATTERN) & (numeric_month | (F.length(yr) == 4))
-    text = F.format_string("%04d-%02d-%02d", year, month_no, day.try_cast("int"))
-    return F.when(shape_ok, F.try_to_date(text, "yyyy-MM-dd"))
+    made = F.try_make_timestamp_ntz(year, month_no, day.try_cast("int"), F.lit(0), F.lit(0), F.lit(0))
+    return F.when(shape_ok, made.cast("date"))
 
 
 def parse_entry_stamp_date(c: Column | str) -> Column:
     """Local calendar date of an entry stamp ``dd-Mon-yyyy HH:MM:SS EAT``.
 
     The stamp is written in local time, so its date part is the local date.
-    Null unless the whole stamp parses.
+    Null unless the whole stamp, time included, is valid.
     """
     s = _col(c)
-    whole = F.try_to_timestamp(s, F.lit("dd-MMM-yyyy HH:mm:ss 'EAT'"))
-    day = F.try_to_date(F.substring_index(s, " ", 1), "dd-MMM-yyyy")
-    return F.when(s.rlike(STAMP_PATTERN) & whole.isNotNull(), day)
+    months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
+
+    def num(pos: int, length: int) -> Column:
+        return F.substring(s, pos, length).try_cast("int")
+
+    month_no = F.array_position(months, F.lower(F.substring(s, 4, 3))).cast("int")
+    stamp = F.try_make_timestamp_ntz(num(8, 4), month_no, num(1, 2), num(13, 2), num(16, 2), num(19, 2))
+    return F.when(s.rlike(STAMP_PATTERN), stamp.cast("date"))

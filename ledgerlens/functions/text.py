@@ -14,13 +14,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_OTHER_WHITESPACE = [ch for ch in WHITESPACE if ch != " "]
+
+
 def trim_unicode(c: Column | str) -> Column:
     """Strip leading and trailing Unicode white space, no-break space included.
 
     Spark's plain ``trim`` removes only the ASCII space; this trims the same
-    characters as Python's ``str.strip()``.
+    characters as Python's ``str.strip()``.  Plain ``trim`` runs first; the
+    slower set-based trim runs only on the rare cell that still starts or
+    ends with another white-space character.
     """
-    return F.trim(_col(c), F.lit(WHITESPACE))
+    spaced = F.trim(_col(c))
+    edge = F.substring(spaced, 1, 1).isin(_OTHER_WHITESPACE) | F.substring(spaced, -1, 1).isin(_OTHER_WHITESPACE)
+    return F.when(edge, F.trim(spaced, F.lit(WHITESPACE))).otherwise(spaced)
 
 
 def clean_text(c: Column | str) -> Column:

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.session import ensure_checkpoint_dir
+
 
 def _fit_lines(df: DataFrame, keys: Sequence[str], t: str, y: str) -> DataFrame:
     """Per-series intercept and slope of y on t by ordinary least squares."""
@@ -94,6 +96,9 @@ def harvest_volume_forecast(harvests: DataFrame, horizon_days: int = 28, window_
     """Daily kilograms per greenhouse for the ``horizon_days`` after its last harvest."""
     daily = harvests.where(F.col("date").isNotNull() & F.col("structure").isNotNull()).groupBy(
         "structure", "date").agg(F.sum("quantity").alias("y"))
+    # One row per greenhouse and day: small, and read by every step of the fit.
+    ensure_checkpoint_dir(daily.sparkSession)
+    daily = daily.checkpoint(eager=True)
     f = daily_forecast(daily, ["structure"], horizon_days, window_days)
     return f.select("structure", "date", "horizon_day", F.col("forecast").alias("forecast_kg"),
                     "trend_kg", "season_factor")
@@ -106,7 +111,9 @@ def revenue_cost_forecast(sales: DataFrame, costs: DataFrame, horizon_months: in
         F.sum("total_price").alias("y")).withColumn("series", F.lit("revenue"))
     cost = costs.groupBy(F.trunc("date", "month").alias("month_start")).agg(
         F.sum("total_cost").alias("y")).withColumn("series", F.lit("costs"))
-    f = monthly_forecast(rev.unionByName(cost), ["series"], horizon_months, window_months)
+    series = rev.unionByName(cost)
+    ensure_checkpoint_dir(series.sparkSession)
+    f = monthly_forecast(series.checkpoint(eager=True), ["series"], horizon_months, window_months)
     wide = f.groupBy("month_start", "horizon_month").agg(
         F.max(F.when(F.col("series") == "revenue", F.col("forecast"))).alias("revenue_forecast"),
         F.max(F.when(F.col("series") == "costs", F.col("forecast"))).alias("cost_forecast"))

@@ -59,20 +59,27 @@ def line_performance(lines: DataFrame) -> DataFrame:
 def stock_balance(harvests: DataFrame, sales: DataFrame) -> DataFrame:
     """Kilograms harvested against kilograms sold between the first and last harvest date.
 
-    The harvest date range is a one-row scalar subquery, so the sales scan is
-    filtered by two literals at run time and no join is needed.
+    Both ledgers are first reduced to one row per date (at most one per
+    calendar day), then joined on the date; the harvest date range is a
+    window over that small daily table, so each ledger is scanned once and
+    no row-level join is needed.
     """
-    bounds = harvests.agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
-                          F.sum("quantity").alias("harvested"))
-    first = harvests.agg(F.min("date")).scalar()
-    last = harvests.agg(F.max("date")).scalar()
-    sold = sales.where(F.col("date").between(first, last)).agg(F.sum("quantity")).scalar()
-    h = zero_if_null(F.col("harvested"), _KG).cast(_KG)
-    s = zero_if_null(sold, _KG).cast(_KG)
-    return bounds.select(
-        "first_date", "last_date", h.alias("harvested"), s.alias("sold"),
-        (h - s).cast("decimal(29,3)").alias("balance"),
-        F.when(h > 0, F.lit(100.0) * s.cast("double") / h.cast("double")).alias("sold_pct"),
+    h = harvests.groupBy("date").agg(F.sum("quantity").alias("hq"), F.count(F.lit(1)).alias("hn"))
+    s = sales.where(F.col("date").isNotNull()).groupBy("date").agg(F.sum("quantity").alias("sq"))
+    days = h.join(s, "date", "full_outer")
+    harvest_day = F.when(F.col("hn").isNotNull() & F.col("date").isNotNull(), F.col("date"))
+    whole = Window.partitionBy()
+    days = days.withColumns({"first": F.min(harvest_day).over(whole), "last": F.max(harvest_day).over(whole)})
+    agg = days.agg(
+        F.min("first").alias("first_date"), F.max("last").alias("last_date"),
+        F.sum("hq").alias("harvested"),
+        F.sum(F.when(F.col("date").between(F.col("first"), F.col("last")), F.col("sq"))).alias("sold"))
+    hk = zero_if_null(F.col("harvested"), _KG).cast(_KG)
+    sk = zero_if_null(F.col("sold"), _KG).cast(_KG)
+    return agg.select(
+        "first_date", "last_date", hk.alias("harvested"), sk.alias("sold"),
+        (hk - sk).cast("decimal(29,3)").alias("balance"),
+        F.when(hk > 0, F.lit(100.0) * sk.cast("double") / hk.cast("double")).alias("sold_pct"),
     )
 
 

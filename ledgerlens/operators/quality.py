@@ -11,6 +11,7 @@ from ledgerlens.functions.calendar import year_month
 from ledgerlens.functions.dates import parse_day_first_date, parse_entry_stamp_date
 from ledgerlens.functions.labels import normalize_label
 from ledgerlens.functions.text import clean_text
+from ledgerlens.sources.ledgers import settle
 from ledgerlens.vocab import COST_CATEGORIES, GREENHOUSES, SIZES, UNITS
 
 # Business-date column of each raw ledger.
@@ -104,10 +105,11 @@ def late_entries(tables: Mapping[str, DataFrame], late_after_days: int = 7) -> D
     result = None
     for name, df in tables.items():
         date_col = DATE_COLUMNS[name]
-        lagged = df.select(
+        parsed = settle(df.select(
             parse_day_first_date(clean_text(date_col)).alias("d"),
             parse_entry_stamp_date(clean_text("entered_at")).alias("stamp_day"),
-        ).where(F.col("d").isNotNull() & F.col("stamp_day").isNotNull()).withColumn(
+        ))
+        lagged = parsed.where(F.col("d").isNotNull() & F.col("stamp_day").isNotNull()).withColumn(
             "lag", F.datediff("stamp_day", "d"))
         g = lagged.groupBy(year_month("d").alias("month")).agg(
             F.count(F.lit(1)).alias("rows"),

@@ -22,12 +22,13 @@ def _load(spark: SparkSession, classified: DataFrame, columns: tuple[str, ...],
           with_rejects: bool = True) -> DataFrame:
     root = store_root(spark, store)
     run = new_run_id()
-    classified = classified.persist()
+    if with_rejects:
+        classified = classified.persist()
     typed = L.kept(classified, columns)
     path = write_version(typed, root, table, partition_by, run)
     if with_rejects:
         write_version(L.rejects(classified), root, f"{table}_rejects", (), run)
-    classified.unpersist()
+        classified.unpersist()
     return read_table(spark, path, typed)
 
 

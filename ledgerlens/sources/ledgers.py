@@ -36,6 +36,18 @@ def _raw_struct(df: DataFrame) -> Column:
     return F.struct(*[F.col(c) for c in df.columns]).alias("raw")
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """Fix the classified columns in place so that later filters stay above them.
+
+    Catalyst pushes a filter on ``outcome`` below the projection that computes
+    it (and below any repartition), inlining the parsing into the filter: the
+    cells would be parsed twice, the first time before the rows are spread
+    over the cluster.  A filter cannot move below a generator that produces
+    the columns it reads, so the row passes through a one-element ``inline``.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def _outcome(rules: list[tuple[Column, str, str]]) -> tuple[Column, Column]:
     """Build ``outcome`` and its reason from ordered (condition, outcome, reason) rules."""
     outcome: Column | None = None
@@ -95,7 +107,7 @@ def classify_costs(raw: DataFrame) -> DataFrame:
         (F.col("date").isNull(), REJECTED, "bad_date"),
         (F.col("total_cost").isNull(), REJECTED, "bad_amount"),
     ])
-    return p.withColumns({"outcome": outcome, "outcome_reason": reason, "year": F.year("date")})
+    return settle(p.withColumns({"outcome": outcome, "outcome_reason": reason, "year": F.year("date")}))
 
 
 def clean_costs(raw: DataFrame) -> DataFrame:
@@ -142,7 +154,7 @@ def classify_sales(raw: DataFrame) -> DataFrame:
     p = prepare_sales(raw)
     empty = F.col("date").isNull() & _zero_or_null("quantity") & _zero_or_null("total_price")
     outcome, reason = _outcome([(empty, DROPPED, "empty_line")])
-    return p.withColumns({"outcome": outcome, "outcome_reason": reason})
+    return settle(p.withColumns({"outcome": outcome, "outcome_reason": reason}))
 
 
 def clean_sales(raw: DataFrame) -> DataFrame:
@@ -179,7 +191,7 @@ def _classify_cash(raw: DataFrame, date_column: str, with_reason: bool) -> DataF
         (F.col("date_text").isNotNull() & F.col("date").isNull(), REJECTED, "bad_date"),
         (F.col("amount_text").isNotNull() & F.col("amount").isNull(), REJECTED, "bad_amount"),
     ])
-    return p.withColumns({"outcome": outcome, "outcome_reason": reason, "year": F.year("date")})
+    return settle(p.withColumns({"outcome": outcome, "outcome_reason": reason, "year": F.year("date")}))
 
 
 def classify_deposits(raw: DataFrame) -> DataFrame:
@@ -208,8 +220,8 @@ def classify_customers(raw: DataFrame) -> DataFrame:
     df = conform_schema(df, CUSTOMER_COLUMNS)
     p = df.select(_raw_struct(df), *[clean_text(c).alias(c) for c in CUSTOMER_COLUMNS])
     outcome, reason = _outcome([(F.col("name").isNull(), DROPPED, "no_name")])
-    return p.withColumns({"outcome": outcome, "outcome_reason": reason}).withColumns(
-        {c: F.coalesce(F.col(c), F.lit("")) for c in CUSTOMER_COLUMNS})
+    return settle(p.withColumns({"outcome": outcome, "outcome_reason": reason}).withColumns(
+        {c: F.coalesce(F.col(c), F.lit("")) for c in CUSTOMER_COLUMNS}))
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:
@@ -240,7 +252,7 @@ def classify_harvest_lines(raw: DataFrame) -> DataFrame:
         clean_text("greenhouse").alias("greenhouse"),
     ).withColumn("date", parse_day_first_date("date_text"))
     outcome, reason = _outcome([(F.col("date_text").isNull(), DROPPED, "no_date")])
-    return p.withColumns({"outcome": outcome, "outcome_reason": reason})
+    return settle(p.withColumns({"outcome": outcome, "outcome_reason": reason}))
 
 
 def clean_harvest_lines(raw: DataFrame) -> DataFrame:
@@ -267,19 +279,19 @@ def classify_legacy_harvests(submissions: DataFrame, structures: DataFrame) -> D
     Keys compare with SQL equality, so null keys never match; orphan
     structure rows drop out of the join.
     """
-    subs = submissions.select(
+    subs = settle(submissions.select(
         clean_text("instance_id").alias("instance_id"),
         F.col("harvest_date").alias("raw_harvest_date"),
         F.col("client_name").alias("raw_client_name"),
         F.col("entered_by").alias("raw_entered_by"),
-    )
-    items = structures.select(
+    ))
+    items = settle(structures.select(
         clean_text("parent_key").alias("instance_id"),
         F.col("parent_key").alias("raw_parent_key"),
         F.col("structure_name").alias("raw_structure_name"),
         F.col("qty_small").alias("raw_qty_small"),
         F.col("qty_big").alias("raw_qty_big"),
-    )
+    ))
     j = items.join(subs, "instance_id", "inner")
     p = j.select(
         F.struct(
@@ -306,7 +318,7 @@ def classify_legacy_harvests(submissions: DataFrame, structures: DataFrame) -> D
         (missing, DROPPED, "missing_field"),
         (F.col("date").isNull(), REJECTED, "bad_date"),
     ])
-    return p.withColumns({"outcome": outcome, "outcome_reason": reason})
+    return settle(p.withColumns({"outcome": outcome, "outcome_reason": reason}))
 
 
 def join_legacy_harvests(submissions: DataFrame, structures: DataFrame) -> DataFrame:
