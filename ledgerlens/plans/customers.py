@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.operators import customers as U
 from ledgerlens.plans import inputs
@@ -43,7 +42,7 @@ def customer_statement(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_receivables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Billed, paid and outstanding per customer."""
     classified = L.classify_sales(inputs.raw(spark, source_dir, "sale_entries"))
-    return U.customer_receivables(classified.where(F.col("outcome") == L.KEPT))
+    return U.customer_receivables(L.kept(classified, ("customer", "date", "total_price", "amount_paid")))
 
 
 def customer_names(spark: SparkSession, source_dir: str) -> DataFrame:

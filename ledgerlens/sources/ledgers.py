@@ -44,6 +44,8 @@ def settle(df: DataFrame) -> DataFrame:
     cells would be parsed twice, the first time before the rows are spread
     over the cluster.  A filter cannot move below a generator that produces
     the columns it reads, so the row passes through a one-element ``inline``.
+    Apply it to just the columns the consumer needs: columns inside the
+    generator are no longer pruned from the scan.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
@@ -60,12 +62,15 @@ def _outcome(rules: list[tuple[Column, str, str]]) -> tuple[Column, Column]:
 
 def kept(classified: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """The typed ledger: kept rows, in the ledger's column order."""
-    return classified.where(F.col("outcome") == KEPT).select(*columns)
+    fixed = settle(classified.select(*columns, "outcome"))
+    return fixed.where(F.col("outcome") == KEPT).select(*columns)
 
 
 def rejects(classified: DataFrame) -> DataFrame:
     """Rejected rows with their raw cells and the reason."""
-    return classified.where(F.col("outcome") == REJECTED).select("raw.*", F.col("outcome_reason").alias("reject_reason"))
+    fixed = settle(classified.select("raw", "outcome", "outcome_reason"))
+    return fixed.where(F.col("outcome") == REJECTED).select(
+        "raw.*", F.col("outcome_reason").alias("reject_reason"))
 
 
 def outcome_counts(classified: DataFrame, table_name: str) -> DataFrame:
@@ -107,7 +112,7 @@ def classify_costs(raw: DataFrame) -> DataFrame:
         (F.col("date").isNull(), REJECTED, "bad_date"),
         (F.col("total_cost").isNull(), REJECTED, "bad_amount"),
     ])
-    return settle(p.withColumns({"outcome": outcome, "outcome_reason": reason, "year": F.year("date")}))
+    return p.withColumns({"outcome": outcome, "outcome_reason": reason, "year": F.year("date")})
 
 
 def clean_costs(raw: DataFrame) -> DataFrame:
@@ -154,7 +159,7 @@ def classify_sales(raw: DataFrame) -> DataFrame:
     p = prepare_sales(raw)
     empty = F.col("date").isNull() & _zero_or_null("quantity") & _zero_or_null("total_price")
     outcome, reason = _outcome([(empty, DROPPED, "empty_line")])
-    return settle(p.withColumns({"outcome": outcome, "outcome_reason": reason}))
+    return p.withColumns({"outcome": outcome, "outcome_reason": reason})
 
 
 def clean_sales(raw: DataFrame) -> DataFrame:
@@ -191,7 +196,7 @@ def _classify_cash(raw: DataFrame, date_column: str, with_reason: bool) -> DataF
         (F.col("date_text").isNotNull() & F.col("date").isNull(), REJECTED, "bad_date"),
         (F.col("amount_text").isNotNull() & F.col("amount").isNull(), REJECTED, "bad_amount"),
     ])
-    return settle(p.withColumns({"outcome": outcome, "outcome_reason": reason, "year": F.year("date")}))
+    return p.withColumns({"outcome": outcome, "outcome_reason": reason, "year": F.year("date")})
 
 
 def classify_deposits(raw: DataFrame) -> DataFrame:
@@ -220,8 +225,8 @@ def classify_customers(raw: DataFrame) -> DataFrame:
     df = conform_schema(df, CUSTOMER_COLUMNS)
     p = df.select(_raw_struct(df), *[clean_text(c).alias(c) for c in CUSTOMER_COLUMNS])
     outcome, reason = _outcome([(F.col("name").isNull(), DROPPED, "no_name")])
-    return settle(p.withColumns({"outcome": outcome, "outcome_reason": reason}).withColumns(
-        {c: F.coalesce(F.col(c), F.lit("")) for c in CUSTOMER_COLUMNS}))
+    return p.withColumns({"outcome": outcome, "outcome_reason": reason}).withColumns(
+        {c: F.coalesce(F.col(c), F.lit("")) for c in CUSTOMER_COLUMNS})
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:
@@ -252,7 +257,7 @@ def classify_harvest_lines(raw: DataFrame) -> DataFrame:
         clean_text("greenhouse").alias("greenhouse"),
     ).withColumn("date", parse_day_first_date("date_text"))
     outcome, reason = _outcome([(F.col("date_text").isNull(), DROPPED, "no_date")])
-    return settle(p.withColumns({"outcome": outcome, "outcome_reason": reason}))
+    return p.withColumns({"outcome": outcome, "outcome_reason": reason})
 
 
 def clean_harvest_lines(raw: DataFrame) -> DataFrame:
@@ -318,7 +323,7 @@ def classify_legacy_harvests(submissions: DataFrame, structures: DataFrame) -> D
         (missing, DROPPED, "missing_field"),
         (F.col("date").isNull(), REJECTED, "bad_date"),
     ])
-    return settle(p.withColumns({"outcome": outcome, "outcome_reason": reason}))
+    return p.withColumns({"outcome": outcome, "outcome_reason": reason})
 
 
 def join_legacy_harvests(submissions: DataFrame, structures: DataFrame) -> DataFrame:
