@@ -56,3 +56,13 @@ def harvest_vs_sales_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 def greenhouse_monthly_yield(spark: SparkSession, source_dir: str) -> DataFrame:
     """Kilograms per greenhouse per month with its share of the month."""
     return H.greenhouse_monthly_yield(inputs.harvests(spark, source_dir))
+
+
+def join_legacy_harvests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Legacy harvest events: each structure row joined to its submission."""
+    return inputs.legacy_harvests(spark, source_dir)
+
+
+def clean_harvest_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned wide line-harvest table: nine lines and the total as kg."""
+    return inputs.harvest_lines(spark, source_dir)

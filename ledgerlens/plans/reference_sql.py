@@ -872,3 +872,9 @@ FROM s LEFT JOIN keyed ON {_name_key('s.customer')} = keyed.key"""
 
 QUERIES["customer_identity_resolution"] = CUSTOMER_IDENTITY_RESOLUTION_SQL
 QUERIES["sales_customer_matching"] = SALES_CUSTOMER_MATCHING_SQL
+
+JOIN_LEGACY_HARVESTS_SQL = with_(HARVESTS_CTE) + "SELECT * FROM legacy"
+CLEAN_HARVEST_LINES_SQL = with_(LINES_CTE) + "SELECT * FROM lines"
+
+QUERIES["join_legacy_harvests"] = JOIN_LEGACY_HARVESTS_SQL
+QUERIES["clean_harvest_lines"] = CLEAN_HARVEST_LINES_SQL
