@@ -14,6 +14,7 @@ from ledgerlens.functions.calendar import (
     year_month,
 )
 from ledgerlens.functions.formatting import (
+    count_label,
     date_text,
     money_text,
     kg_text,
@@ -33,6 +34,7 @@ __all__ = [
     "add_calendar_columns",
     "month_name",
     "year_month",
+    "count_label",
     "date_text",
     "money_text",
     "kg_text",

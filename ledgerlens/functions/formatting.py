@@ -30,3 +30,9 @@ def short_label(c: Column | str, width: int = 20) -> Column:
     """The first ``width`` characters followed by ``...`` when the text is longer."""
     s = _col(c)
     return F.when(F.length(s) > width, F.concat(F.substring(s, 1, width), F.lit("..."))).otherwise(s)
+
+
+def count_label(n: Column | str, noun: str) -> Column:
+    """``1 line item``, ``3 line items``: a count with its noun, plural unless 1."""
+    c = _col(n)
+    return F.concat(c.cast("string"), F.lit(" "), F.lit(noun), F.when(c == 1, F.lit("")).otherwise(F.lit("s")))

@@ -126,3 +126,19 @@ def cost_category_month_matrix(costs: DataFrame) -> DataFrame:
     )
     month_total = F.sum("total_cost").over(Window.partitionBy("month"))
     return cells.withColumn("share_pct", share_of(F.col("total_cost"), month_total))
+
+
+def funding_source_monthly(costs_with_source: DataFrame) -> DataFrame:
+    """Cost per calendar month and funding source with the source's share of the month.
+
+    Takes kept cost rows that still carry their cleaned ``source_of_funds``;
+    rows without a source form their own group.
+    """
+    from pyspark.sql import Window
+
+    cells = costs_with_source.groupBy(year_month("date").alias("month"), "source_of_funds").agg(
+        F.sum("total_cost").cast(_MONEY).alias("total_cost"),
+        F.count(F.lit(1)).alias("transactions"),
+    )
+    month_total = F.sum("total_cost").over(Window.partitionBy("month"))
+    return cells.withColumn("share_pct", share_of(F.col("total_cost"), month_total))

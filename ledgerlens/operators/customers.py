@@ -161,3 +161,23 @@ def customer_cohort_retention(sales: DataFrame) -> DataFrame:
         year_month("cohort_m").alias("cohort"), "month_offset", "cohort_size", "active",
         (F.lit(100.0) * F.col("active") / F.col("cohort_size")).alias("retention_pct"),
     )
+
+
+def payment_status_summary(prepared_sales: DataFrame) -> DataFrame:
+    """Billed, paid and outstanding per calendar month and payment status.
+
+    Takes kept, dated or undated sales lines carrying their cleaned
+    ``payment_status`` and ``amount_paid`` cells; statuses compare without
+    case (``PAID`` is ``Paid``), a blank status is its own group and undated
+    lines are left out.
+    """
+    paid = F.coalesce(parse_decimal("amount_paid", 18, 2), F.lit(0).cast("decimal(18,2)"))
+    status = F.initcap(F.lower("payment_status"))
+    per = prepared_sales.where(F.col("date").isNotNull()).groupBy(
+        year_month("date").alias("month"), status.alias("payment_status")
+    ).agg(
+        F.count(F.lit(1)).alias("lines"),
+        zero_if_null(F.sum("total_price"), _MONEY).cast(_MONEY).alias("billed"),
+        zero_if_null(F.sum(paid), _MONEY).cast(_MONEY).alias("paid"),
+    )
+    return per.withColumn("outstanding", (F.col("billed") - F.col("paid")).cast("decimal(29,2)"))

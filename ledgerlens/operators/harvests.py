@@ -134,3 +134,13 @@ def greenhouse_monthly_yield(harvests: DataFrame) -> DataFrame:
     )
     month_total = F.sum("volume").over(Window.partitionBy("month"))
     return cells.withColumn("share_pct", share_of(F.col("volume"), month_total))
+
+
+def greenhouse_line_trend(lines: DataFrame) -> DataFrame:
+    """Mean, count and sum of positive yields per month, greenhouse and growing line."""
+    cells = unpivot_lines(lines).where(F.col("greenhouse").isNotNull() & F.col("date").isNotNull())
+    return cells.groupBy(year_month("date").alias("month"), "greenhouse", "line").agg(
+        F.avg(F.col("kg").cast("double")).alias("mean_kg"),
+        F.count(F.lit(1)).alias("harvests"),
+        F.sum("kg").cast(_KG).alias("total_kg"),
+    )

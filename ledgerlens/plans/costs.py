@@ -56,3 +56,11 @@ def category_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 def cost_category_month_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cost per month and category with the category's share of the month."""
     return C.cost_category_month_matrix(inputs.costs(spark, source_dir))
+
+
+def funding_source_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cost per month and funding source with each source's share of the month."""
+    from ledgerlens.sources import ledgers as L
+
+    classified = L.classify_costs(inputs.raw(spark, source_dir, "cost_entries"))
+    return C.funding_source_monthly(L.kept(classified, ("date", "total_cost", "source_of_funds")))

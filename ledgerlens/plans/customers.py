@@ -63,3 +63,10 @@ def customer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """First-purchase cohorts and their repeat buying by month offset."""
     return U.customer_cohort_retention(inputs.sales(spark, source_dir))
+
+
+def payment_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billed, paid and outstanding per month and payment status."""
+    classified = L.classify_sales(inputs.raw(spark, source_dir, "sale_entries"))
+    return U.payment_status_summary(
+        L.kept(classified, ("date", "total_price", "payment_status", "amount_paid")))

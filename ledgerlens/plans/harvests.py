@@ -66,3 +66,8 @@ def join_legacy_harvests(spark: SparkSession, source_dir: str) -> DataFrame:
 def clean_harvest_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cleaned wide line-harvest table: nine lines and the total as kg."""
     return inputs.harvest_lines(spark, source_dir)
+
+
+def greenhouse_line_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly mean positive yield per greenhouse and growing line."""
+    return H.greenhouse_line_trend(inputs.harvest_lines(spark, source_dir))

@@ -1,4 +1,4 @@
-"""Batch intake jobs: judge submissions, stamp and append the accepted ones
+"""Batch intake jobs: validate submissions, stamp and append the accepted ones
 to their ledger, and quarantine the rest with the first failed rule.
 
 The batch id defaults to a digest of the submission export's location, so
@@ -25,92 +25,92 @@ def _batch_id(source_dir: str, table: str) -> str:
     return hashlib.sha1(table_path(source_dir, table).encode()).hexdigest()[:16]
 
 
-def _commit(judged: DataFrame, ledger: str, store: str | None, batch_id: str,
+def _commit(validated: DataFrame, ledger: str, store: str | None, batch_id: str,
             accepted_cols: list[str], now: _dt.datetime | None, partition_by: tuple[str, ...],
             stamp_user: bool = True) -> None:
-    root = store_root(judged.sparkSession, store)
-    judged = judged.persist()
-    ok = judged.where(F.col("reject_reason").isNull()).select(*accepted_cols)
+    root = store_root(validated.sparkSession, store)
+    validated = validated.persist()
+    ok = validated.where(F.col("reject_reason").isNull()).select(*accepted_cols)
     ok = V.stamp_audit(ok, now)
     if "year" in partition_by:
         ok = ok.withColumn("year", F.year("date"))
     append_batch(ok, f"{root}/ledgers/{ledger}", batch_id, partition_by)
-    bad = judged.where(F.col("reject_reason").isNotNull()).select("raw.*", "reject_reason")
+    bad = validated.where(F.col("reject_reason").isNotNull()).select("raw.*", "reject_reason")
     append_batch(bad, f"{root}/quarantine/{ledger}", batch_id)
-    judged.unpersist()
+    validated.unpersist()
 
 
 def cost_entry_intake(spark: SparkSession, source_dir: str, today: _dt.date | None = None,
                       floor: _dt.date = DATE_FLOOR, store: str | None = None,
                       batch_id: str | None = None, now: _dt.datetime | None = None) -> DataFrame:
-    """Judge cost submissions and commit them; returns one row per submission."""
-    judged = V.intake_costs(inputs.raw(spark, source_dir, "cost_entries"),
+    """Validate cost submissions and commit them; returns one row per submission."""
+    validated = V.intake_costs(inputs.raw(spark, source_dir, "cost_entries"),
                             inputs.raw(spark, source_dir, "funding_rules"),
                             today or today_local(), floor)
     cols = ["row_id", "date", "item", "category", "total_cost", "source_of_funds", "entered_by"]
-    _commit(judged, "costs", store, batch_id or _batch_id(source_dir, "cost_entries"), cols, now, ("year",))
-    return judged.select(*cols, "reject_reason")
+    _commit(validated, "costs", store, batch_id or _batch_id(source_dir, "cost_entries"), cols, now, ("year",))
+    return validated.select(*cols, "reject_reason")
 
 
 def sale_entry_intake(spark: SparkSession, source_dir: str, today: _dt.date | None = None,
                       floor: _dt.date = DATE_FLOOR, store: str | None = None,
                       batch_id: str | None = None, now: _dt.datetime | None = None) -> DataFrame:
-    """Judge sale submissions, derive totals and commit them."""
-    judged = V.intake_sales(inputs.raw(spark, source_dir, "sale_entries"),
+    """Validate sale submissions, derive totals and commit them."""
+    validated = V.intake_sales(inputs.raw(spark, source_dir, "sale_entries"),
                             inputs.directory(spark, source_dir), today or today_local(), floor)
     cols = ["row_id", "date", "customer", "size", "unit", "quantity", "unit_price", "total_price",
             "amount_paid"]
-    _commit(judged, "sales", store, batch_id or _batch_id(source_dir, "sale_entries"),
+    _commit(validated, "sales", store, batch_id or _batch_id(source_dir, "sale_entries"),
             [*cols, "entered_by"], now, ("year",))
-    return judged.select(*cols, "reject_reason")
+    return validated.select(*cols, "reject_reason")
 
 
 def deposit_entry_intake(spark: SparkSession, source_dir: str, today: _dt.date | None = None,
                          floor: _dt.date = DATE_FLOOR, store: str | None = None,
                          batch_id: str | None = None, now: _dt.datetime | None = None) -> DataFrame:
-    """Judge deposit submissions and commit them."""
-    judged = V.intake_deposits(inputs.raw(spark, source_dir, "deposit_entries"),
+    """Validate deposit submissions and commit them."""
+    validated = V.intake_deposits(inputs.raw(spark, source_dir, "deposit_entries"),
                                today or today_local(), floor)
     cols = ["row_id", "date", "amount", "entered_by"]
-    _commit(judged, "deposits", store, batch_id or _batch_id(source_dir, "deposit_entries"), cols, now,
+    _commit(validated, "deposits", store, batch_id or _batch_id(source_dir, "deposit_entries"), cols, now,
             ("year",))
-    return judged.select(*cols, "reject_reason")
+    return validated.select(*cols, "reject_reason")
 
 
 def withdrawal_entry_intake(spark: SparkSession, source_dir: str, today: _dt.date | None = None,
                             floor: _dt.date = DATE_FLOOR, store: str | None = None,
                             batch_id: str | None = None, now: _dt.datetime | None = None) -> DataFrame:
-    """Judge withdrawal submissions and commit them."""
-    judged = V.intake_withdrawals(inputs.raw(spark, source_dir, "withdrawal_entries"),
+    """Validate withdrawal submissions and commit them."""
+    validated = V.intake_withdrawals(inputs.raw(spark, source_dir, "withdrawal_entries"),
                                   today or today_local(), floor)
     cols = ["row_id", "date", "amount", "reason", "entered_by"]
-    _commit(judged, "withdrawals", store, batch_id or _batch_id(source_dir, "withdrawal_entries"), cols,
+    _commit(validated, "withdrawals", store, batch_id or _batch_id(source_dir, "withdrawal_entries"), cols,
             now, ("year",))
-    return judged.select(*cols, "reject_reason")
+    return validated.select(*cols, "reject_reason")
 
 
 def harvest_entry_intake(spark: SparkSession, source_dir: str, today: _dt.date | None = None,
                          floor: _dt.date = DATE_FLOOR, store: str | None = None,
                          batch_id: str | None = None, now: _dt.datetime | None = None) -> DataFrame:
-    """Judge line-harvest submissions, derive totals and commit them."""
-    judged = V.intake_harvests(inputs.raw(spark, source_dir, "greenhouse_harvests"),
+    """Validate line-harvest submissions, derive totals and commit them."""
+    validated = V.intake_harvests(inputs.raw(spark, source_dir, "greenhouse_harvests"),
                                inputs.directory(spark, source_dir), today or today_local(), floor)
     cols = ["row_id", "date", "customer", "greenhouse", *[f"line_{i}" for i in range(1, 10)], "total"]
-    _commit(judged, "harvest_lines", store, batch_id or _batch_id(source_dir, "greenhouse_harvests"),
+    _commit(validated, "harvest_lines", store, batch_id or _batch_id(source_dir, "greenhouse_harvests"),
             cols, now, ())
-    return judged.select(*cols, "reject_reason")
+    return validated.select(*cols, "reject_reason")
 
 
 def customer_entry_intake(spark: SparkSession, source_dir: str, store: str | None = None,
                           batch_id: str | None = None, now: _dt.datetime | None = None) -> DataFrame:
-    """Judge new customer records and commit them to the directory."""
-    judged = V.intake_customers(inputs.raw(spark, source_dir, "customer_book"))
+    """Validate new customer records and commit them to the directory."""
+    validated = V.intake_customers(inputs.raw(spark, source_dir, "customer_book"))
     cols = ["name", "location", "contact_person", "phone_number", "email"]
     root = store_root(spark, store)
     bid = batch_id or _batch_id(source_dir, "customer_book")
-    judged_p = judged.persist()
-    append_batch(judged_p.where(F.col("reject_reason").isNull()).select(*cols), f"{root}/ledgers/customers", bid)
-    append_batch(judged_p.where(F.col("reject_reason").isNotNull()).select("raw.*", "reject_reason"),
+    validated_p = validated.persist()
+    append_batch(validated_p.where(F.col("reject_reason").isNull()).select(*cols), f"{root}/ledgers/customers", bid)
+    append_batch(validated_p.where(F.col("reject_reason").isNotNull()).select("raw.*", "reject_reason"),
                  f"{root}/quarantine/customers", bid)
-    judged_p.unpersist()
-    return judged.select(*cols, "reject_reason")
+    validated_p.unpersist()
+    return validated.select(*cols, "reject_reason")

@@ -878,3 +878,36 @@ CLEAN_HARVEST_LINES_SQL = with_(LINES_CTE) + "SELECT * FROM lines"
 
 QUERIES["join_legacy_harvests"] = JOIN_LEGACY_HARVESTS_SQL
 QUERIES["clean_harvest_lines"] = CLEAN_HARVEST_LINES_SQL
+
+FUNDING_SOURCE_MONTHLY_SQL = with_(COSTS_CTE, f"""
+c AS (SELECT {ym('date')} AS month, source_of_funds, CAST(sum(total_cost) AS {M2}) AS total_cost,
+             count(*) AS transactions
+      FROM costs_p
+      WHERE date_text IS NOT NULL AND item IS NOT NULL AND category_text IS NOT NULL AND amount_text IS NOT NULL
+        AND date IS NOT NULL AND total_cost IS NOT NULL
+      GROUP BY 1, 2)""") + """
+SELECT month, source_of_funds, total_cost, transactions,
+       CASE WHEN sum(total_cost) OVER (PARTITION BY month) > 0
+            THEN 100.0 * CAST(total_cost AS DOUBLE) / CAST(sum(total_cost) OVER (PARTITION BY month) AS DOUBLE)
+            ELSE 0 END AS share_pct
+FROM c"""
+
+PAYMENT_STATUS_SUMMARY_SQL = with_(SALES_CTE, f"""
+s AS (SELECT *, {t('payment_status')} AS status_text FROM sales_k
+      JOIN (SELECT line_no, payment_status FROM sale_entries) USING (line_no)),
+c AS (SELECT {ym('date')} AS month,
+             array_to_string(list_transform(string_split(lower(status_text), ' '),
+                             lambda w: upper(w[1]) || w[2:]), ' ') AS payment_status,
+             count(*) AS lines, CAST(coalesce(sum(total_price), 0) AS {M2}) AS billed,
+             CAST(coalesce(sum(coalesce({dec('amount_paid')}, 0)), 0) AS {M2}) AS paid
+      FROM s WHERE date IS NOT NULL GROUP BY 1, 2)""") + """
+SELECT month, payment_status, lines, billed, paid, CAST(billed - paid AS DECIMAL(29,2)) AS outstanding FROM c"""
+
+GREENHOUSE_LINE_TREND_SQL = with_(LINES_CTE, f"u AS ({_UNPIVOT})") + f"""
+SELECT {ym('date')} AS month, greenhouse, line, avg(CAST(kg AS DOUBLE)) AS mean_kg, count(*) AS harvests,
+       CAST(sum(kg) AS {K3}) AS total_kg
+FROM u WHERE greenhouse IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2, 3"""
+
+QUERIES["funding_source_monthly"] = FUNDING_SOURCE_MONTHLY_SQL
+QUERIES["payment_status_summary"] = PAYMENT_STATUS_SUMMARY_SQL
+QUERIES["greenhouse_line_trend"] = GREENHOUSE_LINE_TREND_SQL

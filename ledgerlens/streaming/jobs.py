@@ -156,34 +156,35 @@ def read_sales_dedup(spark: SparkSession, sink: str) -> DataFrame:
 
 # ------------------------------------------------------------------ continuous cost intake
 
-JUDGED_COST_COLUMNS = ["row_id", "date", "item", "category", "total_cost", "source_of_funds",
+VALIDATED_COST_COLUMNS = ["row_id", "date", "item", "category", "total_cost", "source_of_funds",
                        "entered_by", "reject_reason"]
 
 
 def start_cost_intake(spark: SparkSession, incoming: str, funding_rules: DataFrame, checkpoint: str,
                       store: str, today: _dt.date, floor: _dt.date = DATE_FLOOR,
                       available_now: bool = True, files_per_trigger: int = 1) -> list[StreamingQuery]:
-    """Judge cost submissions as they arrive; each micro-batch appends its
+    """Validate cost submissions as they arrive; each micro-batch appends its
     accepted rows to the ledger, its rejects to quarantine and every verdict
-    to ``judged``, once per batch id even when a batch is replayed."""
-    judged = V.intake_costs(read_raw_stream(spark, incoming, "cost_entries", files_per_trigger), funding_rules, today, floor)
+    to ``validated``, once per batch id even when a batch is replayed."""
+    raw = read_raw_stream(spark, incoming, "cost_entries", files_per_trigger)
+    validated = V.intake_costs(raw, funding_rules, today, floor)
 
     def commit(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         bid = f"epoch-{epoch:012d}"
-        ok = batch.where(F.col("reject_reason").isNull()).select(*JUDGED_COST_COLUMNS[:-1])
+        ok = batch.where(F.col("reject_reason").isNull()).select(*VALIDATED_COST_COLUMNS[:-1])
         ok = V.stamp_audit(ok).withColumn("year", F.year("date"))
         append_batch(ok, f"{store}/ledgers/costs", bid, ("year",))
         append_batch(batch.where(F.col("reject_reason").isNotNull()).select("raw.*", "reject_reason"),
                      f"{store}/quarantine/costs", bid)
-        append_batch(batch.select(*JUDGED_COST_COLUMNS), f"{store}/judged/costs", bid)
+        append_batch(batch.select(*VALIDATED_COST_COLUMNS), f"{store}/validated/costs", bid)
         batch.unpersist()
 
-    return [_start(judged, checkpoint, available_now, foreach_batch=commit)]
+    return [_start(validated, checkpoint, available_now, foreach_batch=commit)]
 
 
 def read_cost_intake(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(f"{store}/judged/costs").select(*JUDGED_COST_COLUMNS)
+    return spark.read.parquet(f"{store}/validated/costs").select(*VALIDATED_COST_COLUMNS)
 
 
 # ------------------------------------------------------------------ incremental typed ingest

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import (clean_text, date_text, kg_text, money_text, normalize_label, parse_day_first_date,
+from ledgerlens.functions import (clean_text, count_label, date_text, kg_text, money_text, normalize_label, parse_day_first_date,
                                   parse_decimal, parse_entry_stamp_date, short_label, strip_units)
 
 
@@ -86,3 +86,8 @@ def test_display_formats(spark):
         ("", "0", "0", "Short"),
         ("25/Dec/2024", "1,234,568", "1,234.6", "x" * 20),
     ]
+
+
+def test_count_label(spark):
+    got = one_column(spark, ["0", "1", "3"], lambda c: count_label(c.cast("int"), "line item"))
+    assert got == ["0 line items", "1 line item", "3 line items"]

@@ -14,9 +14,9 @@ def test_quality_summary_accounts_for_every_row(spark, sf001):
 
 
 def test_intake_keeps_every_submission(spark, sf001, store):
-    judged = intake.deposit_entry_intake(spark, sf001, store=store)
-    accepted = judged.where(F.col("reject_reason").isNull()).count()
-    rejected = judged.where(F.col("reject_reason").isNotNull()).count()
+    validated = intake.deposit_entry_intake(spark, sf001, store=store)
+    accepted = validated.where(F.col("reject_reason").isNull()).count()
+    rejected = validated.where(F.col("reject_reason").isNotNull()).count()
     assert accepted + rejected == scan_ledger(spark, sf001, "deposit_entries").count()
     assert spark.read.parquet(f"{store}/ledgers/deposits").count() == accepted
     assert spark.read.parquet(f"{store}/quarantine/deposits").count() == rejected
