@@ -40,9 +40,10 @@ def heavy_customers(sales: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts come from one grouped count with map-side partial aggregation, so
     a customer holding a large part of the ledger costs one partial row per
-    task; the total line count is a scalar subquery.
+    task; the total line count, null customers included, is summed from
+    that per-customer table.
     """
-    total = sales.agg(F.count(F.lit(1))).scalar()
-    per = sales.where(F.col("customer").isNotNull()).groupBy("customer").agg(
-        F.count(F.lit(1)).alias("lines_estimate"))
-    return per.where(F.col("lines_estimate") >= F.lit(share) * total)
+    per = sales.groupBy("customer").agg(F.count(F.lit(1)).alias("lines_estimate"))
+    total = per.agg(F.sum("lines_estimate")).scalar()
+    named = per.where(F.col("customer").isNotNull())
+    return named.where(F.col("lines_estimate") >= F.lit(share) * total)

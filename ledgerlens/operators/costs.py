@@ -26,17 +26,25 @@ def _cube(costs: DataFrame) -> DataFrame:
 
 
 def cost_kpis(costs: DataFrame) -> DataFrame:
-    """Total, transactions, categories, months covered, averages, top category."""
+    """Total, transactions, categories, months covered, averages, top category.
+
+    One pass: costs are reduced to a category x calendar-month cube, then to
+    one row per category carrying its (at most calendar-sized) month sets,
+    from which a single global aggregate takes every figure.
+    """
     cube = _cube(costs)
-    by_cat = cube.groupBy("category").agg(F.sum("t").alias("t"))
-    top = by_cat.agg(F.min_by("category", F.struct(-F.col("t"), F.col("category")))).scalar()
-    k = cube.agg(
+    by_cat = cube.groupBy("category").agg(
+        F.sum("t").alias("t"), F.sum("n").alias("n"), F.min("first").alias("first"),
+        F.max("last").alias("last"), F.collect_set("m").alias("ms"),
+        F.collect_set(F.col("y") * 100 + F.col("m")).alias("yms"))
+    k = by_cat.agg(
         F.coalesce(F.sum("t"), F.lit(0)).cast(_MONEY).alias("total_cost"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("transactions"),
-        F.count_distinct("category").alias("categories"),
-        F.count_distinct("m").alias("months_covered"),
-        F.count_distinct("y", "m").alias("calendar_months"),
+        F.count("category").alias("categories"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("ms")))).cast("bigint").alias("months_covered"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("yms")))).cast("bigint").alias("calendar_months"),
         F.coalesce(F.datediff(F.max("last"), F.min("first")), F.lit(0)).alias("days_span"),
+        F.min_by("category", F.struct(-F.col("t"), F.col("category"))).alias("top_category"),
     )
     t = F.col("total_cost")
     return k.select(
@@ -48,7 +56,7 @@ def cost_kpis(costs: DataFrame) -> DataFrame:
         F.col("days_span").cast("int").alias("days_span"),
         F.floor(F.col("days_span") / 7).cast("int").alias("weeks"),
         ratio(t, F.floor(F.col("days_span") / 7)).alias("avg_per_week"),
-        top.alias("top_category"),
+        "top_category",
     )
 
 
@@ -93,10 +101,19 @@ def category_performance(costs: DataFrame, k: int = 10) -> DataFrame:
 
 
 def cost_top_share(costs: DataFrame, k: int = 5) -> DataFrame:
-    """Top ``k`` categories with their share of the total of all categories."""
-    grand = costs.agg(F.sum("total_cost")).scalar()
-    return _ranked_categories(costs, k).select(
-        "rank", "category", "total_cost", share_of(F.col("total_cost"), grand).alias("share_pct"))
+    """Top ``k`` categories with their share of the total of all categories.
+
+    The grand total is a window over the per-category table (one row per
+    category), so the ledger is read once.
+    """
+    from pyspark.sql import Window
+
+    by_cat = cost_by_category(costs)
+    shared = by_cat.withColumn("share_pct", share_of(F.col("total_cost"),
+                                                     F.sum("total_cost").over(Window.partitionBy())))
+    order = [F.col("total_cost").desc(), F.col("category").asc()]
+    ranked = top_k(shared, k, order).withColumn("rank", F.col("rank").cast("int"))
+    return ranked.select("rank", "category", "total_cost", "share_pct")
 
 
 def cost_recent_days(costs: DataFrame, days: int = 30) -> DataFrame:

@@ -9,7 +9,6 @@ instead of once per report.  Each report lands in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.operators import cash as K
 from ledgerlens.operators import costs as C
@@ -62,16 +61,15 @@ def dashboard_refresh(spark: SparkSession, source_dir: str, store: str | None =
     written: table, kind (ledger or report), rows and path."""
     root = store_root(spark, store)
     run = new_run_id()
+    harvests, lines = loads.harvest_history_tables(spark, source_dir, root)
     ledgers = {
         "costs": loads.costs_ledger_load(spark, source_dir, root),
         "sales": loads.sales_ledger_load(spark, source_dir, root),
         "deposits": loads.deposits_ledger_load(spark, source_dir, root),
         "withdrawals": loads.withdrawals_ledger_load(spark, source_dir, root),
         "customers": loads.customer_directory_load(spark, source_dir, root),
-        "harvests": loads.harvest_history_load(spark, source_dir, root),
+        "harvests": harvests,
     }
-    lines = spark.read.parquet(f"{root}/harvest_lines").where(F.col("run") == F.lit(
-        spark.read.parquet(f"{root}/harvest_lines").agg(F.max("run")).scalar())).drop("run")
     reports = report_tables(ledgers["costs"], ledgers["sales"], ledgers["deposits"], ledgers["withdrawals"],
                             ledgers["customers"], ledgers["harvests"], lines)
     summary = [(name, "ledger", df.count(), "") for name, df in ledgers.items()]

@@ -62,18 +62,25 @@ def customer_directory_load(spark: SparkSession, source_dir: str, store: str | N
                  L.CUSTOMER_COLUMNS, "customers", store, partition_by=(), with_rejects=False)
 
 
-def harvest_history_load(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
-    """Join legacy forms, clean line harvests, write the harvest union, the wide
-    line table and the rejected legacy rows; return the union."""
+def harvest_history_tables(spark: SparkSession, source_dir: str,
+                           store: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write the harvest union, the wide line table and the rejected legacy rows;
+    return the written union and line table."""
     root = store_root(spark, store)
     run = new_run_id()
     legacy = L.classify_legacy_harvests(inputs.raw(spark, source_dir, "harvest_submissions"),
                                         inputs.raw(spark, source_dir, "harvest_structures")).persist()
     lines = L.clean_harvest_lines(inputs.raw(spark, source_dir, "greenhouse_harvests"))
-    write_version(lines, root, "harvest_lines", (), run)
+    lines_path = write_version(lines, root, "harvest_lines", (), run)
     write_version(L.rejects(legacy), root, "harvests_rejects", (), run)
-    lines_written = read_table(spark, f"{root}/harvest_lines/run={run}", lines)
+    lines_written = read_table(spark, lines_path, lines)
     union = L.union_harvests(L.kept(legacy, L.HARVEST_COLUMNS), L.lines_as_harvests(lines_written))
     path = write_version(union, root, "harvests", (), run)
     legacy.unpersist()
-    return read_table(spark, path, union)
+    return read_table(spark, path, union), lines_written
+
+
+def harvest_history_load(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Join legacy forms, clean line harvests, write the harvest union, the wide
+    line table and the rejected legacy rows; return the union."""
+    return harvest_history_tables(spark, source_dir, store)[0]
