@@ -113,17 +113,23 @@ def normalize_headers(df: DataFrame, required: Iterable[str] = ()) -> DataFrame:
     return out
 
 
-def map_positional_columns(df: DataFrame) -> DataFrame:
+def map_positional_columns(df: DataFrame, first_line: str = "line_1") -> DataFrame:
     """Name the blank headers of a line-harvest sheet export by position.
 
-    The export labels only the first growing line; Spark reads the other
-    blank headers as ``_c<i>``.  Columns 3-10 are lines 2-9 and column 11 is
-    the total.  Named columns pass through.
+    The export labels only the first growing line; Spark reads the blank
+    headers after it as ``_c<position>``.  The eight blank columns after the
+    first line are lines 2-9 and the ninth is the total.  The first line is
+    the column named ``first_line`` or, failing that, the third column, as in
+    the sheet itself.  Named columns pass through.
     """
-    renames = {f"_c{i}": f"line_{i - 1}" for i in range(3, 11)}
-    renames["_c11"] = "total"
-    present = {k: v for k, v in renames.items() if k in df.columns}
-    return df.withColumnsRenamed(present)
+    cols = df.columns
+    start = cols.index(first_line) if first_line in cols else 2
+    renames = {}
+    for offset in range(1, HARVEST_LINES + 1):
+        pos = start + offset
+        if pos < len(cols) and cols[pos] == f"_c{pos}":
+            renames[cols[pos]] = f"line_{offset + 1}" if offset < HARVEST_LINES else "total"
+    return df.withColumnsRenamed(renames)
 
 
 def conform_schema(df: DataFrame, columns: Sequence[str], default: object = None) -> DataFrame:
