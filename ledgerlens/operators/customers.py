@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import year_month
 from ledgerlens.functions.numbers import parse_decimal
+from ledgerlens.functions.text import trim_unicode
 from ledgerlens.operators.aggregates import ratio, top_k, zero_if_null
 from ledgerlens.operators.numbering import number_rows
 
@@ -111,9 +112,15 @@ def customer_receivables(prepared_sales: DataFrame) -> DataFrame:
                       "lines", "last_sale")
 
 
-def customer_names(directory: DataFrame) -> DataFrame:
-    """Distinct directory names, case-insensitively ordered, numbered from 1."""
-    names = directory.where(F.col("name") != "").select("name").distinct()
+def directory_names(customer_book: DataFrame) -> DataFrame:
+    """Distinct names of the raw customer book: trimmed, non-blank, case kept."""
+    name = trim_unicode("name")
+    return customer_book.select(name.alias("name")).where(F.col("name") != "").distinct()
+
+
+def customer_names(customer_book: DataFrame) -> DataFrame:
+    """Distinct customer-book names, case-insensitively ordered, numbered from 1."""
+    names = directory_names(customer_book)
     numbered = number_rows(names, "position", [F.lower("name").asc(), F.col("name").asc()])
     return numbered.select(F.col("position").cast("int"), "name")
 
@@ -127,13 +134,13 @@ def customer_directory(directory: DataFrame) -> DataFrame:
     return numbered.select(F.col("position").cast("int"), *cols, count.alias("customer_count"))
 
 
-def customer_reconciliation(sales: DataFrame, directory: DataFrame) -> DataFrame:
-    """Names found only in sales, and directory names without sales."""
+def customer_reconciliation(sales: DataFrame, customer_book: DataFrame) -> DataFrame:
+    """Names found only in sales, and customer-book names without sales."""
     sold = _named(sales).groupBy(F.col("customer").alias("name")).agg(
         F.count(F.lit(1)).alias("sales_lines"),
         zero_if_null(F.sum("total_price"), _MONEY).cast(_MONEY).alias("revenue"),
     )
-    listed = directory.where(F.col("name") != "").select("name").distinct().withColumn("listed", F.lit(True))
+    listed = directory_names(customer_book).withColumn("listed", F.lit(True))
     j = sold.join(listed, "name", "full_outer")
     return j.where(F.col("listed").isNull() | F.col("sales_lines").isNull()).select(
         "name",

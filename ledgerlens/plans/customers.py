@@ -47,7 +47,7 @@ def customer_receivables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct directory names in case-insensitive order."""
-    return U.customer_names(inputs.directory(spark, source_dir))
+    return U.customer_names(inputs.raw(spark, source_dir, "customer_book"))
 
 
 def customer_directory(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def customer_directory(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales-only and directory-only customer names."""
-    return U.customer_reconciliation(inputs.sales(spark, source_dir), inputs.directory(spark, source_dir))
+    return U.customer_reconciliation(inputs.sales(spark, source_dir), inputs.raw(spark, source_dir, "customer_book"))
 
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -369,9 +369,11 @@ SELECT customer, CAST(coalesce(sum(total_price), 0) AS {M2}) AS billed,
        count(*) AS lines, max(date) AS last_sale
 FROM sales_k WHERE customer IS NOT NULL GROUP BY customer"""
 
-CUSTOMER_NAMES_SQL = with_(DIRECTORY_CTE) + """
-SELECT CAST(row_number() OVER (ORDER BY lower(name), name) AS INTEGER) AS position, name
-FROM (SELECT DISTINCT name FROM directory WHERE name <> '')"""
+BOOK_NAMES_CTE = f"""
+book_names AS (SELECT DISTINCT trim(name, {_WS}) AS name FROM customer_book WHERE trim(name, {_WS}) <> '')"""
+
+CUSTOMER_NAMES_SQL = with_(BOOK_NAMES_CTE) + """
+SELECT CAST(row_number() OVER (ORDER BY lower(name), name) AS INTEGER) AS position, name FROM book_names"""
 
 CUSTOMER_DIRECTORY_SQL = with_(DIRECTORY_CTE) + """
 SELECT CAST(row_number() OVER (ORDER BY lower(name), name, location, contact_person, phone_number, email)
@@ -379,10 +381,10 @@ SELECT CAST(row_number() OVER (ORDER BY lower(name), name, location, contact_per
        count(*) OVER () AS customer_count
 FROM directory"""
 
-CUSTOMER_RECONCILIATION_SQL = with_(SALES_CTE, DIRECTORY_CTE, f"""
+CUSTOMER_RECONCILIATION_SQL = with_(SALES_CTE, BOOK_NAMES_CTE, f"""
 s AS (SELECT customer AS name, count(*) AS sales_lines, CAST(coalesce(sum(total_price), 0) AS {M2}) AS revenue
       FROM sales WHERE customer IS NOT NULL GROUP BY customer),
-d AS (SELECT DISTINCT name FROM directory WHERE name <> '')""") + f"""
+d AS (SELECT name FROM book_names)""") + f"""
 SELECT s.name, 'sales_only' AS status, s.sales_lines, s.revenue FROM s WHERE s.name NOT IN (SELECT name FROM d)
 UNION ALL
 SELECT d.name, 'directory_only', 0, CAST(0 AS {M2}) FROM d WHERE d.name NOT IN (SELECT name FROM s)"""
