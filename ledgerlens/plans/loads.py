@@ -9,7 +9,6 @@ earlier one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.plans import inputs
 from ledgerlens.session import store_root

@@ -1,6 +1,5 @@
 """Identity resolution on made-up directories with known groups."""
 
-from pyspark.sql import functions as F
 
 from ledgerlens.operators.identity import connected_components, resolve_identities
 

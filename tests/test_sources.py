@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlens.operators import filters
 from ledgerlens.sources import ledgers as L
