@@ -27,8 +27,16 @@ def _batch_id(source_dir: str, table: str) -> str:
 
 def _commit(validated: DataFrame, ledger: str, store: str | None, batch_id: str,
             accepted_cols: list[str], now: _dt.datetime | None, partition_by: tuple[str, ...],
-            stamp_user: bool = True) -> None:
-    root = store_root(validated.sparkSession, store)
+            result_cols: list[str]) -> DataFrame:
+    """Append accepted rows to the ledger, rejects to quarantine and every
+    verdict to ``validated``, once per batch id; return the verdicts.
+
+    When this call wrote them, the verdicts are read back from ``validated``
+    rather than recomputed; a batch committed earlier is validated afresh so
+    the result always reflects the current rules.
+    """
+    spark = validated.sparkSession
+    root = store_root(spark, store)
     validated = validated.persist()
     ok = validated.where(F.col("reject_reason").isNull()).select(*accepted_cols)
     ok = V.stamp_audit(ok, now)
@@ -37,7 +45,13 @@ def _commit(validated: DataFrame, ledger: str, store: str | None, batch_id: str,
     append_batch(ok, f"{root}/ledgers/{ledger}", batch_id, partition_by)
     bad = validated.where(F.col("reject_reason").isNotNull()).select("raw.*", "reject_reason")
     append_batch(bad, f"{root}/quarantine/{ledger}", batch_id)
+    verdicts = validated.select(*result_cols)
+    wrote = append_batch(verdicts, f"{root}/validated/{ledger}", batch_id)
     validated.unpersist()
+    if not wrote:
+        return verdicts
+    written = spark.read.schema(verdicts.schema.add("batch_id", "string")).parquet(f"{root}/validated/{ledger}")
+    return written.where(F.col("batch_id") == batch_id).select(*result_cols)
 
 
 def cost_entry_intake(spark: SparkSession, source_dir: str, today: _dt.date | None = None,
@@ -48,8 +62,8 @@ def cost_entry_intake(spark: SparkSession, source_dir: str, today: _dt.date | No
                             inputs.raw(spark, source_dir, "funding_rules"),
                             today or today_local(), floor)
     cols = ["row_id", "date", "item", "category", "total_cost", "source_of_funds", "entered_by"]
-    _commit(validated, "costs", store, batch_id or _batch_id(source_dir, "cost_entries"), cols, now, ("year",))
-    return validated.select(*cols, "reject_reason")
+    return _commit(validated, "costs", store, batch_id or _batch_id(source_dir, "cost_entries"), cols, now,
+                   ("year",), [*cols, "reject_reason"])
 
 
 def sale_entry_intake(spark: SparkSession, source_dir: str, today: _dt.date | None = None,
@@ -60,9 +74,8 @@ def sale_entry_intake(spark: SparkSession, source_dir: str, today: _dt.date | No
                             inputs.directory(spark, source_dir), today or today_local(), floor)
     cols = ["row_id", "date", "customer", "size", "unit", "quantity", "unit_price", "total_price",
             "amount_paid"]
-    _commit(validated, "sales", store, batch_id or _batch_id(source_dir, "sale_entries"),
-            [*cols, "entered_by"], now, ("year",))
-    return validated.select(*cols, "reject_reason")
+    return _commit(validated, "sales", store, batch_id or _batch_id(source_dir, "sale_entries"),
+                   [*cols, "entered_by"], now, ("year",), [*cols, "reject_reason"])
 
 
 def deposit_entry_intake(spark: SparkSession, source_dir: str, today: _dt.date | None = None,
@@ -72,9 +85,8 @@ def deposit_entry_intake(spark: SparkSession, source_dir: str, today: _dt.date |
     validated = V.intake_deposits(inputs.raw(spark, source_dir, "deposit_entries"),
                                today or today_local(), floor)
     cols = ["row_id", "date", "amount", "entered_by"]
-    _commit(validated, "deposits", store, batch_id or _batch_id(source_dir, "deposit_entries"), cols, now,
-            ("year",))
-    return validated.select(*cols, "reject_reason")
+    return _commit(validated, "deposits", store, batch_id or _batch_id(source_dir, "deposit_entries"), cols, now,
+                   ("year",), [*cols, "reject_reason"])
 
 
 def withdrawal_entry_intake(spark: SparkSession, source_dir: str, today: _dt.date | None = None,
@@ -84,9 +96,8 @@ def withdrawal_entry_intake(spark: SparkSession, source_dir: str, today: _dt.dat
     validated = V.intake_withdrawals(inputs.raw(spark, source_dir, "withdrawal_entries"),
                                   today or today_local(), floor)
     cols = ["row_id", "date", "amount", "reason", "entered_by"]
-    _commit(validated, "withdrawals", store, batch_id or _batch_id(source_dir, "withdrawal_entries"), cols,
-            now, ("year",))
-    return validated.select(*cols, "reject_reason")
+    return _commit(validated, "withdrawals", store, batch_id or _batch_id(source_dir, "withdrawal_entries"),
+                   cols, now, ("year",), [*cols, "reject_reason"])
 
 
 def harvest_entry_intake(spark: SparkSession, source_dir: str, today: _dt.date | None = None,
@@ -96,9 +107,8 @@ def harvest_entry_intake(spark: SparkSession, source_dir: str, today: _dt.date |
     validated = V.intake_harvests(inputs.raw(spark, source_dir, "greenhouse_harvests"),
                                inputs.directory(spark, source_dir), today or today_local(), floor)
     cols = ["row_id", "date", "customer", "greenhouse", *[f"line_{i}" for i in range(1, 10)], "total"]
-    _commit(validated, "harvest_lines", store, batch_id or _batch_id(source_dir, "greenhouse_harvests"),
-            cols, now, ())
-    return validated.select(*cols, "reject_reason")
+    return _commit(validated, "harvest_lines", store, batch_id or _batch_id(source_dir, "greenhouse_harvests"),
+                   cols, now, (), [*cols, "reject_reason"])
 
 
 def customer_entry_intake(spark: SparkSession, source_dir: str, store: str | None = None,
