@@ -53,3 +53,14 @@ def test_statement_numbers_are_gapless(spark, sf001):
                                      F.count_distinct("line_number").alias("d")) \
         .where((F.col("n") != F.col("m")) | (F.col("n") != F.col("d")))
     assert bad.count() == 0
+
+
+def test_intake_stamp_is_local_time(spark, store):
+    import datetime as dt
+
+    from ledgerlens.operators.intake import stamp_audit
+
+    df = spark.createDataFrame([(1,)], "row_id long")
+    now = dt.datetime(2024, 3, 5, 21, 30, 15, tzinfo=dt.timezone.utc)
+    row = stamp_audit(df, now, user="Ayo").first()
+    assert (row.entered_at, row.entered_by) == ("06-Mar-2024 00:30:15 EAT", "Ayo")

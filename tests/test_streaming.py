@@ -49,3 +49,21 @@ def test_ingest_appends_each_file_once(spark, tmp_path):
           f"{base}/in/part-1", 2)
     S.await_all(S.start_sales_ingest(spark, f"{base}/in/*", f"{base}/cp", f"{base}/t"))
     assert sorted(r.row_id for r in S.read_sales_table(spark, f"{base}/t").collect()) == [1, 2]
+
+
+def test_cash_stream_writes_rejects_and_balance(spark, tmp_path):
+    base = str(tmp_path)
+    # Made-up deposits and withdrawals; one deposit has an impossible date.
+    stage(spark, "deposit_entries", [dict(deposit_date="05/01/24", amount="1,000"),
+                                     dict(deposit_date="31/02/24", amount="50")], f"{base}/d/part-0", 1)
+    stage(spark, "withdrawal_entries", [dict(withdrawal_date="10/Jan/2024", amount="300", reason="fuel")],
+          f"{base}/w/part-0", 1)
+    S.await_all(S.start_cash_balance(spark, f"{base}/d/*", f"{base}/w/*", f"{base}/cp", f"{base}/out"))
+    stage(spark, "deposit_entries", [dict(deposit_date="03/02/24", amount="200")], f"{base}/d/part-1", 3)
+    S.await_all(S.start_cash_balance(spark, f"{base}/d/*", f"{base}/w/*", f"{base}/cp", f"{base}/out"))
+    got = {r.month: (r.deposits, r.withdrawals, r.running_balance)
+           for r in S.read_cash_balance(spark, f"{base}/out").collect()}
+    assert got == {"2024-01": (Decimal("1000.00"), Decimal("300.00"), Decimal("700.00")),
+                   "2024-02": (Decimal("200.00"), Decimal("0.00"), Decimal("900.00"))}
+    rejects = spark.read.parquet(f"{base}/out/rejects/deposits").collect()
+    assert [(r.line_no, r.reject_reason) for r in rejects] == [(2, "bad_date")]
