@@ -56,3 +56,22 @@ def test_range_partitioning_spreads_the_numbering(spark, sf001):
     rows = numbered.select("id", "n").collect()
     assert sorted(r.n for r in rows) == list(range(1, 10001))
     assert all(r.n == 10000 - r.id for r in rows)
+
+
+def _report_jobs():
+    import inspect
+
+    from ledgerlens.plans import analytics, cash, quality
+
+    jobs = []
+    for module in (costs, sales, customers, harvests, cash, quality, analytics):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ == module.__name__ and not name.startswith("_"):
+                jobs.append(pytest.param(fn, id=f"{module.__name__.rsplit('.', 1)[-1]}.{name}"))
+    return jobs
+
+
+@pytest.mark.parametrize("job", _report_jobs())
+def test_no_nested_loop_or_cartesian_join(spark, sf001, job):
+    p = plan(job(spark, sf001))
+    assert "BroadcastNestedLoopJoin" not in p and "CartesianProduct" not in p
