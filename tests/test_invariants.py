@@ -64,3 +64,14 @@ def test_intake_stamp_is_local_time(spark, store):
     now = dt.datetime(2024, 3, 5, 21, 30, 15, tzinfo=dt.timezone.utc)
     row = stamp_audit(df, now, user="Ayo").first()
     assert (row.entered_at, row.entered_by) == ("06-Mar-2024 00:30:15 EAT", "Ayo")
+
+
+def test_cohort_offset_zero_is_whole_cohort(spark, sf001):
+    from ledgerlens.plans import customers
+
+    ret = customers.customer_cohort_retention(spark, sf001)
+    zero = ret.where(F.col("month_offset") == 0)
+    assert zero.where(F.col("active") != F.col("cohort_size")).count() == 0
+    assert zero.agg(F.sum("cohort_size")).first()[0] == sales.sales_overview(spark, sf001).first().customers - \
+        inputs.sales(spark, sf001).where(F.col("date").isNull() & F.col("customer").isNotNull()).select(
+            "customer").subtract(inputs.sales(spark, sf001).where(F.col("date").isNotNull()).select("customer")).count()
