@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 STORE_ROOT_KEY = "ledgerlens.store.root"
 
 
-def warehouse_dir(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def store_root(spark: SparkSession, root: str | None = None) -> str:
     """Where jobs write tables: ``root``, else ``ledgerlens.store.root``, else
-    ``<spark.sql.warehouse.dir>/ledgerlens``.  On a cluster both settings name
-    shared storage."""
+    ``<spark.sql.warehouse.dir>/ledgerlens``.
+
+    On a cluster one of the settings must name shared storage.  A warehouse
+    left at its default is a folder of the driver's own machine, so it is
+    refused there.
+    """
     if root:
         return root.rstrip("/")
     configured = spark.conf.get(STORE_ROOT_KEY, None)
     if configured:
         return configured.rstrip("/")
-    return f"{warehouse_dir(spark)}/ledgerlens"
+    if not _is_local(spark) and not spark.sparkContext.getConf().contains("spark.sql.warehouse.dir"):
+        raise ValueError(f"set {STORE_ROOT_KEY} or spark.sql.warehouse.dir to shared storage")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/ledgerlens"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -33,3 +41,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     target = configured or f"{store_root(spark)}/_checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
+
+
+def staging_path(spark: SparkSession, label: str) -> str:
+    """A new path for one intermediate table in the shared checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
+
+    Cuts lineage like ``checkpoint()``, but keeps columns compressed and
+    prunable.  Executors that are lost take nothing of it with them.
+    """
+    path = staging_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
