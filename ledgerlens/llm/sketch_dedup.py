@@ -40,36 +40,34 @@ def _groups(text: np.ndarray) -> np.ndarray:
 
 
 def distinct_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct shingle hashes, sorted by row and hash, and their rows."""
+    """Each text's distinct shingle hashes of 48 bits, sorted by row and hash,
+    and their rows; for up to 65,536 texts."""
     shingle, row, _ = words_of(texts, SPACED).shingles(size)
-    order = np.lexsort((shingle, row))
-    shingle, row = shingle[order], row[order]
-    new = np.append(True, (shingle[1:] != shingle[:-1]) | (row[1:] != row[:-1]))[:len(row)]
-    return shingle[new], row[new]
+    both = np.sort(shingle >> np.uint64(16) | row.astype(np.uint64) << np.uint64(48))
+    both = both[np.append(True, both[1:] != both[:-1])[:len(both)]]
+    return both & np.uint64((1 << 48) - 1), (both >> np.uint64(48)).astype(np.int64)
 
 
 def sketch(shingles: np.ndarray, row: np.ndarray, rows: int, bins: int) -> np.ndarray:
     """Sketches of ``rows`` sets, one set a line; a set without shingles stays all ones."""
-    full = np.uint64(0xFFFFFFFFFFFFFFFF)
-    out = np.full((rows, bins), full)
-    todo = np.bincount(row, minlength=rows) > 0
+    out = np.full(rows * bins, 0xFFFFFFFFFFFFFFFF, np.uint64)
+    empty = np.ones(rows * bins, bool)
     for turn in range(2 * bins):
-        live = todo[row]
-        if not live.any():
+        if not len(row):
             break
-        s, r = shingles[live], row[live]
-        value = mix(s + np.uint64((turn + 1) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF))
+        value = mix(shingles + np.uint64((turn + 1) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF))
         if turn < bins:
-            spot = r * bins + ((value >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64)
-            value = mix(value)
+            spot = row * bins + ((value >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64)
         else:
-            spot = r * bins + (turn - bins)
-        low = np.full(rows * bins, full)
-        np.minimum.at(low, spot, value)
-        low = low.reshape(rows, bins)
-        out = np.where(out == full, low, out)
-        todo &= (out == full).any(axis=1)
-    return out
+            spot = row * bins + (turn - bins)
+        new = empty[spot]
+        spot, value = spot[new], value[new]
+        np.minimum.at(out, spot, value << np.uint64(32) | value >> np.uint64(32))
+        empty[spot] = False
+        live = empty.reshape(rows, bins).any(axis=1)[row]
+        if not live.all():
+            shingles, row = shingles[live], row[live]
+    return out.reshape(rows, bins)
 
 
 def _profile(docs: DataFrame, size: int) -> DataFrame:
@@ -80,9 +78,9 @@ def _profile(docs: DataFrame, size: int) -> DataFrame:
                 shingle, row = distinct_shingles(part["text"], size)
                 n = part.num_rows
                 count = np.bincount(row, minlength=n)
-                name = np.zeros((2, n), np.uint64)
-                np.add.at(name[0], row, mix(shingle ^ np.uint64(0x1234567)))
-                np.add.at(name[1], row, mix(shingle + np.uint64(0x89ABCDEF)))
+                edges = np.append(0, np.cumsum(count))
+                name = [np.diff(np.append(np.uint64(0), np.cumsum(mix(shingle + np.uint64(salt))))[edges])
+                        for salt in (0x1234567, 0x89ABCDEF)]
                 lines = sketch(shingle, row, n, BANDS * ROWS).reshape(n, BANDS, ROWS)
                 key = np.zeros((n, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
                 for k in range(ROWS):
