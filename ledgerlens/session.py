@@ -55,5 +55,5 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     prunable.  Executors that are lost take nothing of it with them.
     """
     path = staging_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
