@@ -1,7 +1,9 @@
 """Fuzzy repeated passages by collinear chaining of shared word runs.
 
 Seeds are runs of six words, thinned so that any sixteen neighbours keep one:
-two copies of a passage keep the same seeds.  Every seed links a document to
+two copies of a passage keep the same seeds.  A seed counts once in a document,
+at its first place, so a text that repeats itself doesn't multiply its links.
+Every seed links a document to
 the first document that has it, so a passage in a million documents gives a
 million links and not their square.  Links of a pair that follow each other in
 both documents are chained; a chain pays for the words it skips, and a Fenwick
@@ -30,6 +32,9 @@ GAP_COST = 0.1
 #: Characters beside a chain that are searched for more equal words.
 MARGIN = 300
 
+#: A chain this long, with this share of its words matched, stands for the smaller ones within it.
+DENSE_WORDS, DENSE = 45, 0.8
+
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -52,6 +57,9 @@ def _seeds(docs: DataFrame) -> DataFrame:
                 full = np.zeros(n, bool)
                 full[:max(0, n - WINDOW + 1)] = text[WINDOW - 1:] == text[:max(0, n - WINDOW + 1)]
                 pick = np.unique(best[full])
+                order = pick[np.lexsort((pick, key[pick], text[pick]))]
+                again = np.append(False, (key[order][1:] == key[order][:-1]) & (text[order][1:] == text[order][:-1]))
+                pick = np.sort(order[~again[:len(order)]])
                 chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))
                 start = words.starts[words.first[text[pick]] + place[pick]]
                 at = chars[start] - chars[offsets[text[pick]]]
@@ -105,8 +113,22 @@ def chains(a: np.ndarray, b: np.ndarray, size: np.ndarray) -> list[list[int]]:
     return out
 
 
+def uncovered(doc: np.ndarray, start: np.ndarray, end: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    """Places of the chains that don't lie within another, ``dense``, chain of
+    their document; of equal ones the first stays.  ``doc`` numbers documents from 0."""
+    order = np.lexsort((~dense, -end, start, doc))
+    reach = doc[order] << 32 | np.where(dense, end, 0)[order]
+    before = np.append(-1, np.maximum.accumulate(reach)[:-1])
+    return np.sort(order[before < (doc[order] << 32 | end[order])])
+
+
 def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chains of each pair, from links sorted by doc_id, source and word."""
+    """Chains of each pair, from links sorted by doc_id, source and word.
+
+    An edited copy shares some seeds with other copies alone.  Such a chain is
+    left out where a longer one already covers its place, if nearly all words
+    of that one are matched, so that its alignment can't fail.
+    """
     names = ["doc_id", "source", "start", "end", "source_start", "source_end", "first_word", "source_word"]
     for table in whole_groups(batches, "doc_id"):
         doc, source, word, at, there, there_at = (table.column(c).to_numpy() for c in (
@@ -121,9 +143,14 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for low, high in zip(pairs[:-1], pairs[1:]):
             for chain in ([[0]] if high - low == 1 else chains(word[a[low:high]], there[a[low:high]], size[low:high])):
                 i, j = a[low + chain[0]], last[low + chain[-1]]
-                rows.append((doc[i], source[i], at[i], at[j], there_at[i], there_at[j], word[i], there[i]))
+                rows.append((doc[i], source[i], at[i], at[j], there_at[i], there_at[j], word[i], there[i],
+                             word[j] + SEED_WORDS, there[j] + SEED_WORDS, size[[low + c for c in chain]].sum()))
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(np.array(c, np.int64)) for c in zip(*rows)], names=names)
+            *out, end, source_end, matched = (np.array(c, np.int64) for c in zip(*rows))
+            span = np.maximum(end - out[6], source_end - out[7])
+            keep = uncovered(np.unique(out[0], return_inverse=True)[1], out[6], end,
+                             (matched >= DENSE * span) & (span >= DENSE_WORDS))
+            yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in out], names=names)
 
 
 def _shared(a: list[str], b: list[str]) -> int:
