@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.text import name_key
 from ledgerlens.operators.components import connected_components
 
+
 def _keys(directory: DataFrame) -> DataFrame:
     digits = F.regexp_replace(F.coalesce(F.col("phone_number"), F.lit("")), r"[^0-9]", "")
     email = F.lower(F.coalesce(F.col("email"), F.lit("")))

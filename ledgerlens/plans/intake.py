@@ -1,8 +1,9 @@
 """Batch intake jobs: validate submissions, stamp and append the accepted ones
 to their ledger, and quarantine the rest with the first failed rule.
 
-The batch id defaults to a digest of the submission export's location, so
-running the same intake twice appends it once.
+The batch id defaults to a digest of the submission export's files (path, size
+and modification time), so running the same intake twice appends it once and a
+new export at the same path is appended too.
 """
 
 from __future__ import annotations
@@ -21,8 +22,12 @@ from ledgerlens.sources.store import append_batch
 from ledgerlens.vocab import DATE_FLOOR, today_local
 
 
-def _batch_id(source_dir: str, table: str) -> str:
-    return hashlib.sha1(table_path(source_dir, table).encode()).hexdigest()[:16]
+def _batch_id(spark: SparkSession, source_dir: str, table: str) -> str:
+    """Names the export's present files, so new data at a known path is a new batch."""
+    path = table_path(source_dir, table)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    state = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return hashlib.sha1(f"{path} {state}".encode()).hexdigest()[:16]
 
 
 def _commit(validated: DataFrame, ledger: str, store: str | None, batch_id: str,
@@ -62,7 +67,7 @@ def cost_entry_intake(spark: SparkSession, source_dir: str, today: _dt.date | No
                             inputs.raw(spark, source_dir, "funding_rules"),
                             today or today_local(), floor)
     cols = ["row_id", "date", "item", "category", "total_cost", "source_of_funds", "entered_by"]
-    return _commit(validated, "costs", store, batch_id or _batch_id(source_dir, "cost_entries"), cols, now,
+    return _commit(validated, "costs", store, batch_id or _batch_id(spark, source_dir, "cost_entries"), cols, now,
                    ("year",), [*cols, "reject_reason"])
 
 
@@ -74,7 +79,7 @@ def sale_entry_intake(spark: SparkSession, source_dir: str, today: _dt.date | No
                             inputs.directory(spark, source_dir), today or today_local(), floor)
     cols = ["row_id", "date", "customer", "size", "unit", "quantity", "unit_price", "total_price",
             "amount_paid"]
-    return _commit(validated, "sales", store, batch_id or _batch_id(source_dir, "sale_entries"),
+    return _commit(validated, "sales", store, batch_id or _batch_id(spark, source_dir, "sale_entries"),
                    [*cols, "entered_by"], now, ("year",), [*cols, "reject_reason"])
 
 
@@ -85,7 +90,7 @@ def deposit_entry_intake(spark: SparkSession, source_dir: str, today: _dt.date |
     validated = V.intake_deposits(inputs.raw(spark, source_dir, "deposit_entries"),
                                today or today_local(), floor)
     cols = ["row_id", "date", "amount", "entered_by"]
-    return _commit(validated, "deposits", store, batch_id or _batch_id(source_dir, "deposit_entries"), cols, now,
+    return _commit(validated, "deposits", store, batch_id or _batch_id(spark, source_dir, "deposit_entries"), cols, now,
                    ("year",), [*cols, "reject_reason"])
 
 
@@ -96,7 +101,7 @@ def withdrawal_entry_intake(spark: SparkSession, source_dir: str, today: _dt.dat
     validated = V.intake_withdrawals(inputs.raw(spark, source_dir, "withdrawal_entries"),
                                   today or today_local(), floor)
     cols = ["row_id", "date", "amount", "reason", "entered_by"]
-    return _commit(validated, "withdrawals", store, batch_id or _batch_id(source_dir, "withdrawal_entries"),
+    return _commit(validated, "withdrawals", store, batch_id or _batch_id(spark, source_dir, "withdrawal_entries"),
                    cols, now, ("year",), [*cols, "reject_reason"])
 
 
@@ -107,7 +112,7 @@ def harvest_entry_intake(spark: SparkSession, source_dir: str, today: _dt.date |
     validated = V.intake_harvests(inputs.raw(spark, source_dir, "greenhouse_harvests"),
                                inputs.directory(spark, source_dir), today or today_local(), floor)
     cols = ["row_id", "date", "customer", "greenhouse", *[f"line_{i}" for i in range(1, 10)], "total"]
-    return _commit(validated, "harvest_lines", store, batch_id or _batch_id(source_dir, "greenhouse_harvests"),
+    return _commit(validated, "harvest_lines", store, batch_id or _batch_id(spark, source_dir, "greenhouse_harvests"),
                    cols, now, (), [*cols, "reject_reason"])
 
 
@@ -117,7 +122,7 @@ def customer_entry_intake(spark: SparkSession, source_dir: str, store: str | Non
     validated = V.intake_customers(inputs.raw(spark, source_dir, "customer_book"))
     cols = ["name", "location", "contact_person", "phone_number", "email"]
     root = store_root(spark, store)
-    bid = batch_id or _batch_id(source_dir, "customer_book")
+    bid = batch_id or _batch_id(spark, source_dir, "customer_book")
     validated_p = validated.persist()
     append_batch(validated_p.where(F.col("reject_reason").isNull()).select(*cols), f"{root}/ledgers/customers", bid)
     append_batch(validated_p.where(F.col("reject_reason").isNotNull()).select("raw.*", "reject_reason"),

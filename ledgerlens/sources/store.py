@@ -32,10 +32,13 @@ def read_table(spark: SparkSession, path: str, like: DataFrame | None = None) ->
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """False only where nothing has been written; other read errors are raised."""
     try:
         spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
     return True
 
 
@@ -75,10 +78,13 @@ def merge_by_key(batch: DataFrame, path: str, key: str, partition_col: str, stag
     are inserted; untouched partitions are not rewritten.  The new content of
     every touched partition is first staged under ``staging_root`` (Spark
     cannot overwrite a table it is reading), then swapped in with dynamic
-    partition overwrite.  Running the same batch again rewrites the same rows.
-    Returns the staging path.
+    partition overwrite.  Where a partition loses all its rows, which that
+    overwrite would leave in place, the whole table is staged and swapped.  A
+    key sent twice in one batch counts once, with its greatest row.  Running
+    the same batch again rewrites the same rows.  Returns the staging path.
     """
     spark = batch.sparkSession
+    batch = batch.groupBy(F.col(key).alias("_key")).agg(F.max(F.struct(*batch.columns)).alias("r")).select("r.*")
     ledger = spark.read.schema(batch.schema).parquet(path)
     # Partitions touched: those of the batch rows and those of the rows they replace.
     replaced = ledger.join(batch.select(key), key, "left_semi").select(partition_col)
@@ -86,9 +92,13 @@ def merge_by_key(batch: DataFrame, path: str, key: str, partition_col: str, stag
     kept = (ledger.join(touched, ledger[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
             .join(batch.select(key), key, "left_anti"))
     new_parts = kept.unionByName(batch.select(*ledger.columns))
+    filled = new_parts.select(F.col(partition_col).alias("_filled")).distinct()
+    emptied = not touched.join(filled, touched[partition_col].eqNullSafe(filled["_filled"]), "left_anti").isEmpty()
+    if emptied:
+        new_parts = ledger.join(batch.select(key), key, "left_anti").unionByName(batch.select(*ledger.columns))
     staging = f"{staging_root.rstrip('/')}/run={new_run_id()}"
     new_parts.write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
     staged = spark.read.schema(batch.schema).parquet(staging).select(*ledger.columns)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "static" if emptied else "dynamic")
      .partitionBy(partition_col).parquet(path))
     return staging

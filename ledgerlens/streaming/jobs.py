@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -169,9 +170,11 @@ def start_cost_intake(spark: SparkSession, incoming: str, funding_rules: DataFra
     raw = read_raw_stream(spark, incoming, "cost_entries", files_per_trigger)
     validated = V.intake_costs(raw, funding_rules, today, floor)
 
+    stream = hashlib.sha1(checkpoint.encode()).hexdigest()[:12]  # several streams may share a store
+
     def commit(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
-        bid = f"epoch-{epoch:012d}"
+        bid = f"{stream}-epoch-{epoch:012d}"
         ok = batch.where(F.col("reject_reason").isNull()).select(*VALIDATED_COST_COLUMNS[:-1])
         ok = V.stamp_audit(ok).withColumn("year", F.year("date"))
         append_batch(ok, f"{store}/ledgers/costs", bid, ("year",))

@@ -4,8 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import ingest, inputs, loads
-from ledgerlens.sources.store import append_batch
+from ledgerlens.plans import ingest, inputs, intake, loads
+from ledgerlens.sources.store import append_batch, merge_by_key
 from tests.compare import normalise
 
 
@@ -42,3 +42,27 @@ def test_merge_replaces_and_is_repeatable(spark, sf001, store):
     assert normalise(map(tuple, once.collect())) == expected
     twice = ingest.sales_ledger_merge(spark, batch, ledger, f"{store}/staging")
     assert normalise(map(tuple, twice.collect())) == expected
+
+
+def test_merge_moves_the_only_row_of_a_partition(spark, store):
+    # made-up ledger rows
+    schema = "row_id string, amount int, year int"
+    spark.createDataFrame([("a", 1, 2023), ("b", 2, 2024)], schema).write.partitionBy("year").parquet(f"{store}/m")
+    batch = spark.createDataFrame([("a", 5, 2024), ("a", 3, 2024)], schema)
+    for _ in range(2):
+        merge_by_key(batch, f"{store}/m", "row_id", "year", f"{store}/staging")
+        got = spark.read.schema(schema).parquet(f"{store}/m").select("row_id", "amount", "year").collect()
+        assert sorted(map(tuple, got)) == [("a", 5, 2024), ("b", 2, 2024)]
+
+
+def test_new_export_at_a_known_path_is_appended(spark, sf001, tmp_path, store):
+    deposits = spark.read.parquet(f"{sf001}/deposit_entries.parquet").orderBy("line_no")
+    accepted = 0
+    for low in (0, 40):
+        path = f"{tmp_path}/deposit_entries.parquet"
+        deposits.where((F.col("line_no") > low) & (F.col("line_no") <= low + 40)).write.mode("overwrite").parquet(path)
+        for _ in range(2):
+            verdicts = intake.deposit_entry_intake(spark, str(tmp_path), today=dt.date(2025, 12, 31), store=store)
+            now = verdicts.where("reject_reason is null").count()
+        accepted += now
+        assert spark.read.parquet(f"{store}/ledgers/deposits").count() == accepted
