@@ -116,6 +116,8 @@ def test_training_order(spark, pieces, tmp_path):
     assert {i for r in rows for i in r.doc_ids} == {r.doc_id for r in docs.collect()}
     got = training_order.read_sequences(f"{tmp_path}/s", 0, 100)
     ends = docs.count()
+    coded = unigram_pieces.encode_texts(docs.where("doc_id = 10"), pieces).first().token_ids
+    assert np.array(coded[:50], "<u2").tobytes() in got.tobytes()
     assert got.shape == (len(rows), training_order.SEQUENCE) and (got == pieces.end_id).sum() >= ends
 
 
