@@ -47,13 +47,13 @@ def permute(numbers: np.ndarray, size: int, seed: int) -> np.ndarray:
 def _pack(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Sequences in order of each partition: part, nth, tokens, doc_ids.
 
-    ``tokens`` has the low bytes of all ids before their high bytes, which
-    compresses better.
+    ``tokens`` are compressed one sequence at a time, so the staged table and
+    the shuffle into shards both carry the small form.
     """
     held = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, nth = Encoder(held.value), TaskContext.get().partitionId(), 0
+        encoder, part, nth, codec = Encoder(held.value), TaskContext.get().partitionId(), 0, pa.Codec("zstd")
         rest, owner = np.zeros(0, DTYPE), np.zeros(0, np.int64)
 
         def rows(tokens: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
@@ -61,7 +61,7 @@ def _pack(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             docs_of = [np.unique(x) for x in owners.reshape(n, SEQUENCE)]
             return pa.RecordBatch.from_arrays(
                 [pa.array(np.full(n, part)), pa.array(np.arange(nth, nth + n)),
-                 pa.array([x.tobytes() for x in tokens.view(np.uint8).reshape(n, SEQUENCE, 2).transpose(0, 2, 1)], pa.binary()),
+                 pa.array([codec.compress(x.tobytes(), asbytes=True) for x in tokens.reshape(n, SEQUENCE)], pa.binary()),
                  pa.array([x[x >= 0] if len(x) and x[0] == -1 else x for x in docs_of], pa.list_(pa.int64()))],
                 names=["part", "nth", "tokens", "doc_ids"])
 
@@ -105,13 +105,14 @@ def write_training_shards(docs: DataFrame, vocabulary: Vocabulary, folder: str,
                                              names=["slot", "tokens", "doc_ids"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
         for table in whole_groups(batches, "shard"):
             shard = table.column("shard").to_numpy()
             cuts = starts_of(shard)
             for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
                 with new_file(f"{folder}/shard-{shard[a]:06d}.bin") as out:
                     for tokens in table.column("tokens").slice(a, b - a):
-                        out.write(np.frombuffer(tokens.as_buffer(), np.uint8).reshape(2, -1).T.tobytes())
+                        out.write(codec.decompress(tokens.as_buffer(), SEQUENCE * DTYPE.itemsize))
             yield from table.select(["slot", "shard", "doc_ids"]).to_batches()
 
     shards = max(1, -(-total // SHARD_SEQUENCES))
