@@ -53,7 +53,8 @@ def _pack(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     held = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, nth, codec = Encoder(held.value), TaskContext.get().partitionId(), 0, pa.Codec("zstd")
+        encoder, part, nth = Encoder(held.value), TaskContext.get().partitionId(), 0
+        codec = pa.Codec("zstd", compression_level=6)
         rest, owner = np.zeros(0, DTYPE), np.zeros(0, np.int64)
 
         def rows(tokens: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
