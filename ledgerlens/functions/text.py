@@ -41,7 +41,12 @@ def clean_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.withColumns({c: clean_text(c) for c in columns})
 
 
+def fold_case(c: Column | str) -> Column:
+    """Text for comparing without regard to case; the German sharp s equals ss."""
+    return F.replace(F.lower(_col(c)), F.lit("ß"), F.lit("ss"))
+
+
 def name_key(c: Column | str) -> Column:
-    """Matching key of a name: lower-cased, trimmed, white-space runs made one space."""
-    folded = F.lower(trim_unicode(c))
+    """Matching key of a name: case-folded, trimmed, white-space runs made one space."""
+    folded = fold_case(trim_unicode(c))
     return F.regexp_replace(folded, r"(?U)\s+", " ")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import month_name, year_month
 from ledgerlens.operators.aggregates import running_sum, zero_if_null
-from ledgerlens.operators.numbering import number_rows
+from ledgerlens.operators.numbering import newest_first, number_rows
 
 _MONEY = "decimal(28,2)"
 
@@ -40,7 +40,7 @@ def cash_statement(ledger: DataFrame, extra: tuple[str, ...] = (), merge_years:
         {"year": F.year("date"), "month": F.month("date")})
     group = ["month"] if merge_years else ["year", "month"]
     numbered = number_rows(dated, "line_number", [F.col("date").desc(), F.col("row_id").desc()],
-                           partition_by=group)
+                           newest_first(), partition_by=group)
     if merge_years:
         latest = dated.groupBy("month").agg(F.max("year").alias("group_year"))
         # At most twelve rows: one per month of the year.

@@ -81,10 +81,11 @@ def predict(model: NaiveBayesModel, rows: DataFrame, key: str = "row_id") -> Dat
 
 def suggest_categories(prepared: DataFrame, categories: Iterable[str] = COST_CATEGORIES) -> DataFrame:
     """Train on rows with a listed category; suggest one for rows whose category
-    is blank or unknown after the label rule."""
+    is blank or unknown after the label rule.  A row without a narrative gets the
+    most frequent category."""
     cats = list(categories)
     model = fit(prepared, cats)
-    todo = prepared.where(F.col("item").isNotNull() & (F.col("category").isNull() | ~F.col("category").isin(cats)))
+    todo = prepared.where(F.col("category").isNull() | ~F.col("category").isin(cats))
     pred = predict(model, todo.select("row_id", "item"))
     return todo.select("row_id", "item", F.col("category_text").alias("entered_category")).join(
         pred, "row_id").select("row_id", "item", "entered_category", "suggested_category", "confidence")

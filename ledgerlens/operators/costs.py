@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import year_month
 from ledgerlens.operators.aggregates import extremes, ratio, share_of, top_k
-from ledgerlens.operators.numbering import number_rows
+from ledgerlens.operators.numbering import newest_first, number_rows
 
 _MONEY = "decimal(28,2)"
 
@@ -128,7 +128,7 @@ def cost_recent_days(costs: DataFrame, days: int = 30) -> DataFrame:
 def cost_statement(costs: DataFrame) -> DataFrame:
     """Each category's lines numbered 1.. newest first (equal dates: row_id descending)."""
     numbered = number_rows(costs, "line_number", [F.col("date").desc(), F.col("row_id").desc()],
-                           partition_by=["category"])
+                           newest_first(), partition_by=["category"])
     return numbered.select("category", F.col("line_number").cast("int"), "row_id", "date", "item",
                            "total_cost")
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import year_month
 from ledgerlens.functions.numbers import parse_decimal
-from ledgerlens.functions.text import trim_unicode
+from ledgerlens.functions.text import fold_case, trim_unicode
 from ledgerlens.operators.aggregates import ratio, top_k, zero_if_null
-from ledgerlens.operators.numbering import number_rows
+from ledgerlens.operators.numbering import by_prefix, newest_first, number_rows
 
 _MONEY = "decimal(28,2)"
 _KG = "decimal(28,3)"
@@ -89,7 +89,7 @@ def customer_statement(sales: DataFrame) -> DataFrame:
     """Each customer's lines numbered 1.. newest first, undated after dated."""
     numbered = number_rows(_named(sales), "line_number",
                            [F.col("date").desc_nulls_last(), F.col("row_id").desc()],
-                           partition_by=["customer"])
+                           newest_first(), partition_by=["customer"])
     return numbered.select("customer", F.col("line_number").cast("int"), "row_id", "date", "size",
                            "quantity", "unit_price", "total_price")
 
@@ -121,7 +121,8 @@ def directory_names(customer_book: DataFrame) -> DataFrame:
 def customer_names(customer_book: DataFrame) -> DataFrame:
     """Distinct customer-book names, case-insensitively ordered, numbered from 1."""
     names = directory_names(customer_book)
-    numbered = number_rows(names, "position", [F.lower("name").asc(), F.col("name").asc()])
+    numbered = number_rows(names, "position", [fold_case("name").asc(), F.col("name").asc()],
+                           [by_prefix(fold_case("name"))])
     return numbered.select(F.col("position").cast("int"), "name")
 
 
@@ -130,7 +131,8 @@ def customer_directory(directory: DataFrame) -> DataFrame:
     cols = ["name", "location", "contact_person", "phone_number", "email"]
     count = directory.agg(F.count(F.lit(1))).scalar()
     numbered = number_rows(directory, "position",
-                           [F.lower("name").asc(), *[F.col(c).asc() for c in cols]])
+                           [F.lower("name").asc(), *[F.col(c).asc() for c in cols]],
+                           [by_prefix(F.lower("name"))])
     return numbered.select(F.col("position").cast("int"), *cols, count.alias("customer_count"))
 
 

@@ -1,11 +1,12 @@
 """Trend-and-season forecasts fitted with grouped aggregates.
 
 For every series (a greenhouse, or revenue and costs) the model is a least
-squares line over a recent window, times a seasonal factor (day of week
+squares line over its whole history, times a seasonal factor (day of week
 for daily series, month of year for monthly ones) estimated as the mean
-of actual / trend within that window.  The normal equations need only the
-sums n, St, Sy, Stt and Sty, so fitting is one grouped aggregation per
-series, however long the history; no data reaches the driver.
+of actual / trend.  Both weigh a point half as much for every half-life that
+it lies back, so the forecast follows recent growth.  The normal equations
+need only weighted sums, so fitting is one grouped aggregation per series,
+however long the history; no data reaches the driver.
 """
 
 from __future__ import annotations
@@ -15,15 +16,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.labels import normalize_label
 from ledgerlens.session import ensure_checkpoint_dir
 
 
 def _fit_lines(df: DataFrame, keys: Sequence[str], t: str, y: str) -> DataFrame:
-    """Per-series intercept and slope of y on t by ordinary least squares."""
+    """Per-series intercept and slope of y on t by least squares weighted by ``w``."""
+    w = F.col("w")
     sums = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(t).alias("st"), F.sum(y).alias("sy"),
-        F.sum(F.col(t) * F.col(t)).alias("stt"), F.sum(F.col(t) * F.col(y)).alias("sty"),
-        F.max(t).alias("t_last"))
+        F.sum(w).alias("n"), F.sum(w * F.col(t)).alias("st"), F.sum(w * F.col(y)).alias("sy"),
+        F.sum(w * F.col(t) * F.col(t)).alias("stt"), F.sum(w * F.col(t) * F.col(y)).alias("sty"))
     den = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
     slope = F.when(den != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / den).otherwise(F.lit(0.0))
     return sums.withColumn("slope", slope).withColumn(
@@ -31,27 +33,27 @@ def _fit_lines(df: DataFrame, keys: Sequence[str], t: str, y: str) -> DataFrame:
 
 
 def _seasonal(df: DataFrame, lines: DataFrame, keys: Sequence[str], t: str, y: str, season: Column) -> DataFrame:
-    """Mean ratio of actual to fitted trend per series and season, 1 when undefined."""
+    """Weighted mean ratio of actual to fitted trend per series and season, 1 when undefined."""
     fitted = df.join(lines.select(*keys, "slope", "intercept"), list(keys)).withColumn(
         "trend", F.col("intercept") + F.col("slope") * F.col(t))
     ratios = fitted.where(F.col("trend") > 0).withColumn("season", season).groupBy(*keys, "season").agg(
-        F.avg(F.col(y) / F.col("trend")).alias("factor"))
+        (F.sum(F.col("w") * F.col(y) / F.col("trend")) / F.sum("w")).alias("factor"))
     return ratios
 
 
 def daily_forecast(daily: DataFrame, keys: Sequence[str], horizon_days: int = 28,
-                   window_days: int = 182) -> DataFrame:
+                   half_life_days: int = 91) -> DataFrame:
     """Forecast a daily series per ``keys`` for ``horizon_days`` after its last day.
 
     ``daily`` holds keys, ``date`` and ``y`` for days with activity; days
     without rows inside each series' span count as 0.
     """
     span = daily.groupBy(*keys).agg(F.min("date").alias("first"), F.max("date").alias("last"))
-    start = F.greatest(F.col("first"), F.date_sub(F.col("last"), window_days - 1))
-    days = span.select(*keys, "last", F.explode(F.sequence(start, F.col("last"))).alias("date"))
+    days = span.select(*keys, "last", F.explode(F.sequence(F.col("first"), F.col("last"))).alias("date"))
     filled = days.join(daily, [*keys, "date"], "left").select(
         *keys, "date", "last", F.coalesce(F.col("y").cast("double"), F.lit(0.0)).alias("y"),
-        F.datediff("date", "last").cast("double").alias("t"))
+        F.datediff("date", "last").cast("double").alias("t")).withColumn(
+        "w", F.pow(F.lit(2.0), F.col("t") / half_life_days))
     lines = _fit_lines(filled, keys, "t", "y")
     dow = F.dayofweek("date")
     factors = _seasonal(filled, lines, keys, "t", "y", dow)
@@ -68,15 +70,15 @@ def daily_forecast(daily: DataFrame, keys: Sequence[str], horizon_days: int = 28
 
 
 def monthly_forecast(monthly: DataFrame, keys: Sequence[str], horizon_months: int = 6,
-                     window_months: int = 36) -> DataFrame:
+                     half_life_months: int = 18) -> DataFrame:
     """Forecast a monthly series (keys, ``month_start`` date, ``y``) ``horizon_months`` ahead."""
     span = monthly.groupBy(*keys).agg(F.min("month_start").alias("first"), F.max("month_start").alias("last"))
-    start = F.greatest(F.col("first"), F.add_months(F.col("last"), -(window_months - 1)))
     months = span.select(*keys, "last", F.explode(
-        F.sequence(start, F.col("last"), F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+        F.sequence(F.col("first"), F.col("last"), F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
     filled = months.join(monthly, [*keys, "month_start"], "left").select(
         *keys, "month_start", F.coalesce(F.col("y").cast("double"), F.lit(0.0)).alias("y"),
-        F.months_between("month_start", "last").cast("double").alias("t"))
+        F.months_between("month_start", "last").cast("double").alias("t")).withColumn(
+        "w", F.pow(F.lit(2.0), F.col("t") / half_life_months))
     lines = _fit_lines(filled, keys, "t", "y")
     factors = _seasonal(filled, lines, keys, "t", "y", F.month("month_start"))
     ahead = lines.join(span.select(*keys, "last"), list(keys)).select(
@@ -92,20 +94,20 @@ def monthly_forecast(monthly: DataFrame, keys: Sequence[str], horizon_months: in
         "trend", F.coalesce(F.col("factor"), F.lit(1.0)).alias("season_factor"))
 
 
-def harvest_volume_forecast(harvests: DataFrame, horizon_days: int = 28, window_days: int = 182) -> DataFrame:
+def harvest_volume_forecast(harvests: DataFrame, horizon_days: int = 28, half_life_days: int = 91) -> DataFrame:
     """Daily kilograms per greenhouse for the ``horizon_days`` after its last harvest."""
     daily = harvests.where(F.col("date").isNotNull() & F.col("structure").isNotNull()).groupBy(
-        "structure", "date").agg(F.sum("quantity").alias("y"))
+        normalize_label("structure").alias("structure"), "date").agg(F.sum("quantity").alias("y"))
     # One row per greenhouse and day: small, and read by every step of the fit.
     ensure_checkpoint_dir(daily.sparkSession)
     daily = daily.checkpoint(eager=True)
-    f = daily_forecast(daily, ["structure"], horizon_days, window_days)
+    f = daily_forecast(daily, ["structure"], horizon_days, half_life_days)
     return f.select("structure", "date", "horizon_day", F.col("forecast").alias("forecast_kg"),
                     "trend_kg", "season_factor")
 
 
 def revenue_cost_forecast(sales: DataFrame, costs: DataFrame, horizon_months: int = 6,
-                          window_months: int = 36) -> DataFrame:
+                          half_life_months: int = 18) -> DataFrame:
     """Monthly revenue and cost forecasts and the implied net cash flow."""
     rev = sales.where(F.col("date").isNotNull()).groupBy(F.trunc("date", "month").alias("month_start")).agg(
         F.sum("total_price").alias("y")).withColumn("series", F.lit("revenue"))
@@ -113,7 +115,7 @@ def revenue_cost_forecast(sales: DataFrame, costs: DataFrame, horizon_months: in
         F.sum("total_cost").alias("y")).withColumn("series", F.lit("costs"))
     series = rev.unionByName(cost)
     ensure_checkpoint_dir(series.sparkSession)
-    f = monthly_forecast(series.checkpoint(eager=True), ["series"], horizon_months, window_months)
+    f = monthly_forecast(series.checkpoint(eager=True), ["series"], horizon_months, half_life_months)
     wide = f.groupBy("month_start", "horizon_month").agg(
         F.max(F.when(F.col("series") == "revenue", F.col("forecast"))).alias("revenue_forecast"),
         F.max(F.when(F.col("series") == "costs", F.col("forecast"))).alias("cost_forecast"))

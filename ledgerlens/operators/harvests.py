@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import year_month
 from ledgerlens.operators.aggregates import ratio, running_sum, share_of, top_k, zero_if_null
-from ledgerlens.operators.numbering import number_rows
+from ledgerlens.operators.numbering import by_prefix, number_rows
 from ledgerlens.sources.raw import LINE_COLUMNS
 
 _KG = "decimal(28,3)"
@@ -95,7 +95,9 @@ def harvest_register(harvests: DataFrame) -> DataFrame:
     """Every harvest event numbered from 1, newest first, undated last."""
     order = [F.col("date").desc_nulls_last(), F.col("source").asc(), F.col("source_key").asc(),
              F.col("structure").asc(), F.col("quantity").asc()]
-    numbered = number_rows(harvests, "line_number", order)
+    undated = F.col("date").isNull()
+    blocks = [-F.unix_date("date"), F.when(undated, F.col("source")), F.when(undated, by_prefix(F.col("source_key"), 4))]
+    numbered = number_rows(harvests, "line_number", order, blocks)
     return numbered.select("line_number", "source", "source_key", "date", "customer", "structure",
                            "quantity", "entered_by")
 

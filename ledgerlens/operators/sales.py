@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.calendar import add_calendar_columns, year_month
 from ledgerlens.functions.formatting import date_text, kg_text, money_text, short_label
 from ledgerlens.operators.aggregates import extremes, ratio, zero_if_null
-from ledgerlens.operators.numbering import number_rows
+from ledgerlens.operators.numbering import newest_first, number_rows
 
 _MONEY = "decimal(28,2)"
 _KG = "decimal(28,3)"
@@ -115,7 +115,7 @@ def calendar_columns(sales: DataFrame) -> DataFrame:
 def sales_register(sales: DataFrame) -> DataFrame:
     """All lines numbered from 1: newest first, undated last, equal dates by row_id descending."""
     numbered = number_rows(sales, "line_number",
-                           [F.col("date").desc_nulls_last(), F.col("row_id").desc()])
+                           [F.col("date").desc_nulls_last(), F.col("row_id").desc()], newest_first())
     return numbered.select("line_number", "row_id", "date", "customer", "size", "quantity", "unit",
                            "unit_price", "total_price")
 

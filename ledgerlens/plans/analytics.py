@@ -1,4 +1,7 @@
-"""Customer identity and sketch-based sales analytics jobs."""
+"""Customer identity and sketch-based sales analytics jobs.
+
+``options`` choose the rows that a report covers; see :mod:`ledgerlens.plans.inputs`.
+"""
 
 from __future__ import annotations
 
@@ -14,21 +17,21 @@ def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFr
     return I.resolve_identities(inputs.directory(spark, source_dir))
 
 
-def sales_customer_matching(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_customer_matching(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Every sales spelling mapped to its directory identity."""
-    return I.match_sales_customers(inputs.sales(spark, source_dir), inputs.directory(spark, source_dir))
+    return I.match_sales_customers(inputs.sales(spark, source_dir, **options), inputs.directory(spark, source_dir))
 
 
-def approx_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_customers_by_month(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Estimated distinct buying customers per month."""
-    return A.approx_customers_by_month(inputs.sales(spark, source_dir))
+    return A.approx_customers_by_month(inputs.sales(spark, source_dir, **options))
 
 
-def approx_sale_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_sale_value_quantiles(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Approximate line-value quantiles per month."""
-    return A.approx_sale_value_quantiles(inputs.sales(spark, source_dir))
+    return A.approx_sale_value_quantiles(inputs.sales(spark, source_dir, **options))
 
 
-def approx_heavy_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_heavy_customers(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Customers holding at least 1% of all sales lines."""
-    return A.heavy_customers(inputs.sales(spark, source_dir))
+    return A.heavy_customers(inputs.sales(spark, source_dir, **options))

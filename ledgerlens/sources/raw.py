@@ -51,7 +51,7 @@ RAW_SCHEMAS: dict[str, StructType] = {
 
 # Tables whose absence means "no rows yet" rather than an error.
 OPTIONAL_TABLES = frozenset(
-    {"harvest_submissions", "harvest_structures", "greenhouse_harvests", "funding_rules"}
+    {"harvest_submissions", "harvest_structures", "greenhouse_harvests"}
 )
 
 
@@ -63,22 +63,14 @@ def empty_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], RAW_SCHEMAS[table])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores.
-
-    Cleaning is row-local and fused into the scan stage, so a single-file
-    export (one Parquet row group is one split) would otherwise be parsed by
-    one task.  Large exports already have enough splits and pass unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+#: Setting that spreads every raw scan over so many tasks.  It helps exports written as
+#: one Parquet row group, which a single task would read and clean; unset, scans stay as they are.
+SCAN_TASKS_KEY = "ledgerlens.scan.tasks"
 
 
 def scan_ledger(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet",
                 optional: bool | None = None) -> DataFrame:
-    """Read one raw export as all-string columns, spread over the session's cores.
+    """Read one raw export as all-string columns.
 
     ``fmt`` is ``parquet`` or ``csv`` (header row, no type inference).  An
     absent optional source is an empty table; any other read error propagates.
@@ -97,7 +89,8 @@ def scan_ledger(spark: SparkSession, source_dir: str, table: str, fmt: str = "pa
         if optional and "PATH_NOT_FOUND" in str(exc):
             return empty_table(spark, table)
         raise
-    return spread(df)
+    tasks = spark.conf.get(SCAN_TASKS_KEY, None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def normalize_headers(df: DataFrame, required: Iterable[str] = ()) -> DataFrame:

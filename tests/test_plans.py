@@ -46,16 +46,32 @@ def test_statements_do_not_use_one_task(spark, sf001):
     assert "SinglePartition" not in plan(numbered)
 
 
-def test_range_partitioning_spreads_the_numbering(spark, sf001):
-    from ledgerlens.operators.numbering import number_rows
-
-    ledger = spark.range(0, 10000).select(F.lit("one").alias("g"), F.col("id"))
-    numbered = number_rows(ledger, "n", [F.col("id").desc()], partition_by=["g"], num_partitions=8)
-    per_task = numbered.groupBy(F.spark_partition_id()).count().collect()
-    assert len(per_task) > 1
-    rows = numbered.select("id", "n").collect()
-    assert sorted(r.n for r in rows) == list(range(1, 10001))
-    assert all(r.n == 10000 - r.id for r in rows)
+def test_one_group_is_numbered_in_many_tasks(spark, monkeypatch):
+    from ledgerlens.operators import numbering
+
+    monkeypatch.setattr(numbering, "UNDATED_ROWS", 100)
+    # Half of the rows are undated; later ids have later dates.
+    ledger = spark.range(0, 10000).select(
+        F.lit("one").alias("g"), F.col("id").alias("row_id"),
+        F.when(F.col("id") >= 5000, F.date_add(F.lit(dt.date(2024, 1, 1)), (F.col("id") / 100).cast("int"))).alias("date"))
+    numbered = numbering.number_rows(ledger, "n", [F.col("date").desc_nulls_last(), F.col("row_id").desc()],
+                                     numbering.newest_first(), partition_by=["g"])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert len(numbered.groupBy(F.spark_partition_id()).count().collect()) > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    rows = numbered.select("row_id", "n").collect()
+    assert len(rows) == 10000 and all(r.n == 10000 - r.row_id for r in rows)
+
+
+def test_building_a_statement_starts_no_job(spark, sf001):
+    spark.sparkContext.setJobGroup("numbering", "numbering")
+    ledger = spark.createDataFrame([(1, dt.date(2024, 1, 1), "x", "c", 1)],
+                                   "row_id long, date date, item string, category string, total_cost int")
+    C.cost_statement(ledger)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("numbering")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
 def _report_jobs():
