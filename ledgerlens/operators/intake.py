@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dates import parse_day_first_date
 from ledgerlens.functions.numbers import parse_decimal, parse_whole_number, strip_units
 from ledgerlens.functions.text import clean_text, trim_unicode
+from ledgerlens.session import staged
 from ledgerlens.sources import ledgers as L
 from ledgerlens.sources.raw import LINE_COLUMNS
 from ledgerlens.vocab import (COST_CATEGORIES, DATE_FLOOR, GREENHOUSES, LOCAL_TIME_ZONE, SIZES,
@@ -39,10 +40,11 @@ def _date_fails(date_col: str, floor: _dt.date, today: _dt.date) -> Column:
 def _flag_members(df: DataFrame, members: DataFrame, on: list[str], flag: str) -> DataFrame:
     """Left-join a distinct membership table and add a boolean ``flag``.
 
-    The planner broadcasts ``members`` when its statistics show it small and
-    shuffles both sides otherwise; a hot key is split by adaptive skew handling.
+    The distinct members are written first.  The planner then knows their size
+    and broadcasts them if small; otherwise both sides of the join are plain
+    exchanges, in which adaptive execution can split a hot key.
     """
-    m = members.select(*on).distinct().withColumn(flag, F.lit(True))
+    m = staged(members.select(*on).distinct(), "members").withColumn(flag, F.lit(True))
     return df.join(m, on, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
