@@ -1,4 +1,4 @@
-"""Deposit and withdrawal reports (A15, A16, W2, W3) and the cash position."""
+"""Deposit and withdrawal reports and the cash position."""
 
 from __future__ import annotations
 

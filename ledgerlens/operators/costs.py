@@ -1,4 +1,4 @@
-"""Cost page reports (A1-A4, W1, W6, T1, T3, T4) over the typed costs ledger."""
+"""Cost page reports over the typed costs ledger."""
 
 from __future__ import annotations
 

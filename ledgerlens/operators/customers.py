@@ -1,4 +1,4 @@
-"""Customer page reports (A9-A11, A17, W4, T5, T6, T9) and customer analytics."""
+"""Customer page reports and customer analytics."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Ledger filters (F1-F6).  An empty selection keeps every row.
+"""Ledger filters.  An empty selection keeps every row.
 
 Year and date filters compare the date column with date literals, so they
 reach the Parquet scan as pushed filters; ``year(date) = ...`` would not.

@@ -1,4 +1,4 @@
-"""Harvest page reports (A12-A14, U2, J2, T7, T8) and harvest trends."""
+"""Harvest page reports and harvest trends."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Validated intake of new entries (V1-V6, V8).
+"""Validated intake of new entries.
 
 Each validator returns every submitted row with its typed values and a
 ``reject_reason``: null when accepted, else the first rule that failed.

@@ -1,4 +1,4 @@
-"""Data-quality reports over the raw exports (V7 and ledger audits)."""
+"""Data-quality reports over the raw exports."""
 
 from __future__ import annotations
 
@@ -24,15 +24,16 @@ DATE_COLUMNS = {
 }
 
 
-def _violations(df: DataFrame, table: str, column: str, value: Column, bad: Column) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), "line_no", F.lit(column).alias("column_name"),
-                     value.alias("value"), bad.alias("bad")).where(F.col("value").isNotNull() & F.col("bad"))
+def _cells(df: DataFrame, table: str, *choices: tuple[str, Column, Column, Column]) -> DataFrame:
+    """Cells of one table that may break a closed choice, from a single scan.
 
-
-def _not_listed(df: DataFrame, value: Column, names: DataFrame) -> DataFrame:
-    """Rows whose trimmed value is absent from the distinct ``names`` table."""
-    v = df.select("line_no", value.alias("value")).where(F.col("value").isNotNull())
-    return v.join(names.select(F.col("name").alias("value")).distinct(), "value", "left_anti")
+    Every choice is (column name, value, owner, suspect).  Cells without a
+    value or an owner never count.
+    """
+    cells = F.array(*[F.struct(F.lit(name).alias("column_name"), value.alias("value"), owner.alias("owner"),
+                               suspect.alias("suspect")) for name, value, owner, suspect in choices])
+    kept = F.filter(cells, lambda c: c["value"].isNotNull() & c["owner"].isNotNull() & c["suspect"])
+    return df.select(F.lit(table).alias("table_name"), "line_no", F.inline(kept)).drop("suspect")
 
 
 def domain_violations(sales: DataFrame, costs: DataFrame, lines: DataFrame, directory: DataFrame,
@@ -42,31 +43,27 @@ def domain_violations(sales: DataFrame, costs: DataFrame, lines: DataFrame, dire
     """Every raw ledger cell an entry form's closed choice would refuse.
 
     Nulls are never violations.  Comparisons are exact and case-sensitive.
+    Fixed lists are checked during the scan; customers and funding sources
+    pass on to one anti-join with the values that the tables allow.  Its right
+    side isn't made distinct, as an aggregate below the join would keep Spark
+    from splitting a customer with very many rows.
     """
-    out = [
-        _not_listed(sales, clean_text("customer"), directory)
-        .select(F.lit("sale_entries").alias("table_name"), "line_no", F.lit("customer").alias("column_name"), "value"),
-        _not_listed(lines, clean_text("customer"), directory)
-        .select(F.lit("greenhouse_harvests").alias("table_name"), "line_no", F.lit("customer").alias("column_name"), "value"),
-        _violations(sales, "sale_entries", "size", clean_text("size"), ~clean_text("size").isin(list(sizes))),
-        _violations(sales, "sale_entries", "unit", clean_text("unit"), ~clean_text("unit").isin(list(units))),
-        _violations(costs, "cost_entries", "category", normalize_label(clean_text("category")),
-                    ~normalize_label(clean_text("category")).isin(list(categories))),
-        _violations(lines, "greenhouse_harvests", "greenhouse", clean_text("greenhouse"),
-                    ~clean_text("greenhouse").isin(list(greenhouses))),
-    ]
-    pairs = costs.select("line_no", clean_text("entered_by").alias("entered_by"),
-                         clean_text("source_of_funds").alias("source_of_funds")).where(
-        F.col("entered_by").isNotNull() & F.col("source_of_funds").isNotNull())
-    allowed = funding_rules.select(clean_text("entered_by").alias("entered_by"),
-                                   clean_text("source_of_funds").alias("source_of_funds")).distinct()
-    out.append(pairs.join(allowed, ["entered_by", "source_of_funds"], "left_anti").select(
-        F.lit("cost_entries").alias("table_name"), "line_no",
-        F.lit("source_of_funds").alias("column_name"), F.col("source_of_funds").alias("value")))
-    result = out[0].select("table_name", "line_no", "column_name", "value")
-    for part in out[1:]:
-        result = result.unionByName(part.select("table_name", "line_no", "column_name", "value"))
-    return result
+    def listed(column: str, value: Column, choices: Iterable[str]) -> tuple[str, Column, Column, Column]:
+        return column, value, F.lit(""), ~value.isin(list(choices))
+
+    customer = ("customer", clean_text("customer"), F.lit(""), F.lit(True))
+    cells = _cells(sales, "sale_entries", customer, listed("size", clean_text("size"), sizes),
+                   listed("unit", clean_text("unit"), units)).unionByName(
+        _cells(lines, "greenhouse_harvests", customer,
+               listed("greenhouse", clean_text("greenhouse"), greenhouses))).unionByName(
+        _cells(costs, "cost_entries", listed("category", normalize_label(clean_text("category")), categories),
+               ("source_of_funds", clean_text("source_of_funds"), clean_text("entered_by"), F.lit(True))))
+    allowed = directory.select(F.lit("customer").alias("column_name"), F.col("name").alias("value"),
+                               F.lit("").alias("owner")).unionByName(
+        funding_rules.select(F.lit("source_of_funds").alias("column_name"), clean_text("source_of_funds").alias("value"),
+                             clean_text("entered_by").alias("owner")))
+    return cells.join(allowed, ["column_name", "value", "owner"], "left_anti").select(
+        "table_name", "line_no", "column_name", "value")
 
 
 def row_fingerprint(df: DataFrame, exclude: Iterable[str] = ("line_no",)) -> Column:

@@ -1,4 +1,4 @@
-"""Sales page reports (A5-A8, W5, T2, A18, N6, N7) over the typed sales ledger."""
+"""Sales page reports over the typed sales ledger."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.calendar import add_calendar_columns, year_month
 from ledgerlens.functions.formatting import date_text, kg_text, money_text, short_label
 from ledgerlens.operators.aggregates import extremes, ratio, zero_if_null
+from ledgerlens.operators.costs import cost_by_month
 from ledgerlens.operators.numbering import newest_first, number_rows
 
 _MONEY = "decimal(28,2)"
@@ -59,6 +60,24 @@ def revenue_by_month(sales: DataFrame) -> DataFrame:
     )
 
 
+def profit_and_loss_monthly(sales: DataFrame, costs: DataFrame) -> DataFrame:
+    """Revenue, costs, profit and margin of every month that has either.
+
+    The margin is a percentage of revenue, null in months without revenue.
+    Both sides are summed by month before they are joined.
+    """
+    both = revenue_by_month(sales).select("month", "revenue").join(
+        cost_by_month(costs).select("month", "total_cost"), "month", "full_outer")
+    profit = F.col("revenue") - F.col("costs")
+    return both.select(
+        "month",
+        zero_if_null(F.col("revenue"), _MONEY).cast(_MONEY).alias("revenue"),
+        zero_if_null(F.col("total_cost"), _MONEY).cast(_MONEY).alias("costs"),
+    ).select("month", "revenue", "costs", profit.cast("decimal(29,2)").alias("profit"),
+             F.when(F.col("revenue") > 0, 100 * profit.cast("double") / F.col("revenue").cast("double"))
+             .alias("margin_pct"))
+
+
 def revenue_month_extremes(sales: DataFrame) -> DataFrame:
     """Best and worst month by revenue; ties go to the earliest month."""
     return extremes(revenue_by_month(sales), "month", "revenue",

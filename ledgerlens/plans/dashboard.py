@@ -34,6 +34,7 @@ def report_tables(costs: DataFrame, sales: DataFrame, deposits: DataFrame, withd
         "cost_statement": C.cost_statement(costs),
         "sales_kpis": S.sales_kpis(sales),
         "revenue_by_month": S.revenue_by_month(sales),
+        "profit_and_loss_monthly": S.profit_and_loss_monthly(sales, costs),
         "revenue_month_extremes": S.revenue_month_extremes(sales),
         "sales_recent_days": S.sales_recent_days(sales),
         "sales_register": S.sales_register(sales),

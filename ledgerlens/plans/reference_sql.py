@@ -279,6 +279,16 @@ FROM sales WHERE date IS NOT NULL GROUP BY 1"""
 
 REVENUE_BY_MONTH_SQL = with_(SALES_CTE) + _BY_MONTH
 
+PROFIT_AND_LOSS_MONTHLY_SQL = with_(SALES_CTE, COSTS_CTE, f"""
+s AS ({_BY_MONTH}),
+c AS (SELECT {ym('date')} AS month, sum(total_cost) AS costs FROM costs GROUP BY 1),
+j AS (SELECT coalesce(s.month, c.month) AS month, CAST(coalesce(revenue, 0) AS {M2}) AS revenue,
+             CAST(coalesce(costs, 0) AS {M2}) AS costs
+      FROM s FULL OUTER JOIN c ON s.month = c.month)""") + """
+SELECT month, revenue, costs, CAST(revenue - costs AS DECIMAL(29,2)) AS profit,
+       CASE WHEN revenue > 0 THEN 100 * CAST(revenue - costs AS DOUBLE) / CAST(revenue AS DOUBLE) END AS margin_pct
+FROM j"""
+
 REVENUE_MONTH_EXTREMES_SQL = with_(SALES_CTE, f"m AS ({_BY_MONTH})") + """
 SELECT (SELECT month FROM m ORDER BY revenue DESC, month LIMIT 1) AS best_month,
        (SELECT max(revenue) FROM m) AS best_revenue,
@@ -537,6 +547,7 @@ QUERIES: dict[str, str] = {
     "sales_overview": SALES_OVERVIEW_SQL,
     "sales_kpis": SALES_KPIS_SQL,
     "revenue_by_month": REVENUE_BY_MONTH_SQL,
+    "profit_and_loss_monthly": PROFIT_AND_LOSS_MONTHLY_SQL,
     "revenue_month_extremes": REVENUE_MONTH_EXTREMES_SQL,
     "revenue_by_size_month": REVENUE_BY_SIZE_MONTH_SQL,
     "revenue_year_over_year": REVENUE_YEAR_OVER_YEAR_SQL,

@@ -27,6 +27,11 @@ def revenue_by_month(spark: SparkSession, source_dir: str, **options) -> DataFra
     return S.revenue_by_month(inputs.sales(spark, source_dir, **options))
 
 
+def profit_and_loss_monthly(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Revenue, costs, profit and margin per month."""
+    return S.profit_and_loss_monthly(inputs.sales(spark, source_dir, **options), inputs.costs(spark, source_dir, **options))
+
+
 def revenue_month_extremes(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Best and worst revenue months."""
     return S.revenue_month_extremes(inputs.sales(spark, source_dir, **options))

@@ -1,4 +1,4 @@
-"""Ledger loaders (C1-C8, J1, U1): raw export -> typed ledger.
+"""Ledger loaders: raw export -> typed ledger.
 
 Each loader first *classifies* every raw row: the result keeps the raw
 cells in a ``raw`` struct, adds the cleaned and typed values, and labels
@@ -80,7 +80,7 @@ def outcome_counts(classified: DataFrame, table_name: str) -> DataFrame:
                     F.col("outcome_reason").alias("reason"), "rows"))
 
 
-# ---------------------------------------------------------------- costs (C1)
+# ---------------------------------------------------------------- costs
 
 def prepare_costs(raw: DataFrame) -> DataFrame:
     """Cleaned and typed cost cells, before any row is dropped."""
@@ -120,7 +120,7 @@ def clean_costs(raw: DataFrame) -> DataFrame:
     return kept(classify_costs(raw), COSTS_COLUMNS)
 
 
-# ---------------------------------------------------------------- sales (C2-C4)
+# ---------------------------------------------------------------- sales
 
 def prepare_sales(raw: DataFrame) -> DataFrame:
     """Headers normalised, every cell cleaned, numbers parsed, totals backfilled."""
@@ -167,7 +167,7 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     return kept(classify_sales(raw), SALES_COLUMNS)
 
 
-# ---------------------------------------------------------------- cash (C5, C6)
+# ---------------------------------------------------------------- cash
 
 def prepare_cash(raw: DataFrame, date_column: str, with_reason: bool) -> DataFrame:
     cols = [
@@ -218,7 +218,7 @@ def clean_withdrawals(raw: DataFrame) -> DataFrame:
     return kept(classify_withdrawals(raw), WITHDRAWALS_COLUMNS)
 
 
-# ---------------------------------------------------------------- customers (C8)
+# ---------------------------------------------------------------- customers
 
 def classify_customers(raw: DataFrame) -> DataFrame:
     df = normalize_headers(raw)
@@ -237,7 +237,7 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     return kept(classify_customers(raw), CUSTOMER_COLUMNS)
 
 
-# ---------------------------------------------------------------- harvests (C7, J1, U1)
+# ---------------------------------------------------------------- harvests
 
 def weight(c: Column | str) -> Column:
     """A weight cell as kg, 0 when blank or not a plain number (commas are not removed)."""

@@ -1,4 +1,4 @@
-"""Raw export schemas and scans (S1-S4).
+"""Raw export schemas and scans.
 
 Every raw cell is a nullable string holding the text as typed; only the
 export line number is numeric.  Scans never infer types.

@@ -1,4 +1,4 @@
-"""Sinks (S5): typed tables, idempotent appends and keyed merges on Parquet.
+"""Sinks: typed tables, idempotent appends and keyed merges on Parquet.
 
 Nothing here deletes data outside the table being written.  Full loads
 write a new ``run=<id>`` version of a table, so an earlier load stays

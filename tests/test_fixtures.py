@@ -21,12 +21,12 @@ SALES = [
     dict(sale_date="22/04/24", quantity="1"),
 ]
 COSTS = [
-    dict(cost_date="10/01/23", item="trays", category="seeds_&_seedlings", total_cost="100000"),
-    dict(cost_date="15/01/24", item="pay", category="Wages & Salaries", total_cost="300000"),
-    dict(cost_date="20/02/24", item="pay", category="wages_&_salaries", total_cost="300000"),
-    dict(cost_date="21/02/24", item="power", category="yaka", total_cost="50000"),
-    dict(cost_date="22/02/24", category="yaka", total_cost="9000"),
-    dict(cost_date="31/02/24", item="power", category="yaka", total_cost="7000"),
+    dict(cost_date="10/01/23", item="trays", category="soil_&_compost", total_cost="100000"),
+    dict(cost_date="15/01/24", item="pay", category="Irrigation & Water", total_cost="300000"),
+    dict(cost_date="20/02/24", item="pay", category="irrigation_&_water", total_cost="300000"),
+    dict(cost_date="21/02/24", item="power", category="fuel_&_power", total_cost="50000"),
+    dict(cost_date="22/02/24", category="fuel_&_power", total_cost="9000"),
+    dict(cost_date="31/02/24", item="power", category="fuel_&_power", total_cost="7000"),
 ]
 DEPOSITS = [
     dict(deposit_date="05/01/23", amount="100"),
@@ -92,12 +92,12 @@ def test_cost_kpis(spark, folder):
     assert (k.transactions, k.categories, k.months_covered, k.calendar_months) == (4, 3, 2, 3)
     assert (k.days_span, k.weeks) == (407, 58)
     assert k.avg_per_month == 375000.0
-    assert k.top_category == "Wages & Salaries"
+    assert k.top_category == "Irrigation & Water"
 
 
 def test_cost_top_share(spark, folder):
     top = costs.cost_top_share(spark, folder).orderBy("rank").first()
-    assert top.category == "Wages & Salaries"
+    assert top.category == "Irrigation & Water"
     assert top.share_pct == pytest.approx(80.0)
 
 

@@ -64,9 +64,9 @@ def test_strip_units(spark):
 
 
 def test_normalize_label(spark):
-    values = ["farm_labour", "farm labour", "Farm Labour", "FARM_LABOUR", "irrigation_&_water", "Wages & Salaries"]
+    values = ["farm_labour", "farm labour", "Farm Labour", "FARM_LABOUR", "irrigation_&_water", "Soil & Compost"]
     assert one_column(spark, values, normalize_label) == [
-        "Farm Labour", "Farm Labour", "Farm Labour", "Farm Labour", "Irrigation & Water", "Wages & Salaries"]
+        "Farm Labour", "Farm Labour", "Farm Labour", "Farm Labour", "Irrigation & Water", "Soil & Compost"]
 
 
 def test_entry_stamp_date(spark):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import costs as C
 from ledgerlens.operators import filters
-from ledgerlens.plans import costs, customers, harvests, loads, sales
+from ledgerlens.plans import costs, customers, harvests, loads, quality, sales
 
 
 def plan(df) -> str:
@@ -91,3 +91,23 @@ def _report_jobs():
 def test_no_nested_loop_or_cartesian_join(spark, sf001, job):
     p = plan(job(spark, sf001))
     assert "BroadcastNestedLoopJoin" not in p and "CartesianProduct" not in p
+
+
+def test_domain_check_scans_each_ledger_once_and_splits_a_hot_customer(spark, sf001):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.0", "spark.sql.files.maxPartitionBytes": "64k",
+                "ledgerlens.scan.tasks": "8"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = quality.ledger_domain_violations(spark, sf001)
+        found.collect()
+        p = plan(found).split("Initial Plan")[0]
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    for ledger in ("sale_entries", "cost_entries", "greenhouse_harvests"):
+        assert p.count(f"/{ledger}.parquet") == 1
+    assert "skew=true" in p
