@@ -40,9 +40,11 @@ def _flag_members(df: DataFrame, members: DataFrame, on: list[str], flag: str) -
     """Left-join a distinct membership table and add a boolean ``flag``.
 
     The planner broadcasts ``members`` when its statistics show it small and
-    shuffles both sides otherwise; a hot key is split by adaptive skew handling.
+    shuffles both sides otherwise.  Repeated members are removed by a hash
+    beside the key, so that a shuffle of their own follows: only a join right
+    above two shuffles has its hot keys split by adaptive skew handling.
     """
-    m = members.select(*on).distinct().withColumn(flag, F.lit(True))
+    m = members.select(*on, F.xxhash64(*on).alias("_hash")).distinct().select(*on, F.lit(True).alias(flag))
     return df.join(m, on, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 

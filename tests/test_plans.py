@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import costs as C
-from ledgerlens.operators import filters
+from ledgerlens.operators import filters, intake
 from ledgerlens.plans import costs, customers, harvests, loads, quality, sales
 
 
@@ -93,21 +93,36 @@ def test_no_nested_loop_or_cartesian_join(spark, sf001, job):
     assert "BroadcastNestedLoopJoin" not in p and "CartesianProduct" not in p
 
 
-def test_domain_check_scans_each_ledger_once_and_splits_a_hot_customer(spark, sf001):
+@pytest.fixture()
+def small_skew(spark):
+    """No broadcasts, and thresholds at which a few rows of one key count as skew."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
                 "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.0", "spark.sql.files.maxPartitionBytes": "64k",
-                "ledgerlens.scan.tasks": "8"}
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.0", "ledgerlens.scan.tasks": "8"}
     before = {k: spark.conf.get(k, None) for k in settings}
-    try:
-        for k, v in settings.items():
-            spark.conf.set(k, v)
-        found = quality.ledger_domain_violations(spark, sf001)
-        found.collect()
-        p = plan(found).split("Initial Plan")[0]
-    finally:
-        for k, v in before.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def final_plan(df) -> str:
+    df.collect()
+    return plan(df).split("Initial Plan")[0]
+
+
+def test_domain_check_scans_each_ledger_once_and_splits_a_hot_customer(spark, sf001, small_skew):
+    p = final_plan(quality.ledger_domain_violations(spark, sf001))
     for ledger in ("sale_entries", "cost_entries", "greenhouse_harvests"):
         assert p.count(f"/{ledger}.parquet") == 1
     assert "skew=true" in p
+
+
+def test_intake_splits_a_hot_customer(spark, small_skew):
+    entries = spark.range(0, 20000, 1, 8).select(
+        "id", F.when(F.col("id") % 3 > 0, "Ann").otherwise(F.concat(F.lit("c"), "id")).alias("customer"))
+    book = spark.createDataFrame([("Ann",), ("Ann",), ("c3",)], "customer string")
+    flagged = intake._flag_members(entries, book, ["customer"], "known")
+    assert "skew=true" in final_plan(flagged)
+    assert flagged.count() == 20000 and flagged.where("known").count() == 13334
