@@ -8,13 +8,16 @@ the first document that has it, so a passage in a million documents gives a
 million links and not their square.  Links of a pair that follow each other in
 both documents are chained; a chain pays for the words it skips, and a Fenwick
 tree finds each link's best predecessor.  The words of both sides of a chain
-are then aligned, and passages that are long and alike enough are reported.
+are then aligned, and passages that are long and alike enough are reported.  A
+chain that joins passages across other text isn't alike as a whole; it is split
+where most words differ until its parts are.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,9 @@ GAP_COST = 0.1
 #: Characters beside a chain that are searched for more equal words.
 MARGIN = 300
 
+#: Columns with the words at which a chain's seeds begin, in the document and in its source.
+SEEDS = ["seeds", "source_seeds"]
+
 #: A chain this long, with this share of its words matched, stands for the smaller ones within it.
 DENSE_WORDS, DENSE = 45, 0.8
 
@@ -129,7 +135,7 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     left out where a longer one already covers its place, if nearly all words
     of that one are matched, so that its alignment can't fail.
     """
-    names = ["doc_id", "source", "start", "end", "source_start", "source_end", "first_word", "source_word"]
+    names = ["doc_id", "source", "start", "end", "source_start", "source_end", "first_word", "source_word", *SEEDS]
     for table in whole_groups(batches, "doc_id"):
         doc, source, word, at, there, there_at = (table.column(c).to_numpy() for c in (
             "doc_id", "source", "word", "at", "source_word", "source_at"))
@@ -139,21 +145,27 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, last = runs[:-1], runs[1:] - 1
         size = word[last] - word[a] + SEED_WORDS
         pairs = starts_of(doc[a], source[a])
-        rows = []
+        rows, seeds = [], []
         for low, high in zip(pairs[:-1], pairs[1:]):
             for chain in ([[0]] if high - low == 1 else chains(word[a[low:high]], there[a[low:high]], size[low:high])):
                 i, j = a[low + chain[0]], last[low + chain[-1]]
                 rows.append((doc[i], source[i], at[i], at[j], there_at[i], there_at[j], word[i], there[i],
                              word[j] + SEED_WORDS, there[j] + SEED_WORDS, size[[low + c for c in chain]].sum()))
+                seeds.append(np.concatenate([np.arange(a[low + c], last[low + c] + 1) for c in chain]))
         if rows:
             *out, end, source_end, matched = (np.array(c, np.int64) for c in zip(*rows))
             span = np.maximum(end - out[6], source_end - out[7])
             keep = uncovered(np.unique(out[0], return_inverse=True)[1], out[6], end,
                              (matched >= DENSE * span) & (span >= DENSE_WORDS))
-            yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in out], names=names)
+            seeds = [seeds[k] for k in keep]
+            ends = pa.array(np.cumsum([0, *map(len, seeds)]), pa.int32())
+            seeds = np.concatenate(seeds)
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(c[keep]) for c in out),
+                 *(pa.ListArray.from_arrays(ends, pa.array(c[seeds], pa.int32())) for c in (word, there))], names=names)
 
 
-def _shared(a: list[str], b: list[str]) -> int:
+def _shared(a: Iterable[str], b: Iterable[str]) -> int:
     n = 0
     for x, y in zip(a, b):
         if x != y:
@@ -166,6 +178,44 @@ def _lower(text: str) -> list[str]:
     return _WORD.findall(text.translate({c: c + 32 for c in range(65, 91)}))
 
 
+def _onward(words: Sequence[str], at: int) -> Iterator[str]:
+    return map(words.__getitem__, range(at, len(words)))
+
+
+def _back(words: Sequence[str], at: int) -> Iterator[str]:
+    return map(words.__getitem__, range(at - 1, -1, -1))
+
+
+def alike_parts(own: list[str], other: list[str], seeds: list[tuple[int, int]], min_words: int,
+                min_share: float) -> Iterator[tuple[int, int, int, int]]:
+    """Passages along ``seeds``, rising places of equal words in both texts: where
+    each begins in ``own`` and in ``other``, its words and its edits.
+
+    A part with too many edits is split between the two seeds with the most
+    edits between them.
+    """
+    gaps: list[int] = []
+    parts = [(0, len(seeds) - 1)]
+    while parts:
+        low, high = parts.pop()
+        (a, b), (c, d) = seeds[low], seeds[high]
+        before = _shared(_back(own, a), _back(other, b))
+        words = before + c - a + _shared(_onward(own, c), _onward(other, d))
+        if words < min_words:
+            continue
+        x, y, most = own[a:c], other[b:d], (1 - min_share) * words
+        # words that only one side has are edits in any alignment
+        edits = 0 if x == y else max(len(x), len(y)) - (Counter(x) & Counter(y)).total()
+        if 0 < edits <= most or x != y and not edits:
+            edits = edit_distance(x, y)
+        if edits <= most:
+            yield a - before, b - before, words, edits
+        elif low < high:
+            gaps = gaps or [edit_distance(own[i:k], other[j:m]) for (i, j), (k, m) in zip(seeds, seeds[1:])]
+            cut = max(range(low, high), key=gaps.__getitem__)
+            parts += [(cut + 1, high), (low, cut)]
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 45, min_share: float = 0.8) -> DataFrame:
     """Passages that a document shares with an earlier one: doc_id, source_id,
     first_word, source_word (where they begin, from 0), n_words and edits.
@@ -185,7 +235,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 45, min_share: float = 0
               .repartition("doc_id").sortWithinPartitions("doc_id", "source", "word"))
     found = staged(linked.mapInArrow(
         _chain, "doc_id long, source long, start long, end long, source_start long, source_end long, "
-                "first_word long, source_word long"), "chains")
+                "first_word long, source_word long, seeds array<int>, source_seeds array<int>"), "chains")
 
     def cut(own: str, start: str, end: str, side: str) -> list:
         """The text before, within and after a chain, whose last seed begins at ``end``."""
@@ -196,25 +246,24 @@ def repeated_passages(docs: DataFrame, min_words: int = 45, min_share: float = 0
 
     texts = docs.select(F.col("doc_id").cast("long").alias("_doc"), "text")
     both = (found.join(texts, F.col("doc_id") == F.col("_doc"))
-            .select("doc_id", "source", "source_start", "source_end", "first_word", "source_word",
+            .select("doc_id", "source", "source_start", "source_end", "first_word", "source_word", *SEEDS,
                     *cut("doc_id", "start", "end", "own"))
             .join(texts, F.col("source") == F.col("_doc"))
-            .select("doc_id", "source", "first_word", "source_word", "own",
+            .select("doc_id", "source", "first_word", "source_word", *SEEDS, "own",
                     *cut("source", "source_start", "source_end", "other")))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for r in batch.to_pylist():
-                own, other = r["own"], r["other"]
-                before = _shared(_lower(own["before"])[::-1], _lower(other["before"])[::-1])
-                after = _shared(_lower(own["after"]), _lower(other["after"]))
-                a, b = _lower(own["core"]), _lower(other["core"])
-                edits = 0 if a == b else edit_distance(a, b)
-                words = before + len(a) + after
-                if words >= min_words and edits <= (1 - min_share) * words:
-                    rows.append((r["doc_id"], r["source"], r["first_word"] - before, r["source_word"] - before, words,
-                                 edits))
+                before, there = _lower(r["own"]["before"]), _lower(r["other"]["before"])
+                own, other = (x + _lower(r[side]["core"]) + _lower(r[side]["after"])
+                              for x, side in ((before, "own"), (there, "other")))
+                # words are numbered from the start of the text, these lists begin before the first seed
+                a, b = r["first_word"] - len(before), r["source_word"] - len(there)
+                seeds = [(i - a, j - b) for i, j in zip(r["seeds"], r["source_seeds"])]
+                rows += [(r["doc_id"], r["source"], a + i, b + j, words, edits)
+                         for i, j, words, edits in alike_parts(own, other, seeds, min_words, min_share)]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names=[
                     "doc_id", "source_id", "first_word", "source_word", "n_words", "edits"])

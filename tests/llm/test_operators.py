@@ -67,6 +67,13 @@ def test_fuzzy_passages(spark):
     assert chained_passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_fuzzy_passages_apart_in_both_texts(spark):
+    one, two = prose(30, 60), prose(31, 60)
+    docs = spark.createDataFrame([(10, f"{one} {prose(32, 100)} {two}", ""), (11, f"{one} {prose(33, 100)} {two}", "")], DOCS)
+    rows = chained_passages.repeated_passages(docs).orderBy("first_word").collect()
+    assert [(r.first_word, r.source_word, r.n_words, r.edits) for r in rows] == [(0, 0, 60, 0), (160, 160, 60, 0)]
+
+
 def test_chains_follow_both_texts():
     a, b, size = np.array([0, 10, 20, 30]), np.array([0, 50, 22, 32]), np.array([6, 6, 6, 6])
     assert chained_passages.chains(a, b, size)[0] == [0, 2, 3]
