@@ -1,11 +1,10 @@
 """Fuzzy repeated passages by collinear chaining of shared word runs.
 
 Seeds are runs of six words, thinned so that any sixteen neighbours keep one:
-two copies of a passage keep the same seeds.  A seed counts once in a document,
-at its first place, so a text that repeats itself doesn't multiply its links.
-Every seed links a document to
-the first document that has it, so a passage in a million documents gives a
-million links and not their square.  Links of a pair that follow each other in
+two copies of a passage keep the same seeds.  Every place of a seed links a
+document to the seed's first place in the first document that has it, so a
+passage in a million documents gives a million links and not their square, and
+so does one that a document repeats.  Links of a pair that follow each other in
 both documents are chained; a chain pays for the words it skips, and a Fenwick
 tree finds each link's best predecessor.  The words of both sides of a chain
 are then aligned, and passages that are long and alike enough are reported.  A
@@ -63,9 +62,9 @@ def _seeds(docs: DataFrame) -> DataFrame:
                 full = np.zeros(n, bool)
                 full[:max(0, n - WINDOW + 1)] = text[WINDOW - 1:] == text[:max(0, n - WINDOW + 1)]
                 pick = np.unique(best[full])
+                # a few words said over and over are all least in their window; one of each sixteen is enough
                 order = pick[np.lexsort((pick, key[pick], text[pick]))]
-                again = np.append(False, (key[order][1:] == key[order][:-1]) & (text[order][1:] == text[order][:-1]))
-                pick = np.sort(order[~again[:len(order)]])
+                pick = np.sort(order[starts_of(key[order], text[order], place[order] // WINDOW)[:-1]])
                 chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))
                 start = words.starts[words.first[text[pick]] + place[pick]]
                 at = chars[start] - chars[offsets[text[pick]]]
@@ -222,7 +221,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 45, min_share: float = 0
 
     A passage has at least ``min_words`` words, of which at most
     1 - ``min_share`` are inserted, deleted or replaced.  The document with the
-    smallest doc_id that has a seed is its source.  Words end at white space
+    smallest doc_id that has a seed is its source; a passage that stands several
+    times in a later document is reported each time.  Words end at white space
     and A-Z are lower-cased.  Null, empty and short texts have no passages;
     doc_id must not repeat.
     """

@@ -74,6 +74,15 @@ def test_fuzzy_passages_apart_in_both_texts(spark):
     assert [(r.first_word, r.source_word, r.n_words, r.edits) for r in rows] == [(0, 0, 60, 0), (160, 160, 60, 0)]
 
 
+def test_fuzzy_passages_repeated_in_a_document(spark):
+    passage = prose(34, 80)
+    docs = spark.createDataFrame([(10, f"{prose(35)} {passage}", ""),
+                                  (11, f"{passage} {prose(36)} {passage} {prose(37, 30)} {passage}", "")], DOCS)
+    rows = chained_passages.repeated_passages(docs).orderBy("first_word").collect()
+    assert [(r.first_word, r.source_word, r.n_words, r.edits) for r in rows] == [
+        (0, 120, 80, 0), (200, 120, 80, 0), (310, 120, 80, 0)]
+
+
 def test_chains_follow_both_texts():
     a, b, size = np.array([0, 10, 20, 30]), np.array([0, 50, 22, 32]), np.array([6, 6, 6, 6])
     assert chained_passages.chains(a, b, size)[0] == [0, 2, 3]
