@@ -44,11 +44,13 @@ def longest_increasing(values: list[int]) -> list[int]:
 
 
 def _common_lines(docs: DataFrame) -> DataFrame:
-    """Lines held by several documents: place, occurrence in the document, first
-    holder and number of holders."""
-    lines = (docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line", "words"))
-             .withColumn("words", F.trim("words")).where("words != ''")
-             .select("doc_id", "line", F.xxhash64("words").alias("key"), F.length("words").alias("size"),
+    """Lines held by several documents: place with and (``at``) without the blank
+    lines, occurrence in the document, first holder and number of holders."""
+    full = F.filter(F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("line"), F.trim(x).alias("words"))),
+                    lambda x: x["words"] != "")
+    lines = (docs.select(F.col("doc_id").cast("long"), F.posexplode(full).alias("at", "full"))
+             .select("doc_id", "at", "full.*")
+             .select("doc_id", "line", "at", F.xxhash64("words").alias("key"), F.length("words").alias("size"),
                      F.size(F.split("words", r"\s+")).alias("words")))
     nth = F.row_number().over(Window.partitionBy("doc_id", "key", "size").orderBy("line"))
     lines = staged(lines.withColumn("nth", nth), "lines")
@@ -60,16 +62,16 @@ def _common_lines(docs: DataFrame) -> DataFrame:
 def _align(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "doc_id"):
-            doc, source, line, there, words, holders = (table.column(c).to_numpy() for c in (
-                "doc_id", "source", "line", "source_line", "words", "holders"))
+            doc, source, line, at, there, words, holders = (table.column(c).to_numpy() for c in (
+                "doc_id", "source", "line", "at", "source_line", "words", "holders"))
             taken = np.zeros(len(doc), bool)
             pairs = starts_of(doc, source)
             for a, b in zip(pairs[:-1], pairs[1:]):
                 taken[a + np.array(longest_increasing(there[a:b].tolist()))] = True
             order = np.flatnonzero(taken)
             order = order[np.lexsort((holders[order], line[order], doc[order]))]
-            doc, source, line, there, words = (x[order] for x in (doc, source, line, there, words))
-            blocks = starts_of(doc, line - np.arange(len(line)))
+            doc, source, line, at, there, words = (x[order] for x in (doc, source, line, at, there, words))
+            blocks = starts_of(doc, at - np.arange(len(at)))
             total = np.add.reduceat(words, blocks[:-1]) if len(words) else words
             keep = np.repeat(total >= min_words, np.diff(blocks))
             yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (doc, line, source, there, words)],
@@ -81,7 +83,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     """Lines to delete: doc_id, line (from 0), source, source_line, words.
 
     Lines are compared without white space at their ends; blank lines never
-    count.  The document with the smallest doc_id keeps a line.  Lines that
+    count, nor do they part a block.  The document with the smallest doc_id keeps a line.  Lines that
     stand in another order than in the earlier document stay, as do blocks of
     fewer than ``min_words`` words.  Null and empty texts have no lines.
     """
@@ -90,7 +92,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     first = common.where("doc_id = first").select(
         F.col("doc_id").alias("first"), "key", "size", "nth", F.col("line").alias("source_line"))
     return (later.join(first, ["first", "key", "size", "nth"])
-            .select("doc_id", F.col("first").alias("source"), "line", "source_line", "words", "holders")
+            .select("doc_id", F.col("first").alias("source"), "line", "at", "source_line", "words", "holders")
             .repartition("doc_id").sortWithinPartitions("doc_id", "source", "line")
             .mapInArrow(_align(min_words), "doc_id long, line int, source long, source_line int, words int"))
 
@@ -104,10 +106,11 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     """
     cut = repeated_lines(docs, min_words).groupBy("doc_id").agg(
         F.collect_set("line").alias("_lines"), F.sort_array(F.collect_set("source")).alias("_sources"))
-    left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_lines", i))
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_lines", i)), "\n")
+    left = F.regexp_replace(left, r"\A[ \n]+\z", "")  # only blank lines are left
     return (docs.drop("deleted_lines", "sources").join(cut.withColumnRenamed("doc_id", "_doc"),
                                                        F.col("doc_id") == F.col("_doc"), "left")
-            .withColumn("text", F.when(F.col("_doc").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
+            .withColumn("text", F.when(F.col("_doc").isNull(), F.col("text")).otherwise(left))
             .withColumn("deleted_lines", F.coalesce(F.size("_lines"), F.lit(0)))
             .withColumn("sources", F.coalesce("_sources", F.array().cast("array<long>")))
             .drop("_doc", "_lines", "_sources"))

@@ -57,6 +57,13 @@ def test_line_dedup_keeps_first_copies_and_short_lines(spark):
     assert line_alignment.longest_increasing([5, 1, 2, 9, 3]) in ([1, 2, 4], [1, 2, 3])
 
 
+def test_line_dedup_joins_lines_across_blank_ones(spark):
+    verse = "\n\n".join(prose(i, 3) for i in range(40, 46))
+    docs = spark.createDataFrame([(10, verse, ""), (11, verse, ""), (12, f"own\n\n{verse}", "")], DOCS)
+    got = {r.doc_id: r for r in line_alignment.without_repeated_lines(docs).collect()}
+    assert got[10].text == verse and got[11].text == "" and got[12].text.strip() == "own"
+
+
 def test_fuzzy_passages(spark):
     words = prose(3, 80).split()
     edited = words[:30] + ["changed"] + words[31:]
