@@ -1,27 +1,33 @@
 """Line dedup by pairwise alignment.
 
-A document overlaps an earlier one when they share lines.  Every shared line
-names one partner, the first document that holds it, so a line in a million
-documents gives a million pairs and not their square.  A pair's common lines
-are aligned by patience: the longest run of lines in the same order in both.
-Partners that share the rarest lines come first, as a rare line tells best
-where a passage was copied from.  Aligned lines that stand together form
+A document overlaps an earlier one when they share lines.  Its partners are the
+first document with the same text and the first holders of its rarest lines and
+of its rarest pairs of neighbouring lines, as these tell best where a passage
+was copied from.  All lines that it has in common with a partner are aligned by
+patience: equal ends first, then the longest run of lines that stand once in
+both, then what lies between.  A line that no partner matches is looked up in
+the first document that holds it.  So a line in a million documents gives a few
+million links and not their square.  Aligned lines that stand together form
 blocks, and blocks of enough words are deleted from the later document.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.sorted_groups import starts_of, whole_groups
 from ledgerlens.session import staged
 
+#: Partners of a document whose common lines are all aligned.
+PARTNERS = 4
+
 
 def longest_increasing(values: list[int]) -> list[int]:
     """Indexes of a longest strictly increasing subsequence, by patience sorting."""
@@ -43,39 +49,103 @@ def longest_increasing(values: list[int]) -> list[int]:
     return out[::-1]
 
 
+def aligned(a: list[int], b: list[int]) -> list[tuple[int, int]]:
+    """Places of equal items that stand in the same order in ``a`` and ``b``."""
+    out, parts = [], [(0, len(a), 0, len(b))]
+    while parts:
+        i, m, j, n = parts.pop()
+        while i < m and j < n and a[i] == b[j]:
+            out.append((i, j))
+            i, j = i + 1, j + 1
+        while i < m and j < n and a[m - 1] == b[n - 1]:
+            m, n = m - 1, n - 1
+            out.append((m, n))
+        if i == m or j == n:
+            continue
+        own, other = Counter(a[i:m]), Counter(b[j:n])
+        once = {b[y]: y for y in range(j, n) if other[b[y]] == 1 == own[b[y]]}
+        both = [(x, once[a[x]]) for x in range(i, m) if a[x] in once]
+        if both:
+            for x, y in [*(both[k] for k in longest_increasing([y for _, y in both])), (m, n)]:
+                parts.append((i, x, j, y))
+                i, j = x, y
+            continue
+        # only repeated items are left: the first is matched with the first, the second with the second
+        places = defaultdict(list)
+        for y in range(n - 1, j - 1, -1):
+            places[b[y]].append(y)
+        both = [(x, places[a[x]].pop()) for x in range(i, m) if places.get(a[x])]
+        out += [both[k] for k in longest_increasing([y for _, y in both])]
+    return out
+
+
 def _common_lines(docs: DataFrame) -> DataFrame:
     """Lines held by several documents: place with and (``at``) without the blank
-    lines, occurrence in the document, first holder and number of holders."""
+    lines, first holder, number of copies, and hashes of the line with the next
+    one (``pair``) and, at the first line, of the whole text (``whole``)."""
     full = F.filter(F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("line"), F.trim(x).alias("words"))),
                     lambda x: x["words"] != "")
-    lines = (docs.select(F.col("doc_id").cast("long"), F.posexplode(full).alias("at", "full"))
-             .select("doc_id", "at", "full.*")
-             .select("doc_id", "line", "at", F.xxhash64("words").alias("key"), F.length("words").alias("size"),
-                     F.size(F.split("words", r"\s+")).alias("words")))
-    nth = F.row_number().over(Window.partitionBy("doc_id", "key", "size").orderBy("line"))
-    lines = staged(lines.withColumn("nth", nth), "lines")
-    shared = staged(lines.where("nth = 1").groupBy("key", "size").agg(
-        F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("holders")).where("holders > 1"), "shared-lines")
-    return staged(lines.join(shared, ["key", "size"]), "common-lines")
+    following = F.zip_with("full", F.slice("full.words", 2, F.size("full")), lambda x, y: F.struct(
+        x["line"].alias("line"), x["words"].alias("words"), y.alias("next")))
+    lines = staged(
+        docs.select(F.col("doc_id").cast("long"), full.alias("full")).where("size(full) > 0")
+        .select("doc_id", F.xxhash64("full.words").alias("whole"), F.posexplode(following).alias("at", "full"))
+        .select("doc_id", "at", "whole", "full.*")
+        .select("doc_id", "line", "at", F.xxhash64("words").alias("key"), F.length("words").alias("size"),
+                F.size(F.split("words", r"\s+")).alias("words"),
+                F.when(F.col("next").isNotNull(), F.xxhash64("words", "next")).alias("pair"),
+                F.when(F.col("at") == 0, F.col("whole")).alias("whole")), "lines")
+    return staged(lines.join(_first_holders(lines, "key", "size"), ["key", "size"]), "common-lines")
+
+
+def _first_holders(lines: DataFrame, *by: str) -> DataFrame:
+    """The first of several documents with equal ``by``, and the number of copies."""
+    return (lines.where(F.col(by[0]).isNotNull()).groupBy(*by)
+            .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("copies"))
+            .where("first < last").drop("last"))
+
+
+def _partners(common: DataFrame) -> DataFrame:
+    """The earlier documents that each document is aligned with, the likeliest first."""
+    def holders(by: str) -> DataFrame:
+        return common.select("doc_id", by).join(_first_holders(common, by), by).select("doc_id", "first", "copies")
+
+    return (common.select("doc_id", "first", "copies").unionByName(holders("pair"))
+            .unionByName(holders("whole").withColumn("copies", F.lit(0).cast("long"))).where("first < doc_id")
+            .groupBy("doc_id", "first").agg(F.min("copies").alias("copies"), F.count(F.lit(1)).alias("n"))
+            .groupBy("doc_id").agg(F.slice(F.sort_array(F.collect_list(F.struct("copies", -F.col("n"), "first"))), 1,
+                                           PARTNERS)["first"].alias("partners")))
 
 
 def _align(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "doc_id"):
-            doc, source, line, at, there, words, holders = (table.column(c).to_numpy() for c in (
-                "doc_id", "source", "line", "at", "source_line", "words", "holders"))
-            taken = np.zeros(len(doc), bool)
-            pairs = starts_of(doc, source)
-            for a, b in zip(pairs[:-1], pairs[1:]):
-                taken[a + np.array(longest_increasing(there[a:b].tolist()))] = True
-            order = np.flatnonzero(taken)
-            order = order[np.lexsort((holders[order], line[order], doc[order]))]
-            doc, source, line, at, there, words = (x[order] for x in (doc, source, line, at, there, words))
-            blocks = starts_of(doc, at - np.arange(len(at)))
-            total = np.add.reduceat(words, blocks[:-1]) if len(words) else words
-            keep = np.repeat(total >= min_words, np.diff(blocks))
-            yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (doc, line, source, there, words)],
-                                             names=["doc_id", "line", "source", "source_line", "words"])
+            doc, rank, source, first, key, line, at, words = (table.column(c).to_numpy() for c in (
+                "doc_id", "rank", "source", "first", "key", "line", "at", "words"))
+            match = np.full(len(doc), -1)
+            groups = starts_of(doc, rank, source)
+            for a, b in zip(groups[:-1].tolist(), groups[1:].tolist()):
+                theirs = key[a:b].tolist()
+                if rank[a] < 0:  # the document's own lines come first
+                    start, keys, held = a, theirs, defaultdict(list)
+                    for i, holder in enumerate(first[a:b].tolist()):
+                        held[holder].append(i)
+                    continue
+                if rank[a] < PARTNERS:
+                    common = set(theirs)
+                    mine = [i for i, k in enumerate(keys) if k in common]
+                else:
+                    mine = [i for i in held[int(source[a])] if match[start + i] < 0]
+                for x, y in aligned([keys[i] for i in mine], theirs):
+                    if match[start + mine[x]] < 0:
+                        match[start + mine[x]] = a + y
+            own = np.flatnonzero(match >= 0)
+            blocks = starts_of(doc[own], at[own] - np.arange(len(own)))
+            total = np.add.reduceat(words[own], blocks[:-1]) if len(own) else words[own]
+            own = own[np.repeat(total >= min_words, np.diff(blocks))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x) for x in (doc[own], line[own], source[match[own]], line[match[own]], words[own])],
+                names=["doc_id", "line", "source", "source_line", "words"])
     return run
 
 
@@ -83,17 +153,26 @@ def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     """Lines to delete: doc_id, line (from 0), source, source_line, words.
 
     Lines are compared without white space at their ends; blank lines never
-    count, nor do they part a block.  The document with the smallest doc_id keeps a line.  Lines that
-    stand in another order than in the earlier document stay, as do blocks of
-    fewer than ``min_words`` words.  Null and empty texts have no lines.
+    count, nor do they part a block.  The document with the smallest doc_id
+    keeps a line.  Lines that stand in another order, or more often, than in
+    the earlier documents they are aligned with stay, as do blocks of fewer
+    than ``min_words`` words.  Null and empty texts have no lines.
     """
     common = _common_lines(docs)
-    later = common.where("doc_id > first")
-    first = common.where("doc_id = first").select(
-        F.col("doc_id").alias("first"), "key", "size", "nth", F.col("line").alias("source_line"))
-    return (later.join(first, ["first", "key", "size", "nth"])
-            .select("doc_id", F.col("first").alias("source"), "line", "at", "source_line", "words", "holders")
-            .repartition("doc_id").sortWithinPartitions("doc_id", "source", "line")
+    later = common.where("first < doc_id")
+    partners = F.transform("partners", lambda x, i: F.struct(i.alias("rank"), x.alias("source")))
+    holder = F.array(F.struct(F.lit(PARTNERS).alias("rank"), F.col("first").alias("source")))
+    wanted = (later.select("doc_id", "key", "size", "first").distinct().join(_partners(common), "doc_id")
+              .select("doc_id", "key", "size", F.explode(
+                  F.when(F.array_contains("partners", F.col("first")), partners).otherwise(F.concat(partners, holder)))
+                  .alias("s")).select("doc_id", "key", "size", "s.*"))
+    theirs = (wanted.join(common.select(F.col("doc_id").alias("source"), "key", "size", "line", "at"),
+                          ["source", "key", "size"])
+              .select("doc_id", "rank", "source", F.col("source").alias("first"), "key", "line", "at",
+                      F.lit(0).alias("words")))
+    own = later.select("doc_id", F.lit(-1).alias("rank"), F.col("doc_id").alias("source"), "first", "key", "line", "at",
+                       "words")
+    return (own.unionByName(theirs).repartition("doc_id").sortWithinPartitions("doc_id", "rank", "source", "at")
             .mapInArrow(_align(min_words), "doc_id long, line int, source long, source_line int, words int"))
 
 

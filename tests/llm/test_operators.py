@@ -64,6 +64,24 @@ def test_line_dedup_joins_lines_across_blank_ones(spark):
     assert got[10].text == verse and got[11].text == "" and got[12].text.strip() == "own"
 
 
+def test_line_dedup_finds_the_document_that_was_copied(spark):
+    one, two, three = (prose(i, 12) for i in range(50, 53))
+    twice, turned = f"{one}\n{two}\n{one}", f"{three}\n{two}"
+    docs = spark.createDataFrame([(10, f"{one}\n{prose(53)}", ""), (11, twice, ""), (12, twice, ""),
+                                  (13, f"{two}\n{three}", ""), (14, turned, ""), (15, f"{turned}\nown", "")], DOCS)
+    got = {r.doc_id: r.text for r in line_alignment.without_repeated_lines(docs).collect()}
+    assert got[12] == "" and got[15] == "own"
+
+
+def test_alignment_follows_both_texts():
+    r = random.Random(3)
+    for _ in range(300):
+        a, b = ([r.randrange(6) for _ in range(r.randrange(12))] for _ in range(2))
+        got = sorted(line_alignment.aligned(a, b))
+        assert all(a[x] == b[y] for x, y in got) and all(p[0] < q[0] and p[1] < q[1] for p, q in zip(got, got[1:]))
+        assert line_alignment.aligned(a, a) == [(i, i) for i in range(len(a))]
+
+
 def test_fuzzy_passages(spark):
     words = prose(3, 80).split()
     edited = words[:30] + ["changed"] + words[31:]
