@@ -37,6 +37,7 @@ FREEDOM = {
 #: Freedom of an identifier of no known family.
 UNKNOWN_FREEDOM = 0.2
 BINDING = {"or": 1, "and": 2, "with": 3}
+TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+|\S")
 
 SCHEMA = ("doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, "
           "labels string, score double")
@@ -44,7 +45,7 @@ SCHEMA = ("doc_id long, n_words long, n_base long, first_word long, last_word lo
 
 def family(identifier: str) -> str:
     """The label of an identifier's licence family, or the identifier itself."""
-    name = identifier.lower().rstrip("+")
+    name = identifier.lower().rstrip("+.:")
     for label in sorted(FREEDOM, key=len, reverse=True):
         if name == label or name.startswith(f"{label}-"):
             return label
@@ -56,7 +57,7 @@ def postfix(expression: str) -> list[str] | None:
     out: list[str] = []
     held: list[str] = []
     operand = True  # what has to come next
-    for token in re.findall(r"[()]|[A-Za-z0-9.+:-]+|\S", expression):
+    for token in TOKEN.findall(expression):
         word = token.lower()
         if operand != (word == "(" or word not in BINDING and word != ")"):
             return None
@@ -101,6 +102,34 @@ def evaluate(expression: str) -> tuple[set[str], float] | None:
     return stack[0]
 
 
+def leading(text: str) -> str:
+    """The longest valid expression at the start of ``text``, or an empty string.
+
+    A small "and", "or" or "with" before a plain word belongs to the prose behind it.
+    """
+    end, depth, operand, last = 0, 0, True, ""
+    for match in TOKEN.finditer(text):
+        token = match[0]
+        word = token.lower()
+        if operand != (word == "(" or word not in BINDING and word != ")"):
+            break
+        if word in BINDING:
+            operand = True
+        elif word in "()":
+            depth += 1 if word == "(" else -1
+        elif (not re.fullmatch(r"[a-z0-9.+:-]+", word)
+              or last in BINDING and token.rstrip(".:").isalpha() and token.islower() and family(token) not in FREEDOM):
+            break
+        else:
+            operand = False
+        if depth < 0:
+            break
+        if not operand and not depth:
+            end = match.end()
+        last = token
+    return text[:end]
+
+
 def _automaton() -> ahocorasick.Automaton:
     phrases = ahocorasick.Automaton()
     for phrase in [*BASE, *NOTICES, *TAGS]:
@@ -135,7 +164,8 @@ def _scan(texts: pa.Array, phrases: ahocorasick.Automaton) -> Iterator[dict]:
                 starts.append(start)
             if phrase in TAGS:
                 tail = data[end:offsets[row + 1]].tobytes().split(b"\n", 1)[0].decode(errors="replace")
-                if value := evaluate(tail.strip(" \t\r:*/#<>-\"'")):
+                tail = tail.strip(" \t\r:*/#<>-\"'")
+                if value := evaluate(tail) or evaluate(leading(tail)):
                     labels |= value[0]
                     freedom.append(value[1])
             else:
@@ -154,8 +184,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ``n_base`` counts the places of the BASE phrases and the word columns give
     the smallest and largest start; null without any.  ``labels`` adds further
     notices and the licences of identifier tags.  ``score`` is the freedom of
-    the strictest licence found, 0 without one.  A malformed expression after a
-    tag adds nothing.  Null and empty texts have no words and no labels.
+    the strictest licence found, 0 without one.  Text behind a tag's
+    expression is passed over; a tag without a valid expression adds nothing.  Null and empty texts have no words and no labels.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases = _automaton()

@@ -169,6 +169,14 @@ def test_license_expressions():
         assert license_scan.evaluate(bad) is None
 
 
+def test_license_expression_before_other_text():
+    for text, want in (("MIT This file is ours", "MIT"), ("(MIT OR ISC) AND BSD-3-Clause */ int x;", "(MIT OR ISC) AND BSD-3-Clause"),
+                       ("MIT and this file", "MIT"), ("MIT or Apache-2.0 as you like", "MIT or Apache-2.0"), ("(MIT", ""), ("", "")):
+        assert license_scan.leading(text) == want
+    (row,) = license_scan._scan(pa.array(["SPDX-License-Identifier: MIT. This file is ours"]), license_scan._automaton())
+    assert row["labels"] == "mit" and row["score"] == 1.0
+
+
 def test_license_scan(spark):
     docs = spark.createDataFrame([*ODD, (10, "# SPDX-License-Identifier: Apache-2.0\nThe MIT  License, mit license", ""),
                                   (11, "submit license; mit", ""), (12, "license", "")], DOCS)
