@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dates import parse_day_first_date
 from ledgerlens.functions.numbers import parse_decimal, parse_whole_number, strip_units
 from ledgerlens.functions.text import clean_text, trim_unicode
+from ledgerlens.operators.quality import fingerprint
 from ledgerlens.sources import ledgers as L
 from ledgerlens.sources.raw import LINE_COLUMNS
 from ledgerlens.vocab import (COST_CATEGORIES, DATE_FLOOR, GREENHOUSES, LOCAL_TIME_ZONE, SIZES,
@@ -68,6 +69,25 @@ def stamp_audit(df: DataFrame, now: _dt.datetime | None = None, user: str | None
     return out
 
 
+def with_entry_key(validated: DataFrame) -> DataFrame:
+    """Add ``entry_key``, which tells submissions apart by all their raw cells."""
+    cells = validated.schema["raw"].dataType.names
+    return validated.withColumn("entry_key", fingerprint(F.col("raw")[c] for c in cells))
+
+
+def accepted(judged: DataFrame, columns: list[str]) -> DataFrame:
+    """Accepted submissions as ledger rows; sale totals are rounded half to even to cents."""
+    rows = judged.where(F.col("reject_reason").isNull()).select(*columns, "entry_key")
+    if "total_price" in columns:
+        rows = rows.withColumn("total_price", F.bround("total_price", 2).cast("decimal(18,2)"))
+    return rows
+
+
+def rejected(judged: DataFrame) -> DataFrame:
+    """Rejected submissions with their raw cells and the first rule that failed."""
+    return judged.where(F.col("reject_reason").isNotNull()).select("raw.*", "reject_reason", "entry_key")
+
+
 def intake_costs(raw: DataFrame, funding_rules: DataFrame, today: _dt.date,
                  floor: _dt.date = DATE_FLOOR, categories: Iterable[str] = COST_CATEGORIES) -> DataFrame:
     """Judge cost submissions: date, narrative, category, total, funding, in that order."""

@@ -66,33 +66,35 @@ def domain_violations(sales: DataFrame, costs: DataFrame, lines: DataFrame, dire
         "table_name", "line_no", "column_name", "value")
 
 
-def row_fingerprint(df: DataFrame, exclude: Iterable[str] = ("line_no",)) -> Column:
-    """SHA-256 of every cell but ``exclude``, exactly as stored.
+def fingerprint(cells: Iterable[Column]) -> Column:
+    """SHA-256 of cells exactly as stored.
 
     Each cell is length-prefixed and a null is marked apart from any text, so
     two rows share a fingerprint only when every cell is equal (null equal to
     null).  Grouping by 32 bytes instead of whole rows keeps shuffles small.
     """
+    text = [c.cast("string") for c in cells]
+    return F.sha2(F.concat_ws("|", *[F.coalesce(F.concat(F.length(v).cast("string"), F.lit(":"), v), F.lit("-"))
+                                     for v in text]), 256)
+
+
+def row_fingerprint(df: DataFrame, exclude: Iterable[str] = ("line_no",)) -> Column:
+    """Fingerprint of every cell of a row but ``exclude``."""
     skip = set(exclude)
-    parts = []
-    for c in df.columns:
-        if c in skip:
-            continue
-        v = F.col(c).cast("string")
-        parts.append(F.coalesce(F.concat(F.length(v).cast("string"), F.lit(":"), v), F.lit("-")))
-    return F.sha2(F.concat_ws("|", *parts), 256)
+    return fingerprint(F.col(c) for c in df.columns if c not in skip)
 
 
 def duplicate_groups(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Groups of two or more export lines whose other cells are all equal."""
     result = None
     for name, df in tables.items():
-        g = df.select(row_fingerprint(df).alias("fp"), "line_no").groupBy("fp").agg(
-            F.min("line_no").alias("first_line_no"),
-            F.count(F.lit(1)).alias("copies"),
-            F.sort_array(F.collect_list("line_no")).alias("line_nos"),
-        ).where(F.col("copies") >= 2).select(F.lit(name).alias("table_name"), "first_line_no", "copies",
-                                             "line_nos")
+        lines = df.select(row_fingerprint(df).alias("fp"), "line_no")
+        repeated = lines.groupBy("fp").agg(F.min("line_no").alias("first_line_no"),
+                                           F.count(F.lit(1)).alias("copies")).where("copies >= 2")
+        # only lines with copies are listed, so a row that stands alone never becomes a list
+        g = lines.join(repeated, "fp").groupBy("fp", "first_line_no", "copies").agg(
+            F.sort_array(F.collect_list("line_no")).alias("line_nos")).select(
+            F.lit(name).alias("table_name"), "first_line_no", "copies", "line_nos")
         result = g if result is None else result.unionByName(g)
     return result
 

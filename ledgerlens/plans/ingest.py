@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.sources import ledgers as L
-from ledgerlens.sources.store import merge_by_key, read_table
+from ledgerlens.sources.store import merge_by_key
 
 
-def sales_ledger_merge(spark: SparkSession, batch: DataFrame, ledger_path: str, staging_root: str) -> DataFrame:
+def sales_ledger_merge(spark: SparkSession, batch: DataFrame, ledger_path: str) -> DataFrame:
     """Upsert ``batch`` (typed sales rows) into the ledger at ``ledger_path`` by
-    ``row_id``; re-sent rows replace their earlier version.  Only the year
-    partitions the batch touches are rewritten.  Returns the merged ledger."""
-    batch = batch.select(*L.SALES_COLUMNS)
-    merge_by_key(batch, ledger_path, "row_id", "year", staging_root)
-    return read_table(spark, ledger_path, batch)
+    ``row_id``; re-sent rows replace their earlier version.  Only the years
+    that the batch touches are written.  Returns the merged ledger."""
+    return merge_by_key(batch.select(*L.SALES_COLUMNS), ledger_path, "row_id", "year")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.filters import filter_ledger
 from ledgerlens.sources import ledgers as L
 from ledgerlens.sources.raw import scan_ledger
-from ledgerlens.sources.store import table_exists
+from ledgerlens.sources.store import read_appended
 
 
 def raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -28,10 +28,9 @@ def raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 def _with_entries(ledger: DataFrame, name: str, store: str | None) -> DataFrame:
     """The ledger and the accepted entries of ``store``, in the ledger's columns and types."""
-    path = f"{store.rstrip('/')}/ledgers/{name}" if store else None
-    if path is None or not table_exists(ledger.sparkSession, path):
+    entries = read_appended(ledger.sparkSession, f"{store.rstrip('/')}/ledgers/{name}") if store else None
+    if entries is None:
         return ledger
-    entries = ledger.sparkSession.read.parquet(path)
     return ledger.unionByName(entries.select(*[F.col(f.name).cast(f.dataType) for f in ledger.schema]))
 
 

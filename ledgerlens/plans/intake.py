@@ -1,15 +1,19 @@
 """Batch intake jobs: validate submissions, stamp and append the accepted ones
 to their ledger, and quarantine the rest with the first failed rule.
 
-The batch id defaults to a digest of the submission export's files (path, size
-and modification time), so running the same intake twice appends it once and a
-new export at the same path is appended too.
+A submission is known by its content, line number included, and not by the file
+that brings it.  Taking in the same export again adds nothing, wherever it is
+saved, and an export with old and new lines adds the new ones.  A rejected entry
+is judged anew each time, so it is accepted once its customer or funding source
+is listed.  Every run's verdicts stay under ``verdicts/``.
+
+``references`` is the folder of the customer book and the funding rules, by
+default the submissions' own.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,115 +21,109 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import intake as V
 from ledgerlens.plans import inputs
 from ledgerlens.session import store_root
-from ledgerlens.sources.raw import table_path
-from ledgerlens.sources.store import append_batch
+from ledgerlens.sources.store import append_batch, new_run_id, read_appended, read_table, write_version
 from ledgerlens.vocab import DATE_FLOOR, today_local
 
 
-def _batch_id(spark: SparkSession, source_dir: str, table: str) -> str:
-    """Names the export's present files, so new data at a known path is a new batch."""
-    path = table_path(source_dir, table)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    state = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-    return hashlib.sha1(f"{path} {state}".encode()).hexdigest()[:16]
+def _append_new(entries: DataFrame, path: str, run: str, partition_by: tuple[str, ...] = (),
+                copies: bool = False) -> None:
+    """Append the entries whose content the table doesn't hold yet.
 
-
-def _commit(validated: DataFrame, ledger: str, store: str | None, batch_id: str,
-            accepted_cols: list[str], now: _dt.datetime | None, partition_by: tuple[str, ...],
-            result_cols: list[str]) -> DataFrame:
-    """Append accepted rows to the ledger, rejects to quarantine and every
-    verdict to ``validated``, once per batch id; return the verdicts.
-
-    When this call wrote them, the verdicts are read back from ``validated``
-    rather than recomputed; a batch committed earlier is validated afresh so
-    the result always reflects the current rules.
+    Where lines have no number, equal ones are told apart only by how many there
+    are: with ``copies``, those that go beyond the number held are added.
     """
-    spark = validated.sparkSession
-    root = store_root(spark, store)
-    validated = validated.persist()
-    ok = validated.where(F.col("reject_reason").isNull()).select(*accepted_cols)
-    ok = V.stamp_audit(ok, now)
+    held = read_appended(entries.sparkSession, path)
+    if held is not None:
+        known = held.join(entries.select("entry_key"), "entry_key", "left_semi")
+        if copies:
+            one = entries.groupBy("entry_key").agg(F.count(F.lit(1)).alias("n"),
+                                                   F.first(F.struct(*entries.columns)).alias("entry"))
+            known = known.groupBy("entry_key").agg(F.count(F.lit(1)).alias("held"))
+            more = F.col("n") - F.coalesce("held", F.lit(0))
+            entries = (one.join(known, "entry_key", "left").where(more > 0)
+                       .select("entry", F.explode(F.sequence(F.lit(1).cast("long"), more))).select("entry.*"))
+        else:
+            entries = entries.join(known.select("entry_key"), "entry_key", "left_anti")
+    append_batch(entries, path, run, partition_by)
+
+
+def _commit(validated: DataFrame, ledger: str, store: str | None, accepted_cols: list[str],
+            result_cols: list[str], now: _dt.datetime | None, partition_by: tuple[str, ...] = ("year",),
+            numbered: bool = True) -> DataFrame:
+    """Write the verdicts, then add new accepted rows to the ledger and new
+    rejected ones to quarantine; return the verdicts as written.
+
+    The verdicts are written before anything is read from them, so each row is
+    judged once.  A run cut short is completed by the next one.
+    """
+    spark, root, run = validated.sparkSession, store_root(validated.sparkSession, store), new_run_id()
+    keyed = V.with_entry_key(validated)
+    judged = read_table(spark, write_version(keyed, root, f"verdicts/{ledger}", run_id=run), keyed)
+    accepted = V.stamp_audit(V.accepted(judged, accepted_cols), now)
     if "year" in partition_by:
-        ok = ok.withColumn("year", F.year("date"))
-    append_batch(ok, f"{root}/ledgers/{ledger}", batch_id, partition_by)
-    bad = validated.where(F.col("reject_reason").isNotNull()).select("raw.*", "reject_reason")
-    append_batch(bad, f"{root}/quarantine/{ledger}", batch_id)
-    verdicts = validated.select(*result_cols)
-    wrote = append_batch(verdicts, f"{root}/validated/{ledger}", batch_id)
-    validated.unpersist()
-    if not wrote:
-        return verdicts
-    written = spark.read.schema(verdicts.schema.add("batch_id", "string")).parquet(f"{root}/validated/{ledger}")
-    return written.where(F.col("batch_id") == batch_id).select(*result_cols)
+        accepted = accepted.withColumn("year", F.year("date"))
+    _append_new(accepted, f"{root}/ledgers/{ledger}", run, partition_by, not numbered)
+    _append_new(V.rejected(judged), f"{root}/quarantine/{ledger}", run, (), not numbered)
+    return judged.select(*result_cols)
 
 
 def cost_entry_intake(spark: SparkSession, source_dir: str, today: _dt.date | None = None,
-                      floor: _dt.date = DATE_FLOOR, store: str | None = None,
-                      batch_id: str | None = None, now: _dt.datetime | None = None) -> DataFrame:
+                      floor: _dt.date = DATE_FLOOR, store: str | None = None, now: _dt.datetime | None = None,
+                      references: str | None = None) -> DataFrame:
     """Validate cost submissions and commit them; returns one row per submission."""
     validated = V.intake_costs(inputs.raw(spark, source_dir, "cost_entries"),
-                            inputs.raw(spark, source_dir, "funding_rules"),
-                            today or today_local(), floor)
+                               inputs.raw(spark, references or source_dir, "funding_rules"),
+                               today or today_local(), floor)
     cols = ["row_id", "date", "item", "category", "total_cost", "source_of_funds", "entered_by"]
-    return _commit(validated, "costs", store, batch_id or _batch_id(spark, source_dir, "cost_entries"), cols, now,
-                   ("year",), [*cols, "reject_reason"])
+    return _commit(validated, "costs", store, cols, [*cols, "reject_reason"], now)
 
 
 def sale_entry_intake(spark: SparkSession, source_dir: str, today: _dt.date | None = None,
-                      floor: _dt.date = DATE_FLOOR, store: str | None = None,
-                      batch_id: str | None = None, now: _dt.datetime | None = None) -> DataFrame:
+                      floor: _dt.date = DATE_FLOOR, store: str | None = None, now: _dt.datetime | None = None,
+                      references: str | None = None) -> DataFrame:
     """Validate sale submissions, derive totals and commit them."""
     validated = V.intake_sales(inputs.raw(spark, source_dir, "sale_entries"),
-                            inputs.directory(spark, source_dir), today or today_local(), floor)
+                               inputs.directory(spark, references or source_dir), today or today_local(), floor)
     cols = ["row_id", "date", "customer", "size", "unit", "quantity", "unit_price", "total_price",
             "amount_paid"]
-    return _commit(validated, "sales", store, batch_id or _batch_id(spark, source_dir, "sale_entries"),
-                   [*cols, "entered_by"], now, ("year",), [*cols, "reject_reason"])
+    return _commit(validated, "sales", store, [*cols, "entered_by"], [*cols, "reject_reason"], now)
 
 
 def deposit_entry_intake(spark: SparkSession, source_dir: str, today: _dt.date | None = None,
                          floor: _dt.date = DATE_FLOOR, store: str | None = None,
-                         batch_id: str | None = None, now: _dt.datetime | None = None) -> DataFrame:
+                         now: _dt.datetime | None = None) -> DataFrame:
     """Validate deposit submissions and commit them."""
-    validated = V.intake_deposits(inputs.raw(spark, source_dir, "deposit_entries"),
-                               today or today_local(), floor)
+    validated = V.intake_deposits(inputs.raw(spark, source_dir, "deposit_entries"), today or today_local(), floor)
     cols = ["row_id", "date", "amount", "entered_by"]
-    return _commit(validated, "deposits", store, batch_id or _batch_id(spark, source_dir, "deposit_entries"), cols, now,
-                   ("year",), [*cols, "reject_reason"])
+    return _commit(validated, "deposits", store, cols, [*cols, "reject_reason"], now)
 
 
 def withdrawal_entry_intake(spark: SparkSession, source_dir: str, today: _dt.date | None = None,
                             floor: _dt.date = DATE_FLOOR, store: str | None = None,
-                            batch_id: str | None = None, now: _dt.datetime | None = None) -> DataFrame:
+                            now: _dt.datetime | None = None) -> DataFrame:
     """Validate withdrawal submissions and commit them."""
-    validated = V.intake_withdrawals(inputs.raw(spark, source_dir, "withdrawal_entries"),
-                                  today or today_local(), floor)
+    validated = V.intake_withdrawals(inputs.raw(spark, source_dir, "withdrawal_entries"), today or today_local(), floor)
     cols = ["row_id", "date", "amount", "reason", "entered_by"]
-    return _commit(validated, "withdrawals", store, batch_id or _batch_id(spark, source_dir, "withdrawal_entries"),
-                   cols, now, ("year",), [*cols, "reject_reason"])
+    return _commit(validated, "withdrawals", store, cols, [*cols, "reject_reason"], now)
 
 
 def harvest_entry_intake(spark: SparkSession, source_dir: str, today: _dt.date | None = None,
-                         floor: _dt.date = DATE_FLOOR, store: str | None = None,
-                         batch_id: str | None = None, now: _dt.datetime | None = None) -> DataFrame:
+                         floor: _dt.date = DATE_FLOOR, store: str | None = None, now: _dt.datetime | None = None,
+                         references: str | None = None) -> DataFrame:
     """Validate line-harvest submissions, derive totals and commit them."""
     validated = V.intake_harvests(inputs.raw(spark, source_dir, "greenhouse_harvests"),
-                               inputs.directory(spark, source_dir), today or today_local(), floor)
+                                  inputs.directory(spark, references or source_dir), today or today_local(), floor)
     cols = ["row_id", "date", "customer", "greenhouse", *[f"line_{i}" for i in range(1, 10)], "total"]
-    return _commit(validated, "harvest_lines", store, batch_id or _batch_id(spark, source_dir, "greenhouse_harvests"),
-                   cols, now, (), [*cols, "reject_reason"])
+    return _commit(validated, "harvest_lines", store, cols, [*cols, "reject_reason"], now, ())
 
 
 def customer_entry_intake(spark: SparkSession, source_dir: str, store: str | None = None,
-                          batch_id: str | None = None, now: _dt.datetime | None = None) -> DataFrame:
-    """Validate new customer records and commit them to the directory."""
-    validated = V.intake_customers(inputs.raw(spark, source_dir, "customer_book"))
+                          now: _dt.datetime | None = None) -> DataFrame:
+    """Validate new customer records and commit them to the directory.
+
+    These records have no line number: a record sent twice in one export stands
+    twice in the directory, and sending that export again adds neither.
+    """
     cols = ["name", "location", "contact_person", "phone_number", "email"]
-    root = store_root(spark, store)
-    bid = batch_id or _batch_id(spark, source_dir, "customer_book")
-    validated_p = validated.persist()
-    append_batch(validated_p.where(F.col("reject_reason").isNull()).select(*cols), f"{root}/ledgers/customers", bid)
-    append_batch(validated_p.where(F.col("reject_reason").isNotNull()).select("raw.*", "reject_reason"),
-                 f"{root}/quarantine/customers", bid)
-    validated_p.unpersist()
-    return validated.select(*cols, "reject_reason")
+    return _commit(V.intake_customers(inputs.raw(spark, source_dir, "customer_book")), "customers", store, cols,
+                   [*cols, "reject_reason"], now, (), numbered=False)

@@ -1,21 +1,23 @@
-"""Sinks: typed tables, idempotent appends and keyed merges on Parquet.
+"""Sinks: typed tables, atomic appends and keyed merges on Parquet.
 
-Nothing here deletes data outside the table being written.  Full loads
-write a new ``run=<id>`` version of a table, so an earlier load stays
-readable.  Appends tag every row with its ``batch_id`` and skip a batch that
-is already present, so retrying a batch never duplicates it.  Merges
-rewrite only the partitions that the batch touches.
+Nothing here deletes or overwrites data.  Full loads write a new ``run=<id>``
+version of a table, so an earlier load stays readable.  Appends and merges
+write their rows first and then one small record that names them.  Readers
+follow the records, so a write cut short is never seen, and repeating it adds
+every row once.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def new_run_id() -> str:
@@ -53,52 +55,88 @@ def write_version(df: DataFrame, root: str, table: str, partition_by: Sequence[s
     return path
 
 
+def _record(spark: SparkSession, path: str, rows: list[tuple], schema: str) -> None:
+    """Add rows to a table of records in a single file, which appears all at once."""
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+
+
 def append_batch(df: DataFrame, path: str, batch_id: str, partition_by: Sequence[str] = ()) -> bool:
     """Append ``df`` to the table at ``path`` once per ``batch_id``.
 
-    Returns False, writing nothing, when rows of that batch are already in the
-    table; a failed write leaves no committed files, so it can be retried.
+    Returns False, writing nothing, when that batch is recorded as complete.
+    The rows carry ``batch_id`` and the ``attempt`` that wrote them;
+    :func:`read_appended` leaves out attempts that didn't finish.
     """
     spark = df.sparkSession
-    if table_exists(spark, path):
-        seen = spark.read.parquet(path).where(F.col("batch_id") == batch_id).limit(1).count()
-        if seen:
-            return False
-    writer = df.withColumn("batch_id", F.lit(batch_id)).write.mode("append")
+    record = f"{path}/_batches/{hashlib.sha1(batch_id.encode()).hexdigest()}"
+    if table_exists(spark, record):
+        return False
+    attempt = uuid.uuid4().hex
+    writer = df.withColumns({"batch_id": F.lit(batch_id), "attempt": F.lit(attempt)}).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    _record(spark, record, [(batch_id, attempt)], "batch_id string, attempt string")
     return True
 
 
-def merge_by_key(batch: DataFrame, path: str, key: str, partition_col: str, staging_root: str) -> str:
-    """Upsert ``batch`` into the table at ``path`` partitioned by ``partition_col``.
-
-    A batch row replaces the ledger row with the same ``key``; other batch rows
-    are inserted; untouched partitions are not rewritten.  The new content of
-    every touched partition is first staged under ``staging_root`` (Spark
-    cannot overwrite a table it is reading), then swapped in with dynamic
-    partition overwrite.  Where a partition loses all its rows, which that
-    overwrite would leave in place, the whole table is staged and swapped.  A
-    key sent twice in one batch counts once, with its greatest row.  Running
-    the same batch again rewrites the same rows.  Returns the staging path.
+def read_appended(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of all complete batches of a table written by :func:`append_batch`,
+    or None before the first one that has rows."""
+    if not table_exists(spark, path) or not table_exists(spark, f"{path}/_batches/*"):
+        return None
+    complete = spark.read.parquet(f"{path}/_batches/*").groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return spark.read.parquet(path).join(complete, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
+def _replaced_parts(spark: SparkSession, path: str) -> dict[str | None, str]:
+    """For each partition that merges have rewritten, the run that holds it now."""
+    records = f"{path}/_merged/parts"
+    if not table_exists(spark, records):
+        return {}
+    merges = spark.read.parquet(records)
+    newest = merges.where(F.col("merge") == merges.agg(F.max("merge")).first()[0])
+    return {r.part: r.run for r in newest.collect()}  # one row a partition
+
+
+def read_merged(spark: SparkSession, path: str, schema: StructType, partition_col: str) -> DataFrame:
+    """The table at ``path`` with every merge applied.  ``path`` read as plain
+    Parquet is the table before its first merge."""
+    table, parts = spark.read.schema(schema).parquet(path).select(*schema.names), _replaced_parts(spark, path)
+    if not parts:
+        return table
+    part, old, new = F.col(partition_col).cast("string"), F.lit(True), F.lit(False)
+    for value, run in parts.items():
+        here = part.eqNullSafe(F.lit(value))
+        old, new = old & ~here, new | (here & (F.col("run") == run))
+    runs = spark.read.schema(StructType([*schema.fields]).add("run", "string")).parquet(f"{path}/_merged/runs")
+    return table.where(old).unionByName(runs.where(new).select(*schema.names))
+
+
+def merge_by_key(batch: DataFrame, path: str, key: str, partition_col: str) -> DataFrame:
+    """Upsert ``batch`` into the table at ``path``, partitioned by ``partition_col``.
+
+    A batch row replaces the row with the same ``key``; other batch rows are
+    inserted.  Only partitions that the batch or its replaced rows touch are
+    written, once, beside the table; a record of which partitions are now found
+    there publishes them together.  A key sent twice in one batch counts once,
+    with its greatest row, and running the same batch again changes nothing.
+    Returns the table after the merge.
     """
-    spark = batch.sparkSession
+    spark, schema = batch.sparkSession, batch.schema
     batch = batch.groupBy(F.col(key).alias("_key")).agg(F.max(F.struct(*batch.columns)).alias("r")).select("r.*")
-    ledger = spark.read.schema(batch.schema).parquet(path)
-    # Partitions touched: those of the batch rows and those of the rows they replace.
-    replaced = ledger.join(batch.select(key), key, "left_semi").select(partition_col)
-    touched = batch.select(partition_col).union(replaced).distinct()
-    kept = (ledger.join(touched, ledger[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
-            .join(batch.select(key), key, "left_anti"))
-    new_parts = kept.unionByName(batch.select(*ledger.columns))
-    filled = new_parts.select(F.col(partition_col).alias("_filled")).distinct()
-    emptied = not touched.join(filled, touched[partition_col].eqNullSafe(filled["_filled"]), "left_anti").isEmpty()
-    if emptied:
-        new_parts = ledger.join(batch.select(key), key, "left_anti").unionByName(batch.select(*ledger.columns))
-    staging = f"{staging_root.rstrip('/')}/run={new_run_id()}"
-    new_parts.write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
-    staged = spark.read.schema(batch.schema).parquet(staging).select(*ledger.columns)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "static" if emptied else "dynamic")
-     .partitionBy(partition_col).parquet(path))
-    return staging
+    table = read_merged(spark, path, schema, partition_col)
+    replaced = table.join(batch.select(key), key, "left_semi").select(partition_col)
+    touched = batch.select(partition_col).union(replaced).distinct().select(F.col(partition_col).alias("_part"))
+    touched_parts = [r[0] for r in touched.select(F.col("_part").cast("string")).collect()]  # one row a partition
+    if not touched_parts:
+        return table
+    in_touched = F.lit(False)
+    for value in touched_parts:
+        in_touched = in_touched | F.col(partition_col).cast("string").eqNullSafe(F.lit(value))
+    run = new_run_id()
+    (table.where(in_touched).join(batch.select(key), key, "left_anti").unionByName(batch)
+     .write.mode("errorifexists").partitionBy(partition_col).parquet(f"{path}/_merged/runs/run={run}"))
+    parts = _replaced_parts(spark, path) | dict.fromkeys(touched_parts, run)
+    _record(spark, f"{path}/_merged/parts", [(run, *p) for p in parts.items()], "merge string, part string, run string")
+    return read_merged(spark, path, schema, partition_col)

@@ -16,7 +16,7 @@ from ledgerlens.operators import intake as V
 from ledgerlens.operators.quality import row_fingerprint
 from ledgerlens.sources import ledgers as L
 from ledgerlens.sources.raw import RAW_SCHEMAS
-from ledgerlens.sources.store import append_batch
+from ledgerlens.sources.store import append_batch, read_appended
 from ledgerlens.streaming import first_copy as _first_copy_module
 from ledgerlens.streaming.snapshots import latest_snapshot, snapshot_writer
 from ledgerlens.vocab import DATE_FLOOR
@@ -173,13 +173,11 @@ def start_cost_intake(spark: SparkSession, incoming: str, funding_rules: DataFra
     stream = hashlib.sha1(checkpoint.encode()).hexdigest()[:12]  # several streams may share a store
 
     def commit(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
+        batch = V.with_entry_key(batch).persist()
         bid = f"{stream}-epoch-{epoch:012d}"
-        ok = batch.where(F.col("reject_reason").isNull()).select(*VALIDATED_COST_COLUMNS[:-1])
-        ok = V.stamp_audit(ok).withColumn("year", F.year("date"))
+        ok = V.stamp_audit(V.accepted(batch, VALIDATED_COST_COLUMNS[:-1])).withColumn("year", F.year("date"))
         append_batch(ok, f"{store}/ledgers/costs", bid, ("year",))
-        append_batch(batch.where(F.col("reject_reason").isNotNull()).select("raw.*", "reject_reason"),
-                     f"{store}/quarantine/costs", bid)
+        append_batch(V.rejected(batch), f"{store}/quarantine/costs", bid)
         append_batch(batch.select(*VALIDATED_COST_COLUMNS), f"{store}/validated/costs", bid)
         batch.unpersist()
 
@@ -187,7 +185,7 @@ def start_cost_intake(spark: SparkSession, incoming: str, funding_rules: DataFra
 
 
 def read_cost_intake(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(f"{store}/validated/costs").select(*VALIDATED_COST_COLUMNS)
+    return read_appended(spark, f"{store}/validated/costs").select(*VALIDATED_COST_COLUMNS)
 
 
 # ------------------------------------------------------------------ incremental typed ingest
