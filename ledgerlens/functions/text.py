@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,9 +43,25 @@ def clean_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.withColumns({c: clean_text(c) for c in columns})
 
 
+@cache
+def _foldings() -> tuple[str, str, dict[str, str]]:
+    """Unicode's full case folding: letters that fold to one letter, what these
+    become, and the letters that fold to several."""
+    letters = (chr(i) for i in range(sys.maxunicode + 1) if not 0xD800 <= i < 0xE000)
+    folded = {c: c.casefold() for c in letters if c.casefold() != c}
+    single = {c: f for c, f in folded.items() if len(f) == 1}
+    return "".join(single), "".join(single.values()), {c: f for c, f in folded.items() if len(f) > 1}
+
+
 def fold_case(c: Column | str) -> Column:
-    """Text for comparing without regard to case; the German sharp s equals ss."""
-    return F.replace(F.lower(_col(c)), F.lit("ß"), F.lit("ss"))
+    """Text for comparing without regard to case, by full Unicode case folding:
+    a sharp s equals ss, a final sigma any sigma, and a ligature its letters."""
+    before, after, several = _foldings()
+    text = F.translate(_col(c), before, after)
+    spelt = F.create_map(*[F.lit(x) for pair in several.items() for x in pair])
+    letters = F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))
+    return F.when(text.rlike(f"[{''.join(several)}]"), F.array_join(
+        F.transform(letters, lambda x: F.coalesce(F.element_at(spelt, x), x)), "")).otherwise(text)
 
 
 def name_key(c: Column | str) -> Column:

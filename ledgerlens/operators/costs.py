@@ -28,23 +28,22 @@ def _cube(costs: DataFrame) -> DataFrame:
 def cost_kpis(costs: DataFrame) -> DataFrame:
     """Total, transactions, categories, months covered, averages, top category.
 
-    One pass: costs are reduced to a category x calendar-month cube, then to
-    one row per category carrying its (at most calendar-sized) month sets,
-    from which a single global aggregate takes every figure.
+    One pass: costs are reduced to a category x calendar-month cube, this to
+    one row per category and one per calendar month, and these to the figures.
     """
     cube = _cube(costs)
-    by_cat = cube.groupBy("category").agg(
-        F.sum("t").alias("t"), F.sum("n").alias("n"), F.min("first").alias("first"),
-        F.max("last").alias("last"), F.collect_set("m").alias("ms"),
-        F.collect_set(F.col("y") * 100 + F.col("m")).alias("yms"))
-    k = by_cat.agg(
-        F.coalesce(F.sum("t"), F.lit(0)).cast(_MONEY).alias("total_cost"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("transactions"),
+    sides = cube.groupingSets([["category"], ["y", "m"]], "category", "y", "m").agg(
+        F.grouping("category").alias("is_month"), F.sum("t").alias("t"), F.sum("n").alias("n"),
+        F.min("first").alias("first"), F.max("last").alias("last"))
+    of_category = F.col("is_month") == 0
+    k = sides.agg(
+        F.coalesce(F.sum(F.when(of_category, F.col("t"))), F.lit(0)).cast(_MONEY).alias("total_cost"),
+        F.coalesce(F.sum(F.when(of_category, F.col("n"))), F.lit(0)).cast("bigint").alias("transactions"),
         F.count("category").alias("categories"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("ms")))).cast("bigint").alias("months_covered"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("yms")))).cast("bigint").alias("calendar_months"),
+        F.coalesce(F.bit_count(F.bit_or(F.expr("shiftleft(1L, m)"))), F.lit(0)).cast("bigint").alias("months_covered"),
+        F.count("y").alias("calendar_months"),
         F.coalesce(F.datediff(F.max("last"), F.min("first")), F.lit(0)).alias("days_span"),
-        F.min_by("category", F.struct(-F.col("t"), F.col("category"))).alias("top_category"),
+        F.min_by("category", F.when(of_category, F.struct(-F.col("t"), F.col("category")))).alias("top_category"),
     )
     t = F.col("total_cost")
     return k.select(

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import year_month
 from ledgerlens.functions.numbers import parse_decimal
-from ledgerlens.functions.text import fold_case, trim_unicode
+from ledgerlens.functions.text import fold_case, name_key, trim_unicode
 from ledgerlens.operators.aggregates import ratio, top_k, zero_if_null
 from ledgerlens.operators.numbering import by_prefix, newest_first, number_rows
 
@@ -190,3 +190,26 @@ def payment_status_summary(prepared_sales: DataFrame) -> DataFrame:
         zero_if_null(F.sum(paid), _MONEY).cast(_MONEY).alias("paid"),
     )
     return per.withColumn("outstanding", (F.col("billed") - F.col("paid")).cast("decimal(29,2)"))
+
+
+def customer_churn_watch(sales: DataFrame, weeks: int) -> DataFrame:
+    """Customers whose last purchase lies more than ``weeks`` weeks before the
+    ledger's last date, with the median number of days between their purchases.
+
+    Spellings that differ only in case or white space are one customer, shown by
+    its most frequent spelling.  Lines are reduced to days per spelling before
+    names are compared, so a large customer is at most one row a day.
+    """
+    days = sales.where(F.col("date").isNotNull()).groupBy("customer", "date").agg(F.count(F.lit(1)).alias("n"))
+    end = days.agg(F.max("date").alias("end"))
+    keyed = days.where(F.col("customer").isNotNull()).withColumn("key", name_key("customer"))
+    spelling = keyed.groupBy("key", "customer").agg(F.sum("n").alias("n")).groupBy("key").agg(
+        F.min_by("customer", F.struct(-F.col("n"), F.col("customer"))).alias("customer"))
+    bought = keyed.select("key", "date").distinct()
+    gap = F.datediff("date", F.lag("date").over(Window.partitionBy("key").orderBy("date")))
+    habit = bought.withColumn("gap", gap).groupBy("key").agg(
+        F.max("date").alias("last_purchase"), F.count(F.lit(1)).alias("purchase_days"),
+        F.median("gap").alias("usual_interval"))
+    since = F.datediff(end.scalar(), F.col("last_purchase"))
+    return (habit.withColumn("days_since", since).where(F.col("days_since") > 7 * weeks).join(spelling, "key")
+            .select("customer", "last_purchase", "days_since", "purchase_days", "usual_interval"))

@@ -11,6 +11,7 @@ however long the history; no data reaches the driver.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -42,13 +43,16 @@ def _seasonal(df: DataFrame, lines: DataFrame, keys: Sequence[str], t: str, y: s
 
 
 def daily_forecast(daily: DataFrame, keys: Sequence[str], horizon_days: int = 28,
-                   half_life_days: int = 91) -> DataFrame:
-    """Forecast a daily series per ``keys`` for ``horizon_days`` after its last day.
+                   half_life_days: int = 91, until: _dt.date | None = None) -> DataFrame:
+    """Forecast a daily series per ``keys`` for the ``horizon_days`` after ``until``,
+    by default the last day of all series together.
 
-    ``daily`` holds keys, ``date`` and ``y`` for days with activity; days
-    without rows inside each series' span count as 0.
+    ``daily`` holds keys, ``date`` and ``y`` for days with activity.  Days
+    without rows from a series' first day to ``until`` count as 0, so a series
+    that has ended fades out.
     """
-    span = daily.groupBy(*keys).agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    last = F.lit(until or daily.agg(F.max("date")).first()[0]).cast("date")
+    span = daily.where(F.col("date") <= last).groupBy(*keys).agg(F.min("date").alias("first")).withColumn("last", last)
     days = span.select(*keys, "last", F.explode(F.sequence(F.col("first"), F.col("last"))).alias("date"))
     filled = days.join(daily, [*keys, "date"], "left").select(
         *keys, "date", "last", F.coalesce(F.col("y").cast("double"), F.lit(0.0)).alias("y"),
@@ -71,10 +75,17 @@ def daily_forecast(daily: DataFrame, keys: Sequence[str], horizon_days: int = 28
 
 def monthly_forecast(monthly: DataFrame, keys: Sequence[str], horizon_months: int = 6,
                      half_life_months: int = 18) -> DataFrame:
-    """Forecast a monthly series (keys, ``month_start`` date, ``y``) ``horizon_months`` ahead."""
-    span = monthly.groupBy(*keys).agg(F.min("month_start").alias("first"), F.max("month_start").alias("last"))
+    """Forecast a monthly series (keys, ``month_start`` date, ``y``) for the
+    ``horizon_months`` after the last month of all series together.
+
+    A month without rows counts as 0 between a series' first and last month; after
+    its last month it isn't known yet.
+    """
+    last = F.lit(monthly.agg(F.max("month_start")).first()[0]).cast("date")
+    span = monthly.groupBy(*keys).agg(F.min("month_start").alias("first"), F.max("month_start").alias("own_last")
+                                      ).withColumn("last", last)
     months = span.select(*keys, "last", F.explode(
-        F.sequence(F.col("first"), F.col("last"), F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+        F.sequence(F.col("first"), F.col("own_last"), F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
     filled = months.join(monthly, [*keys, "month_start"], "left").select(
         *keys, "month_start", F.coalesce(F.col("y").cast("double"), F.lit(0.0)).alias("y"),
         F.months_between("month_start", "last").cast("double").alias("t")).withColumn(
@@ -94,18 +105,40 @@ def monthly_forecast(monthly: DataFrame, keys: Sequence[str], horizon_months: in
         "trend", F.coalesce(F.col("factor"), F.lit(1.0)).alias("season_factor"))
 
 
-def harvest_volume_forecast(harvests: DataFrame, horizon_days: int = 28, half_life_days: int = 91) -> DataFrame:
-    """Daily kilograms per greenhouse for the ``horizon_days`` after its last harvest."""
+def harvest_volume_forecast(harvests: DataFrame, horizon_days: int = 28, half_life_days: int = 91,
+                            until: _dt.date | None = None) -> DataFrame:
+    """Daily kilograms per greenhouse for the ``horizon_days`` after ``until``, by
+    default the last harvest of the farm.  Later harvests are never read."""
     daily = harvests.where(F.col("date").isNotNull() & F.col("structure").isNotNull()).groupBy(
         normalize_label("structure").alias("structure"), "date").agg(F.sum("quantity").alias("y"))
     # One row per greenhouse and day: small, and read by every step of the fit.
     ensure_checkpoint_dir(daily.sparkSession)
     daily = daily.checkpoint(eager=True)
-    f = daily_forecast(daily, ["structure"], horizon_days, half_life_days)
+    f = daily_forecast(daily, ["structure"], horizon_days, half_life_days, until)
     return f.select("structure", "date", "horizon_day", F.col("forecast").alias("forecast_kg"),
                     "trend_kg", "season_factor")
 
 
+def harvest_backtest(harvests: DataFrame, first_week: _dt.date, weeks: int = 8) -> DataFrame:
+    """Forecast and actual kilograms per greenhouse for ``weeks`` weeks from the
+    Monday ``first_week``, beside those of the week 52 weeks earlier.
+
+    The forecast learns from the days before ``first_week`` alone.
+    """
+    known = harvests.where(F.col("date").isNotNull() & F.col("structure").isNotNull())
+    week = F.trunc("date", "week").alias("week_start")
+    ahead = harvest_volume_forecast(known.where(F.col("date") < F.lit(first_week)), 7 * weeks,
+                                    until=first_week - _dt.timedelta(days=1)).groupBy(
+        F.col("structure").alias("greenhouse"), week).agg(F.sum("forecast_kg").alias("forecast_kg"))
+    picked = known.groupBy(normalize_label("structure").alias("greenhouse"), week).agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("decimal(28,3)").alias("kg"))
+    year_later = picked.select("greenhouse", F.date_add("week_start", 364).alias("week_start"), F.col("kg").alias("naive"))
+    none = F.lit(0).cast("decimal(28,3)")
+    return (ahead.join(picked, ["greenhouse", "week_start"], "left").join(year_later, ["greenhouse", "week_start"], "left")
+            .select("greenhouse", "week_start", F.coalesce("kg", none).alias("actual_kg"),
+                    F.coalesce("naive", none).alias("naive_kg"), "forecast_kg"))
+
+
 def revenue_cost_forecast(sales: DataFrame, costs: DataFrame, horizon_months: int = 6,
                           half_life_months: int = 18) -> DataFrame:
     """Monthly revenue and cost forecasts and the implied net cash flow."""

@@ -68,6 +68,11 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str, **options) -
     return U.customer_cohort_retention(inputs.sales(spark, source_dir, **options))
 
 
+def customer_churn_watch(spark: SparkSession, source_dir: str, weeks: int = 8, **options) -> DataFrame:
+    """Customers that haven't bought for more than ``weeks`` weeks, to call them."""
+    return U.customer_churn_watch(inputs.sales(spark, source_dir, **options), weeks)
+
+
 def payment_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Billed, paid and outstanding per month and payment status."""
     classified = L.classify_sales(inputs.raw(spark, source_dir, "sale_entries"))

@@ -15,14 +15,16 @@ from ledgerlens.operators import costs as C
 from ledgerlens.operators import customers as U
 from ledgerlens.operators import harvests as H
 from ledgerlens.operators import sales as S
-from ledgerlens.plans import loads
+from ledgerlens.plans import inputs, loads
 from ledgerlens.session import store_root
+from ledgerlens.sources.ledgers import lines_as_harvests
 from ledgerlens.sources.store import new_run_id, write_version
 
 
 def report_tables(costs: DataFrame, sales: DataFrame, deposits: DataFrame, withdrawals: DataFrame,
-                  directory: DataFrame, harvests: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
-    """Every page's report tables from the typed ledgers."""
+                  directory: DataFrame, harvests: DataFrame, lines: DataFrame,
+                  customer_book: DataFrame) -> dict[str, DataFrame]:
+    """Every page's report tables from the typed ledgers and the customer book."""
     return {
         "cost_kpis": C.cost_kpis(costs),
         "cost_by_month": C.cost_by_month(costs),
@@ -30,6 +32,7 @@ def report_tables(costs: DataFrame, sales: DataFrame, deposits: DataFrame, withd
         "cost_by_category": C.cost_by_category(costs),
         "cost_top_share": C.cost_top_share(costs),
         "cost_recent_days": C.cost_recent_days(costs),
+        "top_cost_categories": C.top_cost_categories(costs),
         "category_performance": C.category_performance(costs),
         "cost_statement": C.cost_statement(costs),
         "sales_kpis": S.sales_kpis(sales),
@@ -38,10 +41,12 @@ def report_tables(costs: DataFrame, sales: DataFrame, deposits: DataFrame, withd
         "revenue_month_extremes": S.revenue_month_extremes(sales),
         "sales_recent_days": S.sales_recent_days(sales),
         "sales_register": S.sales_register(sales),
+        "sales_customers": S.sales_customers(sales),
         "customer_kpis": U.customer_kpis(sales),
         "customer_summary": U.customer_summary(sales),
         "customer_performance": U.customer_performance(sales),
         "top_customers": U.top_customers(sales),
+        "customer_names": U.customer_names(customer_book),
         "customer_directory": U.customer_directory(directory),
         "harvest_kpis": H.harvest_kpis(harvests),
         "harvest_daily": H.harvest_daily(harvests),
@@ -57,9 +62,14 @@ def report_tables(costs: DataFrame, sales: DataFrame, deposits: DataFrame, withd
     }
 
 
-def dashboard_refresh(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, source_dir: str, store: str | None = None,
+                      entries: str | None = None) -> DataFrame:
     """Load all ledgers, write all report tables and return one row per table
-    written: table, kind (ledger or report), rows and path."""
+    written: table, kind (ledger or report), rows and path.
+
+    ``entries`` is the store whose accepted entries the reports count as well.
+    Leave it out where the exports themselves went through intake.
+    """
     root = store_root(spark, store)
     run = new_run_id()
     harvests, lines = loads.harvest_history_tables(spark, source_dir, root)
@@ -71,8 +81,12 @@ def dashboard_refresh(spark: SparkSession, source_dir: str, store: str | None =
         "customers": loads.customer_directory_load(spark, source_dir, root),
         "harvests": harvests,
     }
-    reports = report_tables(ledgers["costs"], ledgers["sales"], ledgers["deposits"], ledgers["withdrawals"],
-                            ledgers["customers"], ledgers["harvests"], lines)
+    current = {name: inputs.with_entries(df, name, entries) for name, df in ledgers.items() if name != "harvests"}
+    new_lines = inputs.entries(lines, "harvest_lines", entries)
+    if new_lines is not None:
+        lines, harvests = lines.unionByName(new_lines), harvests.unionByName(lines_as_harvests(new_lines))
+    reports = report_tables(current["costs"], current["sales"], current["deposits"], current["withdrawals"],
+                            current["customers"], harvests, lines, inputs.raw(spark, source_dir, "customer_book"))
     summary = [(name, "ledger", df.count(), "") for name, df in ledgers.items()]
     for name, df in reports.items():
         path = write_version(df, f"{root}/reports", name, (), run)

@@ -26,39 +26,44 @@ def raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return scan_ledger(spark, source_dir, table)
 
 
-def _with_entries(ledger: DataFrame, name: str, store: str | None) -> DataFrame:
-    """The ledger and the accepted entries of ``store``, in the ledger's columns and types."""
-    entries = read_appended(ledger.sparkSession, f"{store.rstrip('/')}/ledgers/{name}") if store else None
-    if entries is None:
-        return ledger
-    return ledger.unionByName(entries.select(*[F.col(f.name).cast(f.dataType) for f in ledger.schema]))
+def entries(ledger: DataFrame, name: str, store: str | None) -> DataFrame | None:
+    """The entries that intake accepted into ``store``, in the ledger's columns and
+    types; None where there are none."""
+    held = read_appended(ledger.sparkSession, f"{store.rstrip('/')}/ledgers/{name}") if store else None
+    return None if held is None else held.select(*[F.col(f.name).cast(f.dataType) for f in ledger.schema])
+
+
+def with_entries(ledger: DataFrame, name: str, store: str | None) -> DataFrame:
+    """The ledger and the accepted entries of ``store``."""
+    more = entries(ledger, name, store)
+    return ledger if more is None else ledger.unionByName(more)
 
 
 def costs(spark: SparkSession, source_dir: str, store: str | None = None, **filters) -> DataFrame:
-    return filter_ledger(_with_entries(L.clean_costs(raw(spark, source_dir, "cost_entries")), "costs", store), **filters)
+    return filter_ledger(with_entries(L.clean_costs(raw(spark, source_dir, "cost_entries")), "costs", store), **filters)
 
 
 def sales(spark: SparkSession, source_dir: str, store: str | None = None, **filters) -> DataFrame:
-    return filter_ledger(_with_entries(L.clean_sales(raw(spark, source_dir, "sale_entries")), "sales", store), **filters)
+    return filter_ledger(with_entries(L.clean_sales(raw(spark, source_dir, "sale_entries")), "sales", store), **filters)
 
 
 def deposits(spark: SparkSession, source_dir: str, store: str | None = None, **filters) -> DataFrame:
     return filter_ledger(
-        _with_entries(L.clean_deposits(raw(spark, source_dir, "deposit_entries")), "deposits", store), **filters)
+        with_entries(L.clean_deposits(raw(spark, source_dir, "deposit_entries")), "deposits", store), **filters)
 
 
 def withdrawals(spark: SparkSession, source_dir: str, store: str | None = None, **filters) -> DataFrame:
     return filter_ledger(
-        _with_entries(L.clean_withdrawals(raw(spark, source_dir, "withdrawal_entries")), "withdrawals", store), **filters)
+        with_entries(L.clean_withdrawals(raw(spark, source_dir, "withdrawal_entries")), "withdrawals", store), **filters)
 
 
 def directory(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
-    return _with_entries(L.clean_customers(raw(spark, source_dir, "customer_book")), "customers", store)
+    return with_entries(L.clean_customers(raw(spark, source_dir, "customer_book")), "customers", store)
 
 
 def harvest_lines(spark: SparkSession, source_dir: str, store: str | None = None, **filters) -> DataFrame:
     lines = L.clean_harvest_lines(raw(spark, source_dir, "greenhouse_harvests"))
-    return filter_ledger(_with_entries(lines, "harvest_lines", store), **filters)
+    return filter_ledger(with_entries(lines, "harvest_lines", store), **filters)
 
 
 def legacy_harvests(spark: SparkSession, source_dir: str, store: str | None = None, **filters) -> DataFrame:

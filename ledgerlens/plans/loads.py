@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.plans import inputs
 from ledgerlens.session import store_root
 from ledgerlens.sources import ledgers as L
+from ledgerlens.sources.raw import LINE_COLUMNS, name_harvest_sheet, read_sheet
 from ledgerlens.sources.store import new_run_id, read_table, write_version
 
 
@@ -61,6 +62,16 @@ def customer_directory_load(spark: SparkSession, source_dir: str, store: str | N
                  L.CUSTOMER_COLUMNS, "customers", store, partition_by=(), with_rejects=False)
 
 
+def harvest_sheet_import(spark: SparkSession, sheet: str, store: str | None = None) -> DataFrame:
+    """Load the line-harvest sheet from the text files at ``sheet``, as a spreadsheet
+    saves them; write the typed line ledger and return it."""
+    columns = ("entered_at", *L.LINE_TABLE_COLUMNS[1:4], *LINE_COLUMNS, "total")
+    raw = name_harvest_sheet(read_sheet(spark, sheet))
+    lines = L.kept(L.classify_harvest_lines(raw), columns).select("entered_at", "date", *LINE_COLUMNS, "total",
+                                                                  "customer", "greenhouse")
+    return read_table(spark, write_version(lines, store_root(spark, store), "harvest_sheet"), lines)
+
+
 def harvest_history_tables(spark: SparkSession, source_dir: str,
                            store: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Write the harvest union, the wide line table and the rejected legacy rows;

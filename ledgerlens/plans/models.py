@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import classify, forecast
@@ -14,6 +16,11 @@ def harvest_volume_forecast(spark: SparkSession, source_dir: str, horizon_days:
     return forecast.harvest_volume_forecast(inputs.harvests(spark, source_dir), horizon_days)
 
 
+def harvest_forecast_backtest(spark: SparkSession, source_dir: str, first_week: _dt.date, weeks: int = 8) -> DataFrame:
+    """The harvest forecast on held-out weeks, beside last year's figures as a naive one."""
+    return forecast.harvest_backtest(inputs.harvests(spark, source_dir), first_week, weeks)
+
+
 def revenue_forecast(spark: SparkSession, source_dir: str, horizon_months: int = 6) -> DataFrame:
     """Monthly revenue, cost and net forecasts for the next six months."""
     return forecast.revenue_cost_forecast(inputs.sales(spark, source_dir), inputs.costs(spark, source_dir),

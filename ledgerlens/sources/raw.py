@@ -68,19 +68,28 @@ def empty_table(spark: SparkSession, table: str) -> DataFrame:
 SCAN_TASKS_KEY = "ledgerlens.scan.tasks"
 
 
+def read_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """Text exports of a spreadsheet, every cell a string.
+
+    Cells can span lines, so a file is read by one task; a large export is best
+    saved in several files.
+    """
+    return spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"', mode="PERMISSIVE").csv(path)
+
+
 def scan_ledger(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet",
                 optional: bool | None = None) -> DataFrame:
     """Read one raw export as all-string columns.
 
-    ``fmt`` is ``parquet`` or ``csv`` (header row, no type inference).  An
-    absent optional source is an empty table; any other read error propagates.
+    ``fmt`` is ``parquet`` or ``csv`` (header row, no type inference; quoted cells
+    may hold commas, doubled quotes and line breaks, as spreadsheets write them).
+    An absent optional source is an empty table; any other read error propagates.
     """
     optional = table in OPTIONAL_TABLES if optional is None else optional
     path = table_path(source_dir, table, fmt)
     try:
         if fmt == "csv":
-            df = (spark.read.option("header", True).option("inferSchema", False)
-                  .option("mode", "PERMISSIVE").csv(path))
+            df = read_sheet(spark, path)
             if "line_no" in df.columns:
                 df = df.withColumn("line_no", F.col("line_no").cast("bigint"))
         else:
@@ -125,6 +134,21 @@ def map_positional_columns(df: DataFrame, first_line: str = "line_1") -> DataFra
     return df.withColumnsRenamed(renames)
 
 
+#: Headings of the line-harvest sheet, without regard to case, and the columns they name.
+SHEET_HEADINGS = {"timestamp": "entered_at", "date of harvest": "harvest_date", "customer/destination": "customer",
+                  "greenhouse": "greenhouse"}
+
+
+def name_harvest_sheet(sheet: DataFrame) -> DataFrame:
+    """The line-harvest sheet with its raw column names: headings by their text,
+    the first growing line by standing third, and the blank ones after it by position."""
+    named = sheet.withColumnsRenamed({c: SHEET_HEADINGS[c.strip().lower()] for c in sheet.columns
+                                      if c.strip().lower() in SHEET_HEADINGS})
+    named = map_positional_columns(named.withColumnRenamed(named.columns[2], "line_1"))
+    return conform_schema(normalize_headers(named, ("harvest_date", *LINE_COLUMNS, "total")),
+                          [f.name for f in RAW_SCHEMAS["greenhouse_harvests"].fields])
+
+
 def conform_schema(df: DataFrame, columns: Sequence[str], default: object = None) -> DataFrame:
     """Keep exactly ``columns`` in that order, adding absent ones as ``default``."""
     lit = F.lit(default).cast("string")

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
-from pyspark import cloudpickle
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerlens.functions.calendar import year_month
 from ledgerlens.operators import cash as K
@@ -17,7 +16,6 @@ from ledgerlens.operators.quality import row_fingerprint
 from ledgerlens.sources import ledgers as L
 from ledgerlens.sources.raw import RAW_SCHEMAS
 from ledgerlens.sources.store import append_batch, read_appended
-from ledgerlens.streaming import first_copy as _first_copy_module
 from ledgerlens.streaming.snapshots import latest_snapshot, snapshot_writer
 from ledgerlens.vocab import DATE_FLOOR
 
@@ -45,6 +43,11 @@ def _start(df: DataFrame, checkpoint: str, available_now: bool, **kw) -> Streami
     return w.start()
 
 
+def _stream_name(checkpoint: str) -> str:
+    """Tells the batches of several streams into one store apart."""
+    return hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for available-now queries to finish; re-raise a query's failure."""
     for q in queries:
@@ -139,20 +142,27 @@ def start_sales_dedup(spark: SparkSession, incoming: str, checkpoint: str, sink:
                       available_now: bool = True, files_per_trigger: int = 1) -> list[StreamingQuery]:
     """Pass each sales line unless an earlier line had exactly the same cells.
 
-    Lines are keyed by a fingerprint of their raw cells; the state per key
-    is the line number of its first copy, kept in the checkpoint.
+    Lines are known by a fingerprint of their raw cells.  The first copy in a
+    batch passes unless the sink holds its fingerprint already, so what has
+    been seen is kept in the sink itself.  Files have to arrive in the order of
+    their lines.
     """
-    cloudpickle.register_pickle_by_value(_first_copy_module)
     raw = read_raw_stream(spark, incoming, "sale_entries", files_per_trigger)
-    keyed = raw.withColumn("fp", row_fingerprint(raw))
-    first = keyed.groupBy("fp").applyInPandasWithState(
-        _first_copy_module.first_copy, outputStructType=RAW_SCHEMAS["sale_entries"], stateStructType="first_line_no long",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    return [_start(first, checkpoint, available_now, output_mode="append", path=sink)]
+    stream = _stream_name(checkpoint)
+
+    def commit(batch: DataFrame, epoch: int) -> None:
+        first = batch.withColumn("fp", row_fingerprint(batch)).groupBy("fp").agg(
+            F.min_by(F.struct(*batch.columns), "line_no").alias("line")).select("fp", "line.*")
+        passed = read_appended(batch.sparkSession, sink)
+        if passed is not None:
+            first = first.join(passed.select("fp"), "fp", "left_anti")
+        append_batch(first, sink, f"{stream}-epoch-{epoch:012d}")
+
+    return [_start(raw, checkpoint, available_now, foreach_batch=commit)]
 
 
 def read_sales_dedup(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.schema(RAW_SCHEMAS["sale_entries"]).parquet(sink)
+    return read_appended(spark, sink).select(*RAW_SCHEMAS["sale_entries"].names)
 
 
 # ------------------------------------------------------------------ continuous cost intake
@@ -170,7 +180,7 @@ def start_cost_intake(spark: SparkSession, incoming: str, funding_rules: DataFra
     raw = read_raw_stream(spark, incoming, "cost_entries", files_per_trigger)
     validated = V.intake_costs(raw, funding_rules, today, floor)
 
-    stream = hashlib.sha1(checkpoint.encode()).hexdigest()[:12]  # several streams may share a store
+    stream = _stream_name(checkpoint)
 
     def commit(batch: DataFrame, epoch: int) -> None:
         batch = V.with_entry_key(batch).persist()
