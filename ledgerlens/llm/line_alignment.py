@@ -1,14 +1,14 @@
 """Line dedup by pairwise alignment.
 
-A document overlaps an earlier one when they share lines.  Its partners are the
-first document with the same text and the first holders of its rarest lines and
-of its rarest pairs of neighbouring lines, as these tell best where a passage
-was copied from.  All lines that it has in common with a partner are aligned by
-patience: equal ends first, then the longest run of lines that stand once in
-both, then what lies between.  A line that no partner matches is looked up in
-the first document that holds it.  So a line in a million documents gives a few
-million links and not their square.  Aligned lines that stand together form
-blocks, and blocks of enough words are deleted from the later document.
+A document overlaps an earlier one when they share lines.  Each of its lines
+points to the first document with the same text, to the first ones that hold the
+line together with its neighbour before or after, and to the first that holds it
+at all.  So a line in a million documents gives a few million links and not their
+square, and a document may be put together from any number of others.  The lines
+that link it to one earlier document are aligned by patience: equal ends first,
+then the longest run of lines that stand once in both, then what lies between.
+Aligned lines that stand together form blocks, and blocks of enough words are
+deleted from the later document.
 """
 
 from __future__ import annotations
@@ -25,9 +25,6 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.sorted_groups import starts_of, whole_groups
 from ledgerlens.session import staged
 
-#: Partners of a document whose common lines are all aligned.
-PARTNERS = 4
-
 
 def longest_increasing(values: list[int]) -> list[int]:
     """Indexes of a longest strictly increasing subsequence, by patience sorting."""
@@ -79,66 +76,65 @@ def aligned(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return out
 
 
-def _common_lines(docs: DataFrame) -> DataFrame:
-    """Lines held by several documents: place with and (``at``) without the blank
-    lines, first holder, number of copies, and hashes of the line with the next
-    one (``pair``) and, at the first line, of the whole text (``whole``)."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """All lines that aren't blank: place with and (``at``) without the blank ones,
+    the next line's key, and hashes of the line with the next one (``pair``) and,
+    at the first line, of the whole text (``whole``)."""
     full = F.filter(F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("line"), F.trim(x).alias("words"))),
                     lambda x: x["words"] != "")
     following = F.zip_with("full", F.slice("full.words", 2, F.size("full")), lambda x, y: F.struct(
         x["line"].alias("line"), x["words"].alias("words"), y.alias("next")))
-    lines = staged(
-        docs.select(F.col("doc_id").cast("long"), full.alias("full")).where("size(full) > 0")
-        .select("doc_id", F.xxhash64("full.words").alias("whole"), F.posexplode(following).alias("at", "full"))
-        .select("doc_id", "at", "whole", "full.*")
-        .select("doc_id", "line", "at", F.xxhash64("words").alias("key"), F.length("words").alias("size"),
-                F.size(F.split("words", r"\s+")).alias("words"),
-                F.when(F.col("next").isNotNull(), F.xxhash64("words", "next")).alias("pair"),
-                F.when(F.col("at") == 0, F.col("whole")).alias("whole")), "lines")
-    return staged(lines.join(_first_holders(lines, "key", "size"), ["key", "size"]), "common-lines")
+    return (docs.select(F.col("doc_id").cast("long"), full.alias("full")).where("doc_id is not null and size(full) > 0")
+            .select("doc_id", F.xxhash64("full.words").alias("whole"), F.posexplode(following).alias("at", "full"))
+            .select("doc_id", "at", "whole", "full.*")
+            .select("doc_id", "line", "at", F.xxhash64("words").alias("key"), F.length("words").alias("size"),
+                    F.size(F.split("words", r"\s+")).alias("words"),
+                    F.when(F.col("next").isNotNull(), F.xxhash64("next")).alias("next_key"), F.length("next").alias("next_size"),
+                    F.when(F.col("next").isNotNull(), F.xxhash64("words", "next")).alias("pair"),
+                    F.when(F.col("at") == 0, F.col("whole")).alias("whole")))
 
 
 def _first_holders(lines: DataFrame, *by: str) -> DataFrame:
-    """The first of several documents with equal ``by``, and the number of copies."""
-    return (lines.where(F.col(by[0]).isNotNull()).groupBy(*by)
-            .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("copies"))
-            .where("first < last").drop("last"))
-
-
-def _partners(common: DataFrame) -> DataFrame:
-    """The earlier documents that each document is aligned with, the likeliest first."""
-    def holders(by: str) -> DataFrame:
-        return common.select("doc_id", by).join(_first_holders(common, by), by).select("doc_id", "first", "copies")
-
-    return (common.select("doc_id", "first", "copies").unionByName(holders("pair"))
-            .unionByName(holders("whole").withColumn("copies", F.lit(0).cast("long"))).where("first < doc_id")
-            .groupBy("doc_id", "first").agg(F.min("copies").alias("copies"), F.count(F.lit(1)).alias("n"))
-            .groupBy("doc_id").agg(F.slice(F.sort_array(F.collect_list(F.struct("copies", -F.col("n"), "first"))), 1,
-                                           PARTNERS)["first"].alias("partners")))
+    """The first of several documents with equal ``by``.  Written, so that the join
+    with it has two plain sides and Spark can split a line that is everywhere."""
+    return staged(lines.where(F.col(by[0]).isNotNull()).groupBy(*by)
+                  .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                  .where("first < last").drop("last"), f"first-{by[0]}")
+
+
+def _links(common: DataFrame) -> DataFrame:
+    """The earlier documents that each line points to: doc_id, source, key, size
+    and rank, 0 for equal texts, 1 for equal neighbours and 2 for the line alone."""
+    pairs = common.where("pair is not null").join(_first_holders(common, "pair").withColumnRenamed("first", "source"), "pair")
+    both = F.array(F.struct("key", "size"), F.struct(F.col("next_key").alias("key"), F.col("next_size").alias("size")))
+    wholes = common.where("whole is not null").join(
+        _first_holders(common, "whole").withColumnRenamed("first", "source"), "whole").select("doc_id", "source")
+    found = (pairs.select("doc_id", "source", F.inline(both), F.lit(1).alias("rank"))
+             .unionByName(common.select("doc_id", F.col("first").alias("source"), "key", "size", F.lit(2).alias("rank")))
+             .unionByName(common.join(wholes, "doc_id").select("doc_id", "source", "key", "size", F.lit(0).alias("rank"))))
+    return found.where("source < doc_id").groupBy("doc_id", "source", "key", "size").agg(F.min("rank").alias("rank"))
 
 
 def _align(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "doc_id"):
-            doc, rank, source, first, key, line, at, words = (table.column(c).to_numpy() for c in (
-                "doc_id", "rank", "source", "first", "key", "line", "at", "words"))
+            doc, source, rank, key, line, at, words = (table.column(c).to_numpy() for c in (
+                "doc_id", "source", "rank", "key", "line", "at", "words"))
             match = np.full(len(doc), -1)
-            groups = starts_of(doc, rank, source)
-            for a, b in zip(groups[:-1].tolist(), groups[1:].tolist()):
+            groups = starts_of(doc, source)
+            likeliest = np.minimum.reduceat(rank, groups[:-1])
+            for g in np.lexsort((source[groups[:-1]], likeliest, doc[groups[:-1]])).tolist():
+                a, b = int(groups[g]), int(groups[g + 1])
                 theirs = key[a:b].tolist()
-                if rank[a] < 0:  # the document's own lines come first
-                    start, keys, held = a, theirs, defaultdict(list)
-                    for i, holder in enumerate(first[a:b].tolist()):
-                        held[holder].append(i)
+                if likeliest[g] < 0:  # the document's own lines come first
+                    keys, spots = {}, defaultdict(list)
+                    for i, k in enumerate(theirs, a):
+                        keys[i] = k
+                        spots[k].append(i)
                     continue
-                if rank[a] < PARTNERS:
-                    common = set(theirs)
-                    mine = [i for i, k in enumerate(keys) if k in common]
-                else:
-                    mine = [i for i in held[int(source[a])] if match[start + i] < 0]
+                mine = sorted(i for k in set(theirs) for i in spots[k] if match[i] < 0)
                 for x, y in aligned([keys[i] for i in mine], theirs):
-                    if match[start + mine[x]] < 0:
-                        match[start + mine[x]] = a + y
+                    match[mine[x]] = a + y
             own = np.flatnonzero(match >= 0)
             blocks = starts_of(doc[own], at[own] - np.arange(len(own)))
             total = np.add.reduceat(words[own], blocks[:-1]) if len(own) else words[own]
@@ -155,24 +151,19 @@ def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     Lines are compared without white space at their ends; blank lines never
     count, nor do they part a block.  The document with the smallest doc_id
     keeps a line.  Lines that stand in another order, or more often, than in
-    the earlier documents they are aligned with stay, as do blocks of fewer
-    than ``min_words`` words.  Null and empty texts have no lines.
+    the earlier documents they point to stay, as do blocks of fewer than
+    ``min_words`` words.  Null and empty texts have no lines, and a text without
+    doc_id neither loses lines nor keeps them for others.  Texts that share a
+    doc_id count as one document, and lose the line numbers found in any.
     """
-    common = _common_lines(docs)
-    later = common.where("first < doc_id")
-    partners = F.transform("partners", lambda x, i: F.struct(i.alias("rank"), x.alias("source")))
-    holder = F.array(F.struct(F.lit(PARTNERS).alias("rank"), F.col("first").alias("source")))
-    wanted = (later.select("doc_id", "key", "size", "first").distinct().join(_partners(common), "doc_id")
-              .select("doc_id", "key", "size", F.explode(
-                  F.when(F.array_contains("partners", F.col("first")), partners).otherwise(F.concat(partners, holder)))
-                  .alias("s")).select("doc_id", "key", "size", "s.*"))
-    theirs = (wanted.join(common.select(F.col("doc_id").alias("source"), "key", "size", "line", "at"),
-                          ["source", "key", "size"])
-              .select("doc_id", "rank", "source", F.col("source").alias("first"), "key", "line", "at",
-                      F.lit(0).alias("words")))
-    own = later.select("doc_id", F.lit(-1).alias("rank"), F.col("doc_id").alias("source"), "first", "key", "line", "at",
-                       "words")
-    return (own.unionByName(theirs).repartition("doc_id").sortWithinPartitions("doc_id", "rank", "source", "at")
+    lines = staged(_lines(docs), "lines")
+    common = staged(lines.join(_first_holders(lines, "key", "size"), ["key", "size"]), "common-lines")
+    theirs = (_links(common).join(common.select(F.col("doc_id").alias("source"), "key", "size", "line", "at"),
+                                  ["source", "key", "size"])
+              .select("doc_id", "source", "rank", "key", "line", "at", F.lit(0).alias("words")))
+    own = common.where("first < doc_id").select("doc_id", F.col("doc_id").alias("source"), F.lit(-1).alias("rank"), "key",
+                                                "line", "at", "words")
+    return (own.unionByName(theirs).repartition("doc_id").sortWithinPartitions("doc_id", "source", "at")
             .mapInArrow(_align(min_words), "doc_id long, line int, source long, source_line int, words int"))
 
 
