@@ -31,8 +31,8 @@ from ledgerlens.session import staged
 SEED_WORDS, WINDOW = 6, 16
 #: Cost of each word that a chain skips, in words.
 GAP_COST = 0.1
-#: Characters beside a chain that are searched for more equal words.
-MARGIN = 300
+#: Words beside a seed that are searched for more equal ones.
+REACH = 48
 
 #: Columns with the words at which a chain's seeds begin, in the document and in its source.
 SEEDS = ["seeds", "source_seeds"]
@@ -44,7 +44,8 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def _seeds(docs: DataFrame) -> DataFrame:
-    """Thinned seeds: key, doc_id, word (number in the text), at (its first character)."""
+    """Thinned seeds: key, doc_id, word (number in the text), low and high (the
+    characters where the words within its reach begin and end)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
@@ -66,15 +67,17 @@ def _seeds(docs: DataFrame) -> DataFrame:
                 order = pick[np.lexsort((pick, key[pick], text[pick]))]
                 pick = np.sort(order[starts_of(key[order], text[order], place[order] // WINDOW)[:-1]])
                 chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))
-                start = words.starts[words.first[text[pick]] + place[pick]]
-                at = chars[start] - chars[offsets[text[pick]]]
+                first, count = words.first[text[pick]], words.counts[text[pick]]
+                low = words.starts[first + np.maximum(place[pick] - REACH, 0)]
+                high = words.ends[first + np.minimum(place[pick] + SEED_WORDS + REACH, count) - 1]
+                low, high = (chars[x] - chars[offsets[text[pick]]] for x in (low, high))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(key[pick].view(np.int64)), part["doc_id"].take(pa.array(text[pick])),
-                     pa.array(place[pick], pa.int32()), pa.array(at, pa.int32())],
-                    names=["key", "doc_id", "word", "at"])
+                     *(pa.array(x, pa.int32()) for x in (place[pick], low, high))],
+                    names=["key", "doc_id", "word", "low", "high"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(
-        run, "key long, doc_id long, word int, at int")
+        run, "key long, doc_id long, word int, low int, high int")
 
 
 def chains(a: np.ndarray, b: np.ndarray, size: np.ndarray) -> list[list[int]]:
@@ -136,8 +139,8 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     names = ["doc_id", "source", "start", "end", "source_start", "source_end", "first_word", "source_word", *SEEDS]
     for table in whole_groups(batches, "doc_id"):
-        doc, source, word, at, there, there_at = (table.column(c).to_numpy() for c in (
-            "doc_id", "source", "word", "at", "source_word", "source_at"))
+        doc, source, word, low, high, there, there_low, there_high = (table.column(c).to_numpy() for c in (
+            "doc_id", "source", "word", "low", "high", "source_word", "source_low", "source_high"))
         # seeds that follow at equal distance in both texts are one match
         near = np.append(0, np.cumsum((np.diff(word) > WINDOW + SEED_WORDS)))
         runs = starts_of(doc, source, word - there, near)
@@ -145,12 +148,12 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = word[last] - word[a] + SEED_WORDS
         pairs = starts_of(doc[a], source[a])
         rows, seeds = [], []
-        for low, high in zip(pairs[:-1], pairs[1:]):
-            for chain in ([[0]] if high - low == 1 else chains(word[a[low:high]], there[a[low:high]], size[low:high])):
-                i, j = a[low + chain[0]], last[low + chain[-1]]
-                rows.append((doc[i], source[i], at[i], at[j], there_at[i], there_at[j], word[i], there[i],
-                             word[j] + SEED_WORDS, there[j] + SEED_WORDS, size[[low + c for c in chain]].sum()))
-                seeds.append(np.concatenate([np.arange(a[low + c], last[low + c] + 1) for c in chain]))
+        for p, q in zip(pairs[:-1], pairs[1:]):
+            for chain in ([[0]] if q - p == 1 else chains(word[a[p:q]], there[a[p:q]], size[p:q])):
+                i, j = a[p + chain[0]], last[p + chain[-1]]
+                rows.append((doc[i], source[i], low[i], high[j], there_low[i], there_high[j], word[i], there[i],
+                             word[j] + SEED_WORDS, there[j] + SEED_WORDS, size[[p + c for c in chain]].sum()))
+                seeds.append(np.concatenate([np.arange(a[p + c], last[p + c] + 1) for c in chain]))
         if rows:
             *out, end, source_end, matched = (np.array(c, np.int64) for c in zip(*rows))
             span = np.maximum(end - out[6], source_end - out[7])
@@ -227,40 +230,35 @@ def repeated_passages(docs: DataFrame, min_words: int = 45, min_share: float = 0
     doc_id must not repeat.
     """
     seeds = staged(_seeds(docs), "seeds")
-    first = staged(seeds.groupBy("key").agg(F.min(F.struct("doc_id", "word", "at")).alias("s"),
+    first = staged(seeds.groupBy("key").agg(F.min(F.struct("doc_id", "word", "low", "high")).alias("s"),
                                             F.max("doc_id").alias("last")).where("s.doc_id < last")
                    .select("key", F.col("s.doc_id").alias("source"), F.col("s.word").alias("source_word"),
-                           F.col("s.at").alias("source_at")), "first-seeds")
+                           F.col("s.low").alias("source_low"), F.col("s.high").alias("source_high")), "first-seeds")
     linked = (seeds.join(first, "key").where("doc_id > source").drop("key")
               .repartition("doc_id").sortWithinPartitions("doc_id", "source", "word"))
     found = staged(linked.mapInArrow(
         _chain, "doc_id long, source long, start long, end long, source_start long, source_end long, "
                 "first_word long, source_word long, seeds array<int>, source_seeds array<int>"), "chains")
 
-    def cut(own: str, start: str, end: str, side: str) -> list:
-        """The text before, within and after a chain, whose last seed begins at ``end``."""
-        text, a, b = F.col("text"), F.col(start).cast("int"), F.col(end).cast("int")
-        low = F.greatest(a - MARGIN, F.lit(0))
-        return [F.struct(F.substring(text, low + 1, a - low).alias("before"), F.substring(text, a + 1, b - a).alias("core"),
-                         F.substring(text, b + 1, F.lit(2 * MARGIN)).alias("after")).alias(side)]
+    def cut(start: str, end: str, side: str):
+        """The words within reach of a chain."""
+        return F.substring("text", F.col(start).cast("int") + 1, (F.col(end) - F.col(start)).cast("int")).alias(side)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("_doc"), "text")
     both = (found.join(texts, F.col("doc_id") == F.col("_doc"))
             .select("doc_id", "source", "source_start", "source_end", "first_word", "source_word", *SEEDS,
-                    *cut("doc_id", "start", "end", "own"))
+                    cut("start", "end", "own"))
             .join(texts, F.col("source") == F.col("_doc"))
             .select("doc_id", "source", "first_word", "source_word", *SEEDS, "own",
-                    *cut("source", "source_start", "source_end", "other")))
+                    cut("source_start", "source_end", "other")))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for r in batch.to_pylist():
-                before, there = _lower(r["own"]["before"]), _lower(r["other"]["before"])
-                own, other = (x + _lower(r[side]["core"]) + _lower(r[side]["after"])
-                              for x, side in ((before, "own"), (there, "other")))
-                # words are numbered from the start of the text, these lists begin before the first seed
-                a, b = r["first_word"] - len(before), r["source_word"] - len(there)
+                own, other = _lower(r["own"]), _lower(r["other"])
+                # words are numbered from the start of the text, these lists begin REACH words before the first seed
+                a, b = max(0, r["first_word"] - REACH), max(0, r["source_word"] - REACH)
                 seeds = [(i - a, j - b) for i, j in zip(r["seeds"], r["source_seeds"])]
                 rows += [(r["doc_id"], r["source"], a + i, b + j, words, edits)
                          for i, j, words, edits in alike_parts(own, other, seeds, min_words, min_share)]
