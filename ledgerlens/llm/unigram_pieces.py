@@ -207,6 +207,9 @@ class Encoder:
         self.first = np.zeros(0, np.int64)
         self.count = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int32)
+        self.text = np.zeros(0, np.uint8)
+        self.at = np.zeros(0, np.int64)
+        self.size = np.zeros(0, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each text."""
@@ -226,7 +229,7 @@ class Encoder:
         np.cumsum((marked.astype(np.uint64) + np.uint64(1)) * power[:-1], out=total[1:])
         keys = mix((total[ends] - total[starts]) * inverse[starts])
         unique, sample, which = np.unique(keys, return_index=True, return_inverse=True)
-        if len(self.seen) > REMEMBERED:
+        if len(self.seen) > REMEMBERED or len(self.text) > 64 * REMEMBERED:
             self._forget()
         at = np.searchsorted(self.seen, unique)
         new = np.ones(len(unique), bool)
@@ -235,20 +238,40 @@ class Encoder:
         if new.any():
             s = sample[new]
             size = ends[s] - starts[s]
-            ids, counts = _segment(self.v, marked[_ranges(starts[s], size)], np.cumsum(size) - size)
+            text = marked[_ranges(starts[s], size)]
+            ids, counts = _segment(self.v, text, np.cumsum(size) - size)
+            self.at = np.insert(self.at, at[new], len(self.text) + np.cumsum(size) - size)
+            self.size = np.insert(self.size, at[new], size)
+            self.text = np.concatenate([self.text, text])
             self.first = np.insert(self.first, at[new], len(self.ids) + np.cumsum(counts) - counts)
             self.count = np.insert(self.count, at[new], counts)
             self.seen = np.insert(self.seen, at[new], unique[new])
             self.ids = np.concatenate([self.ids, ids])
         spot = np.searchsorted(self.seen, unique)[which]
-        counts = self.count[spot]
-        ids = self.ids[_ranges(self.first[spot], counts)]
+        first, counts, known = self.first[spot], self.count[spot], self.ids
+        other = self._others(marked, starts, ends - starts, spot)
+        if len(other):  # another stretch has the same hash: these are segmented by themselves
+            size = (ends - starts)[other]
+            ids, n = _segment(self.v, marked[_ranges(starts[other], size)], np.cumsum(size) - size)
+            first[other], counts[other] = len(known) + np.cumsum(n) - n, n
+            known = np.concatenate([known, ids])
+        ids = known[_ranges(first, counts)]
         reach = np.append(0, np.cumsum(counts))[np.searchsorted(starts, np.append(heads, len(marked)))]
         per_text = np.zeros(len(offsets) - 1, np.int64)
         per_text[filled] = np.diff(reach)
         return ids, per_text
 
 
+    def _others(self, marked: np.ndarray, starts: np.ndarray, size: np.ndarray, spot: np.ndarray) -> np.ndarray:
+        """The stretches whose bytes aren't those remembered at ``spot``."""
+        other = self.size[spot] != size
+        same = np.flatnonzero(~other)
+        text = marked if len(same) == len(spot) else marked[_ranges(starts[same], size[same])]
+        differs = np.flatnonzero(self.text[_ranges(self.at[spot[same]], size[same])] != text)
+        other[same[np.searchsorted(np.cumsum(size[same]), differs, "right")]] = True
+        return np.flatnonzero(other)
+
+
 class Decoder:
     """Turns ids back into text."""
 
