@@ -75,17 +75,30 @@ def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBat
         at = to
 
 
+def unspaced_letters(data: np.ndarray) -> np.ndarray:
+    """Where letters of scripts begin and end that put no space between words:
+    Chinese, Japanese, Thai, Lao, Burmese and Khmer."""
+    after = np.append(data[1:], np.uint8(0))
+    three = (data >= 0xE3) & (data <= 0xE9)
+    three |= (data == 0xE0) & (after >= 0xB8) & (after <= 0xBB)
+    three |= (data == 0xE1) & np.isin(after, (0x80, 0x81, 0x82, 0x9E, 0x9F))
+    starts, long = np.flatnonzero(three), np.flatnonzero((data == 0xF0) & (after >= 0xA0) & (after <= 0xB3))
+    return np.concatenate([starts, starts + 3, long, long + 4])
+
+
 class Words:
     """The words of some texts: ``hashes``, byte positions ``starts`` and
-    ``ends``, and ``first``, the number of words before each text."""
+    ``ends``, and ``first``, the number of words before each text.  ``cuts`` are
+    byte positions that part words as well."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, table: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, table: np.ndarray, cuts: np.ndarray | None = None):
         mapped = table[data]
         inside = np.zeros(len(data) + 2, bool)
         inside[1:-1] = mapped != 0
         opens = inside[1:] & ~inside[:-1]
         closes = inside[:-1] & ~inside[1:]
-        seams = np.unique(offsets[(offsets > 0) & (offsets < len(data))])
+        seams = offsets if cuts is None else np.concatenate([offsets, cuts])
+        seams = np.unique(seams[(seams > 0) & (seams < len(data))])
         seams = seams[inside[seams] & inside[seams + 1]]
         opens[seams] = closes[seams] = True
         self.starts, self.ends = np.flatnonzero(opens), np.flatnonzero(closes)
