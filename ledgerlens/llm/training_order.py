@@ -26,6 +26,8 @@ from ledgerlens.llm.words import mix, slices
 from ledgerlens.session import staged
 
 SEQUENCE, SHARD_SEQUENCES, FEISTEL_ROUNDS = 2048, 8192, 6
+#: Stands for a null doc_id while sequences are packed.
+NO_ID = -(1 << 63)
 
 
 def permute(numbers: np.ndarray, size: int, seed: int) -> np.ndarray:
@@ -63,7 +65,7 @@ def _pack(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             return pa.RecordBatch.from_arrays(
                 [pa.array(np.full(n, part)), pa.array(np.arange(nth, nth + n)),
                  pa.array([codec.compress(x.tobytes(), asbytes=True) for x in tokens.reshape(n, SEQUENCE)], pa.binary()),
-                 pa.array([x[x >= 0] if len(x) and x[0] == -1 else x for x in docs_of], pa.list_(pa.int64()))],
+                 pa.array([x[x != NO_ID] for x in docs_of], pa.list_(pa.int64()))],
                 names=["part", "nth", "tokens", "doc_ids"])
 
         for batch in batches:
@@ -71,7 +73,7 @@ def _pack(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 flat, counts = encoder.encode(texts["text"])
                 tokens = np.insert(flat, np.cumsum(counts), held.value.end_id).astype(DTYPE)
                 rest = np.concatenate([rest, tokens])
-                owner = np.concatenate([owner, np.repeat(texts["doc_id"].to_numpy(False), counts + 1)])
+                owner = np.concatenate([owner, np.repeat(texts["doc_id"].fill_null(NO_ID).to_numpy(False), counts + 1)])
                 full = len(rest) // SEQUENCE * SEQUENCE
                 if full:
                     yield rows(rest[:full], owner[:full])
@@ -81,7 +83,7 @@ def _pack(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             short = SEQUENCE - len(rest)
             yield rows(np.append(rest, np.full(short, held.value.end_id, DTYPE)), np.append(owner, np.full(short, owner[-1])))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "part long, nth long, tokens binary, doc_ids array<long>")
 
 
@@ -91,7 +93,9 @@ def write_training_shards(docs: DataFrame, vocabulary: Vocabulary, folder: str,
 
     A document ends with the end id and may continue in another sequence; the
     last sequence of an input partition is filled up with end ids.  Null and
-    empty texts give an end id alone; no documents give no shards.
+    empty texts give an end id alone; no documents give no shards.  A text
+    without doc_id is written too, but isn't named in doc_ids.  All shards are
+    complete when this returns.
     """
     packed = staged(_pack(docs, vocabulary), "sequences")
     count = packed.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
@@ -121,9 +125,9 @@ def write_training_shards(docs: DataFrame, vocabulary: Vocabulary, folder: str,
               .select((F.col("before") + F.col("nth")).alias("number"), "tokens", "doc_ids")
               .mapInArrow(place, "slot long, tokens binary, doc_ids array<long>")
               .withColumn("shard", F.floor(F.col("slot") / SHARD_SEQUENCES)))
-    return (placed.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("slot")
+    return staged(placed.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("slot")
             .mapInArrow(write, "slot long, shard long, doc_ids array<long>")
-            .select("slot", "shard", (F.col("slot") % SHARD_SEQUENCES).alias("row"), "doc_ids"))
+            .select("slot", "shard", (F.col("slot") % SHARD_SEQUENCES).alias("row"), "doc_ids"), "slots")
 
 
 def read_sequences(folder: str, first: int, count: int) -> np.ndarray:
