@@ -924,3 +924,38 @@ FROM u WHERE greenhouse IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2, 3"""
 QUERIES["funding_source_monthly"] = FUNDING_SOURCE_MONTHLY_SQL
 QUERIES["payment_status_summary"] = PAYMENT_STATUS_SUMMARY_SQL
 QUERIES["greenhouse_line_trend"] = GREENHOUSE_LINE_TREND_SQL
+
+
+# ------------------------------------------------------------------ merged customers and their habits
+
+_FIELDS = ("name", "location", "contact_person", "phone_number", "email")
+CUSTOMER_MASTER_SQL = "WITH RECURSIVE " + _IDENTITY + "," + SALES_CTE + f""",
+member AS (SELECT d.*, i.identity FROM directory d JOIN ids i USING (name)),
+votes AS ({' UNION ALL '.join(f"SELECT identity, '{f}' AS field, {f} AS value, count(*) AS n FROM member WHERE {f} <> '' GROUP BY 1, 3" for f in _FIELDS)}),
+won AS (SELECT identity, field, value FROM votes
+        QUALIFY row_number() OVER (PARTITION BY identity, field ORDER BY n DESC, value) = 1),
+keyed AS (SELECT {_name_key('name')} AS key, min(identity) AS identity FROM ids GROUP BY 1),
+sold AS (SELECT k.identity, count(*) AS lines, sum(total_price) AS revenue
+         FROM sales s JOIN keyed k ON {_name_key('s.customer')} = k.key GROUP BY 1)
+SELECT m.identity, {', '.join(f"coalesce((SELECT value FROM won WHERE won.identity = m.identity AND field = '{f}'), '') AS {f}" for f in _FIELDS)},
+       count(*) AS directory_rows, coalesce(any_value(sold.lines), 0) AS sales_lines,
+       CAST(coalesce(any_value(sold.revenue), 0) AS {M2}) AS revenue
+FROM member m LEFT JOIN sold USING (identity) GROUP BY m.identity"""
+
+
+def customer_churn_watch_sql(weeks: int) -> str:
+    return with_(SALES_CTE, f"""
+dated AS (SELECT customer, date FROM sales WHERE date IS NOT NULL),
+keyed AS (SELECT {_name_key('customer')} AS key, customer, date FROM dated WHERE customer IS NOT NULL),
+spelling AS (SELECT key, customer FROM keyed GROUP BY key, customer
+             QUALIFY row_number() OVER (PARTITION BY key ORDER BY count(*) DESC, customer) = 1),
+gaps AS (SELECT key, date, date - lag(date) OVER (PARTITION BY key ORDER BY date) AS gap
+         FROM (SELECT DISTINCT key, date FROM keyed)),
+habit AS (SELECT key, max(date) AS last_purchase, count(*) AS purchase_days, CAST(median(gap) AS DOUBLE) AS usual_interval
+          FROM gaps GROUP BY key)""") + f"""
+SELECT customer, last_purchase, (SELECT max(date) FROM dated) - last_purchase AS days_since, purchase_days, usual_interval
+FROM habit JOIN spelling USING (key) WHERE days_since > {7 * weeks}"""
+
+
+QUERIES["customer_master"] = CUSTOMER_MASTER_SQL
+QUERIES["customer_churn_watch"] = customer_churn_watch_sql(8)
