@@ -119,3 +119,21 @@ def late_entries(tables: Mapping[str, DataFrame], late_after_days: int = 7) -> D
                  "future_rows")
         result = g if result is None else result.unionByName(g)
     return result
+
+
+#: An amount as people type it: a number, thousands or millions, and a unit.
+STATED_AMOUNT = r"(?i)^([+-]?(?:\d+(?:\.\d*)?|\.\d+))\s*([km]?)\s*(?:kgs?|ugx)?$"
+
+
+def unreadable_cells(df: DataFrame, table: str, readings: Mapping[str, Column]) -> DataFrame:
+    """Filled cells that ``readings``, the numbers that reports read from some
+    columns, leave null, with the number that the text evidently states."""
+    cells = df.select("line_no", F.inline(F.array(*[F.struct(
+        F.lit(c).alias("column_name"), clean_text(c).alias("value"), read.isNotNull().alias("read"))
+        for c, read in readings.items()]))).where("value is not null and not read")
+    text = F.regexp_replace("value", ",", "")
+    times = F.element_at(F.create_map(*[F.lit(x) for x in ("", 1, "k", 1_000, "m", 1_000_000)]),
+                         F.lower(F.regexp_extract(text, STATED_AMOUNT, 2)))
+    number = F.regexp_extract(text, STATED_AMOUNT, 1).try_cast("decimal(28,9)")
+    return cells.select(F.lit(table).alias("table_name"), "line_no", "column_name", "value",
+                        F.when(text.rlike(STATED_AMOUNT), (number * times).try_cast("decimal(28,3)")).alias("suggested"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import harvests as H
+from ledgerlens.operators.deliveries import unbilled_deliveries as unbilled
 from ledgerlens.plans import inputs
 
 
@@ -74,3 +75,8 @@ def clean_harvest_lines(spark: SparkSession, source_dir: str, **options) -> Data
 def greenhouse_line_trend(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Monthly mean positive yield per greenhouse and growing line."""
     return H.greenhouse_line_trend(inputs.harvest_lines(spark, source_dir, **options))
+
+
+def unbilled_deliveries(spark: SparkSession, source_dir: str, days: int = 7) -> DataFrame:
+    """Harvests whose customer wasn't billed within ``days`` days."""
+    return unbilled(inputs.harvests(spark, source_dir), inputs.sales(spark, source_dir), days)

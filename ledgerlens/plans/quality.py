@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.functions.numbers import parse_decimal, strip_units
+from ledgerlens.functions.text import clean_text
 from ledgerlens.operators import quality as Q
 from ledgerlens.plans import inputs
 from ledgerlens.sources import ledgers as L
+from ledgerlens.sources.raw import LINE_COLUMNS
 
 
 def ledger_domain_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,3 +56,21 @@ def duplicate_entry_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_entry_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Late and future-dated entries per ledger and business month."""
     return Q.late_entries({t: inputs.raw(spark, source_dir, t) for t in LEDGER_TABLES})
+
+
+def unreadable_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Amounts that no report counts because their cell can't be read, with a
+    suggested correction."""
+    def money(*columns: str) -> dict:
+        return {c: parse_decimal(clean_text(c), 18, 2) for c in columns}
+
+    kilograms = {c: parse_decimal(clean_text(c), 18, 3, strip_commas=False) for c in LINE_COLUMNS}
+    kilograms["total"] = parse_decimal(strip_units(clean_text("total")), 18, 3, strip_commas=False)
+    readings = {
+        "sale_entries": money("unit_price", "total_price", "amount_paid") | {
+            "quantity": parse_decimal(clean_text("quantity"), 18, 3)},
+        "cost_entries": money("total_cost"), "deposit_entries": money("amount"), "withdrawal_entries": money("amount"),
+        "greenhouse_harvests": kilograms}
+    tables = {t: inputs.raw(spark, source_dir, t) for t in readings}
+    tables["greenhouse_harvests"] = tables["greenhouse_harvests"].where(clean_text("harvest_date").isNotNull())
+    return reduce(DataFrame.unionByName, (Q.unreadable_cells(tables[t], t, r) for t, r in readings.items()))

@@ -817,12 +817,10 @@ def duplicate_entry_report_sql(schemas) -> str:
 
 def late_entry_report_sql(date_columns) -> str:
     parts = []
-    stamp_ok = (f"regexp_matches({t('entered_at')}, '^\\d{{2}}-[A-Za-z]{{3}}-\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}} EAT$')")
     for table, col in date_columns.items():
         parts.append(f"""
   SELECT '{table}' AS table_name, {day_first_date(t(col))} AS d,
-         CASE WHEN {stamp_ok} THEN try_cast(try_strptime(split_part({t('entered_at')}, ' ', 1), '%d-%b-%Y') AS DATE)
-         END AS stamp_day
+         {_stamp_day(t('entered_at'))} AS stamp_day
   FROM {table}""")
     return "WITH x AS (" + " UNION ALL ".join(parts) + """),
 y AS (SELECT table_name, d, datediff('day', d, stamp_day) AS lag FROM x WHERE d IS NOT NULL AND stamp_day IS NOT NULL)
@@ -959,3 +957,67 @@ FROM habit JOIN spelling USING (key) WHERE days_since > {7 * weeks}"""
 
 QUERIES["customer_master"] = CUSTOMER_MASTER_SQL
 QUERIES["customer_churn_watch"] = customer_churn_watch_sql(8)
+
+
+# ------------------------------------------------------------------ bookkeeping, deliveries, unreadable cells
+
+MONTHLY_TRIAL_BALANCE_SQL = with_(SALES_CTE, COSTS_CTE, DEPOSITS_CTE, WITHDRAWALS_CTE, f"""
+j AS (SELECT date, 'Receivables' AS debited, 'Sales' AS credited, total_price AS amount FROM sales_k
+      UNION ALL SELECT date, 'Cash', 'Receivables', {dec('amount_paid')} FROM sales_k
+      UNION ALL SELECT c.date, 'Cost: ' || c.category, CASE WHEN lower(p.source_of_funds) = 'personal' THEN 'Owner' ELSE 'Cash' END,
+                       c.total_cost FROM costs c JOIN costs_p p ON p.line_no = c.row_id
+      UNION ALL SELECT date, 'Bank', 'Cash', amount FROM deposits
+      UNION ALL SELECT date, 'Cash', 'Bank', amount FROM withdrawals),
+s AS (SELECT date, debited AS account, amount AS debit, 0 AS credit FROM j WHERE date IS NOT NULL AND amount <> 0
+      UNION ALL SELECT date, credited, 0, amount FROM j WHERE date IS NOT NULL AND amount <> 0),
+m AS (SELECT {ym('date')} AS month, account, CAST(sum(debit) AS {M2}) AS debit, CAST(sum(credit) AS {M2}) AS credit FROM s GROUP BY 1, 2)
+""") + "SELECT *, sum(debit - credit) OVER (PARTITION BY account ORDER BY month) AS balance FROM m"
+
+
+def _stamp_day(x: str) -> str:
+    ok = f"regexp_matches({x}, '^\\d{{2}}-[A-Za-z]{{3}}-\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}} EAT$')"
+    return f"(CASE WHEN {ok} THEN try_cast(try_strptime(split_part({x}, ' ', 1), '%d-%b-%Y') AS DATE) END)"
+
+
+MONTH_CLOSE_REVISIONS_SQL = with_(SALES_CTE, COSTS_CTE, f"""
+e AS (SELECT date, {_stamp_day(t('r.entered_at'))} AS stamp, sales.total_price AS revenue, 0 AS costs
+      FROM sales JOIN sale_entries r ON r.line_no = row_id WHERE date IS NOT NULL
+      UNION ALL SELECT date, {_stamp_day(t('r.entered_at'))}, 0, costs.total_cost FROM costs JOIN cost_entries r ON r.line_no = row_id),
+k AS (SELECT {ym('date')} AS month, {ym('greatest(date, coalesce(stamp, date))')} AS known_at, revenue, costs FROM e)""") + f"""
+SELECT a.month, a.known_at, CAST(coalesce(sum(b.revenue), 0) AS {M2}) AS revenue, CAST(coalesce(sum(b.costs), 0) AS {M2}) AS costs,
+       coalesce(sum(b.revenue), 0) - coalesce(sum(b.costs), 0) AS profit, count(*) FILTER (b.known_at = a.known_at) AS entries_added
+FROM (SELECT DISTINCT month, known_at FROM k) a JOIN k b ON b.month = a.month AND b.known_at <= a.known_at GROUP BY 1, 2"""
+
+UNBILLED_DELIVERIES_SQL = with_(HARVESTS_CTE, SALES_CTE, f"""
+b AS (SELECT DISTINCT {_name_key('customer')} AS key, date FROM sales WHERE customer IS NOT NULL AND date IS NOT NULL),
+h AS (SELECT *, {_name_key('customer')} AS key FROM harvests WHERE date IS NOT NULL AND customer IS NOT NULL AND quantity > 0)""") + """
+SELECT source, source_key, date, customer, structure, quantity,
+       (SELECT max(b.date) FROM b WHERE b.key = h.key AND b.date < h.date) AS previous_sale,
+       (SELECT min(b.date) FROM b WHERE b.key = h.key AND b.date > h.date + 7) AS next_sale
+FROM h WHERE date + 7 <= (SELECT max(date) FROM b)
+  AND NOT EXISTS (SELECT 1 FROM b WHERE b.key = h.key AND b.date BETWEEN h.date AND h.date + 7)"""
+
+_STATED = r"'(?i)^([+-]?(?:\d+(?:\.\d*)?|\.\d+))\s*([km]?)\s*(?:kgs?|ugx)?$'"
+
+
+def _unreadable(table: str, column: str, reading: str, where: str = "true") -> str:
+    text = f"replace({t(column)}, ',', '')"
+    times = f"CASE lower(regexp_extract({text}, {_STATED}, 2)) WHEN 'k' THEN 1000 WHEN 'm' THEN 1000000 ELSE 1 END"
+    return f"""
+SELECT '{table}' AS table_name, line_no, '{column}' AS column_name, {t(column)} AS value,
+       CASE WHEN regexp_matches({text}, {_STATED})
+            THEN try_cast(try_cast(regexp_extract({text}, {_STATED}, 1) AS DECIMAL(28,9)) * {times} AS DECIMAL(28,3)) END AS suggested
+FROM {table} WHERE {t(column)} IS NOT NULL AND {reading} IS NULL AND {where}"""
+
+
+UNREADABLE_AMOUNTS_SQL = " UNION ALL ".join(
+    [_unreadable("sale_entries", c, dec(t(c))) for c in ("unit_price", "total_price", "amount_paid")]
+    + [_unreadable("sale_entries", "quantity", dec(t("quantity"), 18, 3)), _unreadable("cost_entries", "total_cost", dec(t("total_cost")))]
+    + [_unreadable(f"{side}_entries", "amount", dec(t("amount"))) for side in ("deposit", "withdrawal")]
+    + [_unreadable("greenhouse_harvests", c, dec(strip_units(t(c)) if c == "total" else t(c), 18, 3, commas=False),
+                   f"{t('harvest_date')} IS NOT NULL") for c in (*LINES, "total")])
+
+QUERIES["monthly_trial_balance"] = MONTHLY_TRIAL_BALANCE_SQL
+QUERIES["month_close_revisions"] = MONTH_CLOSE_REVISIONS_SQL
+QUERIES["unbilled_deliveries"] = UNBILLED_DELIVERIES_SQL
+QUERIES["unreadable_amounts"] = UNREADABLE_AMOUNTS_SQL

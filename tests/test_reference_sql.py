@@ -3,12 +3,12 @@
 import pytest
 
 from ledgerlens.plans import reference_sql as R
-from ledgerlens.plans import (analytics, cash, costs, customers, harvests, intake, loads, quality,
+from ledgerlens.plans import (accounts, analytics, cash, costs, customers, harvests, intake, loads, quality,
                               sales)
 from tests.compare import diff, duckdb_for
 
 JOBS = {}
-for module in (loads, costs, sales, customers, harvests, cash, quality, analytics):
+for module in (accounts, loads, costs, sales, customers, harvests, cash, quality, analytics):
     for name in R.QUERIES:
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)

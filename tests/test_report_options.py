@@ -7,7 +7,8 @@ import pytest
 
 from ledgerlens.functions.text import name_key
 from ledgerlens.operators.classify import suggest_categories
-from ledgerlens.plans import costs, harvests, intake, models, sales
+from ledgerlens.operators.harvests import stock_balance
+from ledgerlens.plans import costs, customers, harvests, inputs, intake, models, pages, sales
 from ledgerlens.sources.raw import RAW_SCHEMAS
 
 
@@ -60,3 +61,27 @@ def test_a_row_without_narrative_gets_the_most_frequent_category(spark):
     df = spark.createDataFrame(rows, "row_id long, item string, category string, category_text string")
     got = {r.row_id: r.suggested_category for r in suggest_categories(df, ["Fuel & Power", "Seed Stock"]).collect()}
     assert got == {10: "Fuel & Power"}
+
+
+@pytest.mark.parametrize("filters", [{}, dict(years=[2025], months=[1, "June"], customers=["Orundi Grocers"],
+                                              categories=["Farm Labour"]), dict(years=[1900])])
+def test_page_figures_are_those_of_the_reports(spark, sf001, filters):
+    got = {(r.report, r.figure): r for r in pages.filtered_page_figures(spark, sf001, **filters).collect()}
+    for job in (costs.cost_kpis, sales.sales_kpis, customers.customer_kpis, harvests.harvest_kpis):
+        row = job(spark, sf001, **filters).first().asDict()
+        for figure, value in row.items():
+            cell = got.pop((job.__name__, figure))
+            assert (cell.label if isinstance(value, str) else cell.value) == (value if isinstance(value, str) or value is None
+                                                                              else pytest.approx(float(value)))
+    deposits = inputs.deposits(spark, sf001, **filters)
+    assert got["deposits", "entries"].value == deposits.count()
+    # harvests are filtered, the sales beside them never
+    held, all_sales = inputs.harvests(spark, sf001, **filters), inputs.sales(spark, sf001)
+    balance = stock_balance(held, all_sales).first()
+    assert got["stock_balance", "sold"].value == pytest.approx(float(balance.sold))
+    assert got["stock_balance", "first_date"].label == (balance.first_date and balance.first_date.isoformat())
+
+
+def test_page_figures_refuse_an_end_without_a_start(spark, sf001):
+    with pytest.raises(ValueError):
+        pages.filtered_page_figures(spark, sf001, end=dt.date(2024, 1, 1))
