@@ -179,7 +179,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Add
                     [part["quality"], pa.FixedSizeListArray.from_arrays(flat, len(FEATURES)).cast(pa.list_(pa.float64()))],
                     names=["quality", "x"])
 
-    got = (docs.select("doc_id", "text").join(chosen, "doc_id").select(F.col("quality").cast("int"), "text")
+    got = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("quality").cast("int"), "text")
            .mapInArrow(run, "quality int, x array<double>").toPandas())
     x = np.array(got["x"].tolist(), float).reshape(-1, len(FEATURES))
     order = np.lexsort(x.T)  # the same model whatever order the rows arrive in
@@ -198,3 +198,13 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     return (docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
             .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                     (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def good_documents(docs: DataFrame, model: AdditiveModel) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least 0.5, in the pass that scores them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                yield part.filter(pa.array(model.score(features(part["text"])) >= 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
