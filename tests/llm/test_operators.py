@@ -187,14 +187,18 @@ def test_license_scan(spark):
     assert (got[11].n_base, got[11].labels, got[11].first_word) == (0, "", None) and got[1].n_words == 0
 
 
-def test_top_k_matches_brute_force(spark):
+@pytest.mark.parametrize("size", [1, 3, 4000])
+def test_top_k_matches_brute_force(spark, monkeypatch, size):
+    for name, blocks in (("VECTORS", 50), ("QUERIES", 3), ("TOGETHER", 2)):
+        monkeypatch.setattr(vector_topk, name, blocks)
     r = np.random.default_rng(1)
-    rows = [(i, (r.normal(size=8) * 3).round(1).tolist()) for i in range(200)]
+    rows = [(i, (r.normal(size=8) * size).round(1).tolist()) for i in range(200)]  # large coordinates make rough cells
     rows += [(200, None), (201, [None] * 8), (202, [float("nan")] * 8), (203, [1.0]), (204, rows[3][1])]
+    rows += [(220, []), (221, [])]
     got = vector_topk.exact_top_k(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "vec_id % 20 = 0", 5)
-    exact = {i: np.floor(np.array(v, np.float32).astype(float) * 64).astype(int) for i, v in rows[:200] + rows[-1:]}
+    exact = {i: np.floor(np.array(v, np.float32).astype(float) * 64).astype(int) for i, v in rows[:200] + rows[204:205]}
     want = [(q, n + 1, i, -s) for q in range(0, 200, 20) for n, (s, i) in enumerate(
-        sorted((-int(exact[q] @ v), i) for i, v in exact.items() if i != q)[:5])]
+        sorted((-int(exact[q] @ v), i) for i, v in exact.items() if i != q)[:5])] + [(220, 1, 221, 0)]
     assert [tuple(x) for x in got.orderBy("query_id", "rank").collect()] == want
 
 
@@ -251,3 +255,86 @@ def test_pipeline_keeps_clean_documents_and_writes_tokens(spark, sf001):
     assert got.where("token_ids is null or text is null").count() == 0
     assert 0 < got.count() < spark.read.parquet(f"{sf001}/documents.parquet").count()
     assert got.join(labels.where("quality = 0"), "doc_id").count() <= 3
+
+
+def test_line_dedup_of_a_text_put_together_from_many(spark):
+    passages = [(prose(200 + 2 * i, 12), prose(201 + 2 * i, 12)) for i in range(20)]
+    # each passage stands in another order in a still earlier document
+    docs = [(i, f"{b}\n{prose(900 + i, 5)}\n{a}", "") for i, (a, b) in enumerate(passages)]
+    docs += [(100 + i, f"{prose(950 + i, 6)}\n{a}\n{b}", "") for i, (a, b) in enumerate(passages)]
+    docs += [(1000, "\n".join(f"{a}\n{b}" for a, b in passages) + "\nown", ""), (None, passages[0][0], "")]
+    got = {r.doc_id: r.text for r in line_alignment.without_repeated_lines(spark.createDataFrame(docs, DOCS)).collect()}
+    assert got[1000] == "own" and got[None] == passages[0][0]
+
+
+def test_deleted_lines_all_stand_in_earlier_documents(spark):
+    r, pool = random.Random(5), [prose(300 + i, r) for i, r in enumerate([9, 3, 8, 2, 12, 10, 4, 9])]
+    docs = [(i, "\n".join(r.choice(pool) for _ in range(r.randrange(1, 9))), "") for i in range(60)]
+    got = {x.doc_id: x for x in line_alignment.without_repeated_lines(spark.createDataFrame(docs, DOCS)).collect()}
+    earlier, seen = set(), set()
+    for i, text, _ in docs:
+        lines, left = text.split("\n"), got[i].text.split("\n") if got[i].text else []
+        gone = list(lines)
+        for line in left:
+            gone.remove(line)
+        assert set(gone) <= earlier  # every line stays somewhere
+        assert left == [] or text not in seen  # and an equal text goes whole
+        earlier |= set(lines)
+        seen.add(text)
+
+
+def test_fuzzy_passages_of_very_long_words(spark):
+    words = " ".join(w + "q" * 95 for w in prose(5, 70).split())
+    docs = [(i, f"{prose(i, 30)} {words} {prose(i + 9, 30)}", "") for i in (10, 11)]
+    (row,) = chained_passages.repeated_passages(spark.createDataFrame(docs, DOCS)).collect()
+    assert (row.first_word, row.source_word, row.n_words, row.edits) == (30, 30, 70, 0)
+
+
+def test_pieces_of_texts_whose_hashes_collide(pieces, monkeypatch):
+    texts = pa.array([prose(i, 50) for i in range(50)] + ["", None, "x" * 3000])
+    want = unigram_pieces.Encoder(pieces).encode(texts)
+    mix = unigram_pieces.mix
+    monkeypatch.setattr(unigram_pieces, "mix", lambda x: mix(x) & np.uint64(15))
+    encoder = unigram_pieces.Encoder(pieces)
+    for _ in range(2):
+        assert all((a == b).all() for a, b in zip(encoder.encode(texts), want))
+
+
+def test_benchmark_items_without_spaces_and_short_ones(spark):
+    # made-up items: a Chinese sentence, a Thai one and two words
+    chinese, thai = "春天的花园里有很多蝴蝶和蜜蜂在阳光下飞来飞去", "แมวดำนั่งอยู่บนหลังคาบ้านหลังเก่า"
+    items = spark.createDataFrame([(1, chinese), (2, thai), (3, "Blue heron"), (4, "..."), (5, None)], "item_id long, text string")
+    docs = spark.createDataFrame([*ODD, (10, f"前言。{chinese[:8]}大{chinese[8:]}。后记", ""), (11, f"{prose(1)} {thai}!", ""),
+                                  (12, "a blue  heron.", ""), (13, "blue", ""), (14, "heron blue", "")], DOCS)
+    got = edit_matching.find_benchmark_items(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in got) == [(10, 1, 1), (11, 2, 0), (12, 3, 0)]
+    kept = edit_matching.without_benchmark_items(docs, items)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {*range(1, 6), 12, 13, 14}
+
+
+def test_training_shards_are_complete_on_return(spark, pieces, tmp_path):
+    docs = spark.createDataFrame([(None, prose(1, 3000), ""), (7, prose(2, 900), "")], DOCS)
+    rows = training_order.write_training_shards(docs, pieces, f"file:{tmp_path}/s")
+    got = training_order.read_sequences(f"{tmp_path}/s", 0, 1000)
+    assert len(got) == rows.count() and {i for r in rows.collect() for i in r.doc_ids} == {7}
+    coded = unigram_pieces.encode_texts(docs, pieces).collect()
+    assert (got != pieces.end_id).sum() == sum(len(r.token_ids) for r in coded)
+
+
+def test_pipeline_leaves_nothing_of_near_copies(spark, sf001, tmp_path):
+    import corpus_pipeline
+
+    r, docs = random.Random(4), spark.read.parquet(f"{sf001}/documents.parquet")
+    good = spark.read.parquet(f"{sf001}/labels.parquet").where("quality = 1").select("doc_id")
+    rows = docs.join(good, "doc_id").where("lang = 'en' and n_chars between 1500 and 6000").orderBy("doc_id").limit(12).collect()
+    copies = []
+    for n, row in enumerate(rows):
+        words = row.text.split(" ")
+        for _ in range(len(words) // 60):  # a few edits, so some lines stay equal and others don't
+            words[r.randrange(len(words))] = "altered"
+        copies.append((10**9 + n, " ".join(words), row.lang, row.source, row.n_chars))
+    docs.unionByName(spark.createDataFrame(copies, docs.schema)).write.parquet(f"{tmp_path}/documents.parquet")
+    for t in ("labels", "benchmark"):
+        spark.read.parquet(f"{sf001}/{t}.parquet").write.parquet(f"{tmp_path}/{t}.parquet")
+    kept = {x.doc_id for x in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()}
+    assert not kept & {c[0] for c in copies} and len(kept) > 300
