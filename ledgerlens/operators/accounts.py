@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import year_month
 from ledgerlens.functions.numbers import parse_decimal
+from ledgerlens.operators.aggregates import running_sum
 
 _MONEY = "decimal(28,2)"
 
@@ -72,3 +73,20 @@ def month_revisions(sales: DataFrame, costs: DataFrame) -> DataFrame:
     revenue, cost = (F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast(_MONEY) for c in ("revenue", "costs"))
     return steps.select(year_month("m").alias("month"), year_month("k").alias("known_at"), revenue.alias("revenue"),
                         cost.alias("costs"), (revenue - cost).cast("decimal(29,2)").alias("profit"), "entries_added")
+
+
+def cash_unaccounted(sales: DataFrame, costs: DataFrame, deposits: DataFrame) -> DataFrame:
+    """Per month, cash received from customers less costs paid from it and bank deposits.
+
+    ``sales`` carry their cleaned ``amount_paid`` cell, ``costs`` their
+    ``source_of_funds``, of which only Sales counts.
+    """
+    received = parse_decimal("amount_paid", 18, 2)
+    sides = {"received": (sales, received), "spent": (costs.where(F.lower("source_of_funds") == "sales"), F.col("total_cost")),
+             "deposited": (deposits, F.col("amount"))}
+    months = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (
+        df.where(F.col("date").isNotNull()).groupBy(year_month("date").alias("month")).agg(F.sum(value).alias(name))
+        for name, (df, value) in sides.items())).groupBy("month").agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).cast(_MONEY).alias(name) for name in sides])
+    left = months.withColumn("unaccounted", (F.col("received") - F.col("spent") - F.col("deposited")).cast("decimal(30,2)"))
+    return running_sum(left, "unaccounted", "month", "running_unaccounted", "decimal(38,2)")

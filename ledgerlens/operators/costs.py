@@ -158,3 +158,22 @@ def funding_source_monthly(costs_with_source: DataFrame) -> DataFrame:
     )
     month_total = F.sum("total_cost").over(Window.partitionBy("month"))
     return cells.withColumn("share_pct", share_of(F.col("total_cost"), month_total))
+
+
+def spend_by_word(costs: DataFrame) -> DataFrame:
+    """Cost per month, category and word of the narrative, and the word's share of
+    its category's month.
+
+    A word is a run of letters, marks and digits with a letter in it, without
+    regard to case.  A cost counts once, in full, for each of its words, so the
+    totals of words overlap.
+    """
+    words = F.array_distinct(F.filter(F.regexp_extract_all(F.lower("item"), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0)),
+                                      lambda w: w.rlike(r"\p{L}")))
+    months = costs.select(year_month("date").alias("month"), "category", "total_cost", words.alias("words"))
+    whole = months.groupBy("month", "category").agg(F.sum("total_cost").alias("of"))
+    spent = months.select("month", "category", "total_cost", F.explode("words").alias("word")).groupBy(
+        "month", "category", "word").agg(F.sum("total_cost").cast(_MONEY).alias("total_cost"),
+                                         F.count(F.lit(1)).alias("transactions"))
+    return spent.join(whole, ["month", "category"]).select(
+        "month", "category", "word", "total_cost", "transactions", share_of(F.col("total_cost"), F.col("of")).alias("share_pct"))

@@ -12,6 +12,7 @@ from ledgerlens.functions.dates import parse_day_first_date, parse_entry_stamp_d
 from ledgerlens.functions.labels import normalize_label
 from ledgerlens.functions.text import clean_text
 from ledgerlens.sources.ledgers import settle
+from ledgerlens.sources.raw import LINE_COLUMNS
 from ledgerlens.vocab import COST_CATEGORIES, GREENHOUSES, SIZES, UNITS
 
 # Business-date column of each raw ledger.
@@ -137,3 +138,22 @@ def unreadable_cells(df: DataFrame, table: str, readings: Mapping[str, Column])
     number = F.regexp_extract(text, STATED_AMOUNT, 1).try_cast("decimal(28,9)")
     return cells.select(F.lit(table).alias("table_name"), "line_no", "column_name", "value",
                         F.when(text.rlike(STATED_AMOUNT), (number * times).try_cast("decimal(28,3)")).alias("suggested"))
+
+
+def total_mismatches(sales: DataFrame, lines: DataFrame) -> DataFrame:
+    """Entries whose stated total isn't that of their parts.
+
+    ``sales`` have the total as entered, null where it was left out, price and
+    quantity; ``lines`` are harvests with their growing lines.  Entries whose
+    parts come to nothing were entered as a total and have none to compare.
+    """
+    computed = F.bround(F.col("unit_price") * F.col("quantity"), 2)
+    picked = sum((F.col(c) for c in LINE_COLUMNS[1:]), F.col(LINE_COLUMNS[0]))
+    both = sales.select(F.lit("sale_entries").alias("table_name"), F.col("row_id").alias("line_no"),
+                        F.col("entered_total").alias("stated_total"), computed.alias("computed_total")).unionByName(
+        lines.select(F.lit("greenhouse_harvests").alias("table_name"), F.col("row_id").alias("line_no"),
+                     F.col("total").alias("stated_total"), picked.alias("computed_total")))
+    stated, parts = (F.col(c).cast("decimal(28,3)") for c in ("stated_total", "computed_total"))
+    return both.where((parts > 0) & (stated != parts)).select(
+        "table_name", "line_no", stated.alias("stated_total"), parts.alias("computed_total"),
+        (stated - parts).cast("decimal(29,3)").alias("difference"))

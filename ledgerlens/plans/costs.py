@@ -67,3 +67,8 @@ def funding_source_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 
     classified = L.classify_costs(inputs.raw(spark, source_dir, "cost_entries"))
     return C.funding_source_monthly(L.kept(classified, ("date", "total_cost", "source_of_funds")))
+
+
+def supplier_spend_by_item(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """What each category's money was spent on, by the words of its narratives."""
+    return C.spend_by_word(inputs.costs(spark, source_dir, **options))

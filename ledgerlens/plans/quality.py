@@ -74,3 +74,11 @@ def unreadable_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = {t: inputs.raw(spark, source_dir, t) for t in readings}
     tables["greenhouse_harvests"] = tables["greenhouse_harvests"].where(clean_text("harvest_date").isNotNull())
     return reduce(DataFrame.unionByName, (Q.unreadable_cells(tables[t], t, r) for t, r in readings.items()))
+
+
+def total_mismatch_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and harvests whose stated total differs from their parts: typing
+    errors, discounts and missing kilograms."""
+    sales = L.kept(L.classify_sales(inputs.raw(spark, source_dir, "sale_entries")),
+                   ("row_id", "entered_total", "unit_price", "quantity"))
+    return Q.total_mismatches(sales, inputs.harvest_lines(spark, source_dir))

@@ -1021,3 +1021,31 @@ QUERIES["monthly_trial_balance"] = MONTHLY_TRIAL_BALANCE_SQL
 QUERIES["month_close_revisions"] = MONTH_CLOSE_REVISIONS_SQL
 QUERIES["unbilled_deliveries"] = UNBILLED_DELIVERIES_SQL
 QUERIES["unreadable_amounts"] = UNREADABLE_AMOUNTS_SQL
+
+SUPPLIER_SPEND_BY_ITEM_SQL = with_(COSTS_CTE, f"""
+c AS (SELECT {ym('date')} AS month, category, total_cost,
+             list_distinct(list_filter(regexp_extract_all(lower(item), '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+'),
+                                       lambda w: regexp_matches(w, '\\p{{L}}'))) AS words FROM costs),
+t AS (SELECT month, category, sum(total_cost) AS whole FROM c GROUP BY 1, 2),
+w AS (SELECT month, category, total_cost, unnest(words) AS word FROM c)""") + f"""
+SELECT month, category, word, CAST(sum(total_cost) AS {M2}) AS total_cost, count(*) AS transactions,
+       CASE WHEN any_value(whole) > 0 THEN 100.0 * CAST(sum(total_cost) AS DOUBLE) / CAST(any_value(whole) AS DOUBLE) ELSE 0 END AS share_pct
+FROM w JOIN t USING (month, category) GROUP BY 1, 2, 3"""
+
+SALES_CASH_RECONCILIATION_SQL = with_(SALES_CTE, COSTS_CTE, DEPOSITS_CTE, f"""
+e AS (SELECT date, {dec('amount_paid')} AS received, 0 AS spent, 0 AS deposited FROM sales_k
+      UNION ALL SELECT c.date, 0, c.total_cost, 0 FROM costs c JOIN costs_p p ON p.line_no = c.row_id WHERE lower(p.source_of_funds) = 'sales'
+      UNION ALL SELECT date, 0, 0, amount FROM deposits),
+m AS (SELECT {ym('date')} AS month, {', '.join(f"CAST(coalesce(sum({c}), 0) AS {M2}) AS {c}" for c in ('received', 'spent', 'deposited'))}
+      FROM e WHERE date IS NOT NULL GROUP BY 1)""") + """
+SELECT *, received - spent - deposited AS unaccounted, sum(received - spent - deposited) OVER (ORDER BY month) AS running_unaccounted FROM m"""
+
+TOTAL_MISMATCH_REPORT_SQL = with_(SALES_CTE, LINES_CTE, f"""
+e AS (SELECT 'sale_entries' AS table_name, line_no, CAST(entered_total AS {K3}) AS stated_total,
+             CAST(round_even(CAST(unit_price AS DECIMAL(38,2)) * CAST(quantity AS DECIMAL(38,3)), 2) AS {K3}) AS computed_total FROM sales_k
+      UNION ALL SELECT 'greenhouse_harvests', row_id, total, {' + '.join(LINES)} FROM lines)""") + """
+SELECT *, stated_total - computed_total AS difference FROM e WHERE computed_total > 0 AND stated_total <> computed_total"""
+
+QUERIES["supplier_spend_by_item"] = SUPPLIER_SPEND_BY_ITEM_SQL
+QUERIES["sales_cash_reconciliation"] = SALES_CASH_RECONCILIATION_SQL
+QUERIES["total_mismatch_report"] = TOTAL_MISMATCH_REPORT_SQL
