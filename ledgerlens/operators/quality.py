@@ -144,16 +144,16 @@ def total_mismatches(sales: DataFrame, lines: DataFrame) -> DataFrame:
     """Entries whose stated total isn't that of their parts.
 
     ``sales`` have the total as entered, null where it was left out, price and
-    quantity; ``lines`` are harvests with their growing lines.  Entries whose
-    parts come to nothing were entered as a total and have none to compare.
+    quantity; ``lines`` are harvests with their growing lines.  Harvests whose
+    lines come to nothing were entered as a total and have no parts to compare.
     """
     computed = F.bround(F.col("unit_price") * F.col("quantity"), 2)
     picked = sum((F.col(c) for c in LINE_COLUMNS[1:]), F.col(LINE_COLUMNS[0]))
     both = sales.select(F.lit("sale_entries").alias("table_name"), F.col("row_id").alias("line_no"),
                         F.col("entered_total").alias("stated_total"), computed.alias("computed_total")).unionByName(
         lines.select(F.lit("greenhouse_harvests").alias("table_name"), F.col("row_id").alias("line_no"),
-                     F.col("total").alias("stated_total"), picked.alias("computed_total")))
+                     F.col("total").alias("stated_total"), picked.alias("computed_total")).where("computed_total > 0"))
     stated, parts = (F.col(c).cast("decimal(28,3)") for c in ("stated_total", "computed_total"))
-    return both.where((parts > 0) & (stated != parts)).select(
+    return both.where(stated != parts).select(
         "table_name", "line_no", stated.alias("stated_total"), parts.alias("computed_total"),
         (stated - parts).cast("decimal(29,3)").alias("difference"))

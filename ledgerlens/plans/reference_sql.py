@@ -1044,7 +1044,8 @@ TOTAL_MISMATCH_REPORT_SQL = with_(SALES_CTE, LINES_CTE, f"""
 e AS (SELECT 'sale_entries' AS table_name, line_no, CAST(entered_total AS {K3}) AS stated_total,
              CAST(round_even(CAST(unit_price AS DECIMAL(38,2)) * CAST(quantity AS DECIMAL(38,3)), 2) AS {K3}) AS computed_total FROM sales_k
       UNION ALL SELECT 'greenhouse_harvests', row_id, total, {' + '.join(LINES)} FROM lines)""") + """
-SELECT *, stated_total - computed_total AS difference FROM e WHERE computed_total > 0 AND stated_total <> computed_total"""
+SELECT *, stated_total - computed_total AS difference FROM e
+WHERE stated_total <> computed_total AND (table_name = 'sale_entries' OR computed_total > 0)"""
 
 QUERIES["supplier_spend_by_item"] = SUPPLIER_SPEND_BY_ITEM_SQL
 QUERIES["sales_cash_reconciliation"] = SALES_CASH_RECONCILIATION_SQL
