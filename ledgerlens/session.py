@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 STORE_ROOT_KEY = "ledgerlens.store.root"
 
+#: Intermediate tables written in the innermost ``temporary_tables`` block.
+_written: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("written", default=None)
+
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
@@ -54,6 +60,28 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     Cuts lineage like ``checkpoint()``, but keeps columns compressed and
     prunable.  Executors that are lost take nothing of it with them.
     """
-    path = staging_path(df.sparkSession, label)
+    path, written = staging_path(df.sparkSession, label), _written.get()
+    if written is not None:
+        written.append((df.sparkSession, path))
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the intermediate tables that jobs write in this block when it ends,
+    also after a failure.
+
+    Results are read from these tables only when needed, so save or collect them
+    inside the block.  Jobs run outside any block leave theirs in the checkpoint
+    folder.  Each thread has its own blocks.
+    """
+    written: list[tuple[SparkSession, str]] = []
+    token = _written.set(written)
+    try:
+        yield
+    finally:
+        _written.reset(token)
+        for spark, path in written:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
