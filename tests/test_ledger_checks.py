@@ -5,8 +5,9 @@ All entries below are made up for the tests.
 
 from decimal import Decimal
 
+from ledgerlens.operators.quality import duplicate_groups
 from ledgerlens.plans import accounts, costs, quality
-from tests.rows import write_raw
+from tests.rows import raw_table, write_raw
 
 
 def test_totals_that_disagree_with_their_parts(spark, tmp_path):
@@ -63,3 +64,12 @@ def test_spend_by_word_of_the_narrative(spark, tmp_path):
         cost | dict(item="12", total_cost="20")]})
     got = {r.word: (r.total_cost, r.transactions, r.share_pct) for r in costs.supplier_spend_by_item(spark, folder).collect()}
     assert got == {"drip": (60, 1, 60.0), "pipes": (80, 2, 80.0)}
+
+
+def test_repeated_lines_stay_out_of_the_drivers_memory(spark):
+    sales = raw_table(spark, "sale_entries", [dict(customer="Ayo"), dict(customer="Bo"), dict(customer="Ayo"), {}, {}])
+    costs = raw_table(spark, "cost_entries", [dict(item="Ayo"), {}, {}])
+    got = duplicate_groups({"sale_entries": sales, "cost_entries": costs})
+    assert sorted(map(tuple, got.collect())) == [("cost_entries", 2, 2, [2, 3]), ("sale_entries", 1, 2, [1, 3]),
+                                                 ("sale_entries", 4, 2, [4, 5])]
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
