@@ -55,13 +55,18 @@ def _foldings() -> tuple[str, str, dict[str, str]]:
 
 def fold_case(c: Column | str) -> Column:
     """Text for comparing without regard to case, by full Unicode case folding:
-    a sharp s equals ss, a final sigma any sigma, and a ligature its letters."""
+    a sharp s equals ss, a final sigma any sigma, and a ligature its letters.
+
+    Text of ASCII letters alone, told by its length in bytes, is just lower-cased.
+    """
     before, after, several = _foldings()
     text = F.translate(_col(c), before, after)
-    spelt = F.create_map(*[F.lit(x) for pair in several.items() for x in pair])
+    # one literal to parse, as a map of literals would repeat hundreds of them in every plan
+    spelt = F.str_to_map(F.lit("|".join(f"{a}={b}" for a, b in several.items())), F.lit("[|]"), F.lit("="))
     letters = F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))
-    return F.when(text.rlike(f"[{''.join(several)}]"), F.array_join(
+    folded = F.when(text.rlike(f"[{''.join(several)}]"), F.array_join(
         F.transform(letters, lambda x: F.coalesce(F.element_at(spelt, x), x)), "")).otherwise(text)
+    return F.when(F.octet_length(_col(c)) == F.char_length(_col(c)), F.lower(_col(c))).otherwise(folded)
 
 
 def name_key(c: Column | str) -> Column:

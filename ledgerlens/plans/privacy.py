@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.privacy import hide_names, pseudonym
 from ledgerlens.plans import inputs
-from ledgerlens.session import store_root
+from ledgerlens.session import staged, store_root, temporary_tables
 from ledgerlens.sources.raw import RAW_SCHEMAS
 from ledgerlens.sources.store import new_run_id, read_table, write_version
 
@@ -27,8 +27,18 @@ def shareable_ledgers(spark: SparkSession, source_dir: str, secret: str, store:
     """
     root, run = f"{store_root(spark, store)}/shareable", new_run_id()
     tables = {t: inputs.raw(spark, source_dir, t) for t in RAW_SCHEMAS}
-    names = reduce(DataFrame.union, (df.select(F.col(c).alias("name")).distinct()
-                                     for df in tables.values() for c in PEOPLE if c in df.columns))
+    with temporary_tables():  # the list of names goes once the copies are written
+        return _write_copies(spark, tables, secret, root, run)
+
+
+def _people(df: DataFrame) -> DataFrame:
+    """The customers and users of one table, read in a single scan."""
+    return df.select(F.explode(F.array(*[F.col(c) for c in PEOPLE if c in df.columns])).alias("name")).distinct()
+
+
+def _write_copies(spark: SparkSession, tables: dict[str, DataFrame], secret: str, root: str, run: str) -> DataFrame:
+    names = staged(reduce(DataFrame.union, (_people(df) for df in tables.values() if {*PEOPLE} & {*df.columns})).distinct(),
+                   "names")
     rows = []
     for table, df in tables.items():
         columns = df.columns

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.text import fold_case
 from ledgerlens.operators.privacy import hide_names, pseudonym
 from ledgerlens.plans import inputs
 from ledgerlens.plans.privacy import shareable_ledgers
@@ -38,3 +39,8 @@ def test_shared_copies_match_row_for_row(spark, odd, store):
         else:
             assert keys.setdefault(key, r.customer) == r.customer != r.name
     assert len(set(keys.values())) == len(keys) > 10
+
+
+def test_case_folding_keeps_plans_small(spark):
+    plan = spark.range(1).select(fold_case(F.lit("Ayo")).alias("k"))._jdf.queryExecution().analyzed().toJSON()
+    assert plan.count("expressions.Literal") < 100
