@@ -8,6 +8,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BinaryType
 
 from ledgerlens.functions.calendar import year_month
 from ledgerlens.operators import cash as K
@@ -22,11 +23,18 @@ from ledgerlens.vocab import DATE_FLOOR
 _MONEY = "decimal(28,2)"
 _KG = "decimal(28,3)"
 
+#: Most bytes of files that one micro-batch reads, unless it is a single larger file.
+BATCH_BYTES = 4 * 1024**3
 
-def read_raw_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """Raw export files as they arrive in ``folder`` (a path or glob), oldest first."""
-    return (spark.readStream.schema(RAW_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(folder))
+
+def read_raw_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Raw export files as they arrive in ``folder`` (a path or glob), oldest first.
+
+    A micro-batch takes the files that wait, up to ``BATCH_BYTES``, so that many
+    tasks share them; ``files_per_trigger`` sets a number of files instead.
+    """
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(RAW_SCHEMAS[table]).option(*limit).parquet(folder)
 
 
 def _start(df: DataFrame, checkpoint: str, available_now: bool, **kw) -> StreamingQuery:
@@ -68,7 +76,7 @@ def _finish_revenue(batch: DataFrame) -> DataFrame:
 
 
 def start_sales_monthly_revenue(spark: SparkSession, incoming: str, checkpoint: str, sink: str,
-                                available_now: bool = True, files_per_trigger: int = 1) -> list[StreamingQuery]:
+                                available_now: bool = True, files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Monthly revenue kept current as sales lines arrive; late lines update their month."""
     kept = L.kept(L.classify_sales(read_raw_stream(spark, incoming, "sale_entries", files_per_trigger)),
                   L.SALES_COLUMNS)
@@ -91,7 +99,7 @@ def _finish_daily(batch: DataFrame) -> DataFrame:
 
 
 def start_harvest_daily_volume(spark: SparkSession, incoming: str, checkpoint: str, sink: str,
-                               available_now: bool = True, files_per_trigger: int = 1) -> list[StreamingQuery]:
+                               available_now: bool = True, files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Daily harvested kilograms from line-harvest records as they arrive."""
     lines = L.clean_harvest_lines(read_raw_stream(spark, incoming, "greenhouse_harvests", files_per_trigger))
     agg = lines.where(F.col("date").isNotNull()).groupBy("date").agg(
@@ -107,7 +115,7 @@ def read_harvest_daily_volume(spark: SparkSession, sink: str) -> DataFrame | Non
 # ------------------------------------------------------------------ cash balance
 
 def start_cash_balance(spark: SparkSession, deposits_in: str, withdrawals_in: str, checkpoint: str,
-                       sink: str, available_now: bool = True, files_per_trigger: int = 1) -> list[StreamingQuery]:
+                       sink: str, available_now: bool = True, files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Monthly cash position and running balance from two arriving ledgers.
 
     Rejected rows of each ledger stream to ``<sink>/rejects/<ledger>`` with
@@ -139,7 +147,7 @@ def read_cash_balance(spark: SparkSession, sink: str) -> DataFrame | None:
 # ------------------------------------------------------------------ re-paste filter
 
 def start_sales_dedup(spark: SparkSession, incoming: str, checkpoint: str, sink: str,
-                      available_now: bool = True, files_per_trigger: int = 1) -> list[StreamingQuery]:
+                      available_now: bool = True, files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Pass each sales line unless an earlier line had exactly the same cells.
 
     Lines are known by a fingerprint of their raw cells.  The first copy in a
@@ -151,9 +159,12 @@ def start_sales_dedup(spark: SparkSession, incoming: str, checkpoint: str, sink:
     stream = _stream_name(checkpoint)
 
     def commit(batch: DataFrame, epoch: int) -> None:
-        first = batch.withColumn("fp", row_fingerprint(batch)).groupBy("fp").agg(
-            F.min_by(F.struct(*batch.columns), "line_no").alias("line")).select("fp", "line.*")
         passed = read_appended(batch.sparkSession, sink)
+        fp = row_fingerprint(batch)
+        if passed is None or passed.schema["fp"].dataType == BinaryType():  # older sinks go on with text
+            fp = F.unhex(fp)
+        first = batch.withColumn("fp", fp).groupBy("fp").agg(
+            F.min_by(F.struct(*batch.columns), "line_no").alias("line")).select("fp", "line.*")
         if passed is not None:
             first = first.join(passed.select("fp"), "fp", "left_anti")
         append_batch(first, sink, f"{stream}-epoch-{epoch:012d}")
@@ -173,7 +184,7 @@ VALIDATED_COST_COLUMNS = ["row_id", "date", "item", "category", "total_cost", "s
 
 def start_cost_intake(spark: SparkSession, incoming: str, funding_rules: DataFrame, checkpoint: str,
                       store: str, today: _dt.date, floor: _dt.date = DATE_FLOOR,
-                      available_now: bool = True, files_per_trigger: int = 1) -> list[StreamingQuery]:
+                      available_now: bool = True, files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Validate cost submissions as they arrive; each micro-batch appends its
     accepted rows to the ledger, its rejects to quarantine and every verdict
     to ``validated``, once per batch id even when a batch is replayed."""
@@ -201,7 +212,7 @@ def read_cost_intake(spark: SparkSession, store: str) -> DataFrame:
 # ------------------------------------------------------------------ incremental typed ingest
 
 def start_sales_ingest(spark: SparkSession, incoming: str, checkpoint: str, table: str,
-                       available_now: bool = True, files_per_trigger: int = 1) -> list[StreamingQuery]:
+                       available_now: bool = True, files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Clean newly arrived sales files and append them to the typed sales table.
 
     The file sink records every committed batch in its metadata log, so a

@@ -67,3 +67,13 @@ def test_cash_stream_writes_rejects_and_balance(spark, tmp_path):
                    "2024-02": (Decimal("200.00"), Decimal("0.00"), Decimal("900.00"))}
     rejects = spark.read.parquet(f"{base}/out/rejects/deposits").collect()
     assert [(r.line_no, r.reject_reason) for r in rejects] == [(2, "bad_date")]
+
+
+def test_waiting_files_share_a_micro_batch(spark, tmp_path):
+    base = str(tmp_path)
+    for i in range(3):  # made-up sales lines
+        stage(spark, "sale_entries", [dict(sale_date="05/03/24", quantity="1", total_price="10")], f"{base}/in/part-{i}", i + 1)
+    [query] = S.start_sales_dedup(spark, f"{base}/in/*", f"{base}/cp", f"{base}/out")
+    S.await_all([query])
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [3]
+    assert [r.line_no for r in S.read_sales_dedup(spark, f"{base}/out").collect()] == [1]
