@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.text import fold_case
 from ledgerlens.operators.changes import ledger_changes
 from ledgerlens.operators.customers import customer_churn_watch
+from ledgerlens.operators.deliveries import unbilled_deliveries
 from ledgerlens.operators.forecast import harvest_backtest, revenue_cost_forecast
 from ledgerlens.operators.identity import match_sales_customers, merge_directory, resolve_identities
-from ledgerlens.plans import dashboard, farm, inputs, loads
+from ledgerlens.plans import dashboard, farm, inputs, loads, star
 from ledgerlens.streaming import jobs as S
 from ledgerlens.sources import store as store_module
 from tests.rows import raw_table, write_raw
@@ -157,3 +158,14 @@ def test_stream_batch_cut_short_is_written_once(spark, tmp_path, monkeypatch):
     run()
     assert [r.reject_reason for r in S.read_cost_intake(spark, f"{base}/s").orderBy("row_id").collect()] == [None, "total"]
     assert inputs.read_appended(spark, f"{base}/s/ledgers/costs").count() == 1
+
+
+def test_next_sale_is_found_without_summing_anew(spark):
+    day = dt.date(2024, 1, 10)
+    sent = spark.createDataFrame([("lines", "1", day, "Ayo", "GH", 5)],
+                                 "source string, source_key string, date date, customer string, structure string, quantity int")
+    sales = spark.createDataFrame([("AYO", dt.date(2024, 1, 9)), ("Ayo", dt.date(2024, 2, 9)), ("ayo", dt.date(2024, 3, 9))],
+                                  "customer string, date date")
+    got = unbilled_deliveries(sent, sales)
+    assert [(r.previous_sale, r.next_sale) for r in got.collect()] == [(dt.date(2024, 1, 9), dt.date(2024, 2, 9))]
+    assert "unboundedfollowing" not in got._jdf.queryExecution().analyzed().toString().lower()
