@@ -10,6 +10,7 @@ from ledgerlens.functions.numbers import parse_decimal
 from ledgerlens.functions.text import fold_case, name_key, trim_unicode
 from ledgerlens.operators.aggregates import ratio, top_k, zero_if_null
 from ledgerlens.operators.numbering import by_prefix, newest_first, number_rows
+from ledgerlens.session import staged
 
 _MONEY = "decimal(28,2)"
 _KG = "decimal(28,3)"
@@ -200,7 +201,8 @@ def customer_churn_watch(sales: DataFrame, weeks: int) -> DataFrame:
     its most frequent spelling.  Lines are reduced to days per spelling before
     names are compared, so a large customer is at most one row a day.
     """
-    days = sales.where(F.col("date").isNotNull()).groupBy("customer", "date").agg(F.count(F.lit(1)).alias("n"))
+    days = staged(sales.where(F.col("date").isNotNull()).groupBy("customer", "date").agg(F.count(F.lit(1)).alias("n")),
+                  "purchase-days")  # read three times below, while the ledger is parsed once
     end = days.agg(F.max("date").alias("end"))
     keyed = days.where(F.col("customer").isNotNull()).withColumn("key", name_key("customer"))
     spelling = keyed.groupBy("key", "customer").agg(F.sum("n").alias("n")).groupBy("key").agg(

@@ -160,6 +160,13 @@ def test_stream_batch_cut_short_is_written_once(spark, tmp_path, monkeypatch):
     assert inputs.read_appended(spark, f"{base}/s/ledgers/costs").count() == 1
 
 
+def test_churn_watch_reads_the_ledger_once(spark):
+    sales = spark.createDataFrame([("Ayo", dt.date(2024, 1, 1)), ("Bo", dt.date(2024, 3, 1))], "customer string, date date")
+    got = customer_churn_watch(sales, 1)
+    assert [r.customer for r in got.collect()] == ["Ayo"]
+    assert got.inputFiles() and "ExistingRDD" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_next_sale_is_found_without_summing_anew(spark):
     day = dt.date(2024, 1, 10)
     sent = spark.createDataFrame([("lines", "1", day, "Ayo", "GH", 5)],
