@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.star import new_names, with_ids
 from ledgerlens.plans import inputs
-from ledgerlens.session import store_root
+from ledgerlens.session import staged, store_root
 from ledgerlens.sources.store import append_batch, new_run_id, read_appended, read_table, write_version
 
 _NAMES = {"customer": "customers", "category": "categories", "greenhouse": "greenhouses"}
@@ -41,7 +41,7 @@ def star_schema_build(spark: SparkSession, source_dir: str, store: str | None =
     ``sources.store.read_appended``.
     """
     root, run = f"{store_root(spark, store)}/star", new_run_id()
-    entries = _entries(spark, source_dir)
+    entries = staged(_entries(spark, source_dir), "entries")  # every ledger is parsed once
     for column, table in _NAMES.items():
         names = entries.select(F.col(column).alias("name"))
         if column == "customer":

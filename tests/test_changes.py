@@ -176,3 +176,10 @@ def test_next_sale_is_found_without_summing_anew(spark):
     got = unbilled_deliveries(sent, sales)
     assert [(r.previous_sale, r.next_sale) for r in got.collect()] == [(dt.date(2024, 1, 9), dt.date(2024, 2, 9))]
     assert "unboundedfollowing" not in got._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_star_schema_parses_every_ledger_once(spark, tmp_path, monkeypatch):
+    folder, read = write_raw(spark, str(tmp_path / "raw"), {"sale_entries": [dict(sale_date="01/03/24", customer="Ayo", total_price="5")]}), []
+    monkeypatch.setattr(star, "with_ids", lambda df, *a, f=star.with_ids: read.extend(df.inputFiles()) or f(df, *a))
+    assert star.star_schema_build(spark, folder, str(tmp_path / "store")).count() == 1
+    assert read and not [f for f in read if "/raw/" in f]
