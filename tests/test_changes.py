@@ -160,6 +160,11 @@ def test_stream_batch_cut_short_is_written_once(spark, tmp_path, monkeypatch):
     assert inputs.read_appended(spark, f"{base}/s/ledgers/costs").count() == 1
 
 
+def test_changes_shuffle_cells_alone(spark):
+    rows = raw_table(spark, "deposit_entries", [dict(amount="1")])
+    assert "sha2" not in ledger_changes(rows, rows, "deposit_entries")._jdf.queryExecution().analyzed().toString()
+
+
 def test_churn_watch_reads_the_ledger_once(spark):
     sales = spark.createDataFrame([("Ayo", dt.date(2024, 1, 1)), ("Bo", dt.date(2024, 3, 1))], "customer string, date date")
     got = customer_churn_watch(sales, 1)
