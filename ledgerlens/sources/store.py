@@ -113,6 +113,13 @@ def read_merged(spark: SparkSession, path: str, schema: StructType, partition_co
     return table.where(old).unionByName(runs.where(new).select(*schema.names))
 
 
+def _greatest_rows(batch: DataFrame, key: str) -> DataFrame:
+    """One row a key.  Rows are dealt out first, so that a task sorts its share of
+    the keys and not all rows of a large file."""
+    return batch.repartition(F.col(key)).groupBy(F.col(key).alias("_key")).agg(
+        F.max(F.struct(*batch.columns)).alias("r")).select("r.*")
+
+
 def merge_by_key(batch: DataFrame, path: str, key: str, partition_col: str) -> DataFrame:
     """Upsert ``batch`` into the table at ``path``, partitioned by ``partition_col``.
 
@@ -124,7 +131,7 @@ def merge_by_key(batch: DataFrame, path: str, key: str, partition_col: str) -> D
     Returns the table after the merge.
     """
     spark, schema = batch.sparkSession, batch.schema
-    batch = batch.groupBy(F.col(key).alias("_key")).agg(F.max(F.struct(*batch.columns)).alias("r")).select("r.*")
+    batch = _greatest_rows(batch, key)
     table = read_merged(spark, path, schema, partition_col)
     replaced = table.join(batch.select(key), key, "left_semi").select(partition_col)
     touched = batch.select(partition_col).union(replaced).distinct().select(F.col(partition_col).alias("_part"))

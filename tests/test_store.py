@@ -139,3 +139,10 @@ def test_rejected_entry_is_accepted_once_its_source_is_listed(spark, tmp_path, s
         intake.cost_entry_intake(spark, folder, today=dt.date(2025, 12, 31), store=store)
         held = read_appended(spark, f"{store}/ledgers/costs")
         assert (held.count() if held is not None else 0) == day
+
+
+def test_rows_are_dealt_out_before_they_are_sorted_by_key(spark):
+    plan = store_module._greatest_rows(spark.createDataFrame([(1, "a"), (1, "b")], "k long, v string"), "k")
+    assert [tuple(r) for r in plan.collect()] == [(1, "b")]
+    text = plan._jdf.queryExecution().sparkPlan().toString()
+    assert text.rindex("Exchange") > text.rindex("Aggregate")  # plans are printed from their end
