@@ -338,3 +338,13 @@ def test_pipeline_leaves_nothing_of_near_copies(spark, sf001, tmp_path):
         spark.read.parquet(f"{sf001}/{t}.parquet").write.parquet(f"{tmp_path}/{t}.parquet")
     kept = {x.doc_id for x in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()}
     assert not kept & {c[0] for c in copies} and len(kept) > 300
+
+
+def test_pipeline_compares_the_texts_that_it_was_handed(spark, tmp_path):
+    import corpus_pipeline
+
+    whole = spark.createDataFrame([(i, prose(i), "") for i in range(3)], DOCS)
+    whole.write.parquet(f"{tmp_path}/documents.parquet")
+    handed = spark.createDataFrame([(0, prose(7), ""), (1, prose(7), ""), (2, prose(2), "")], DOCS)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, handed, str(tmp_path))
+    assert {r.doc_id: r.text for r in kept.collect()} == {0: prose(7), 2: prose(2)}
