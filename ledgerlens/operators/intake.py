@@ -110,7 +110,7 @@ def intake_sales(raw: DataFrame, directory: DataFrame, today: _dt.date,
                  floor: _dt.date = DATE_FLOOR, sizes: Iterable[str] = SIZES,
                  units: Iterable[str] = UNITS) -> DataFrame:
     """Judge sale submissions; the total is quantity x unit price."""
-    p = L.prepare_sales(raw)
+    p = L.settle(L.prepare_sales(raw))  # apart from the rules, or the JVM finds the code too large to compile
     p = _flag_members(p, directory.select(F.col("name").alias("customer")), ["customer"], "known")
     paid = parse_decimal("amount_paid", 18, 2)
     reason = first_failure([

@@ -25,6 +25,12 @@ from ledgerlens.sources.store import append_batch, new_run_id, read_appended, re
 from ledgerlens.vocab import DATE_FLOOR, today_local
 
 
+def _submissions(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """Numbered submissions, dealt out by line: new entries often stand in a few files,
+    whose tasks would judge them all."""
+    return inputs.raw(spark, source_dir, table).repartition("line_no")
+
+
 def _append_new(entries: DataFrame, path: str, run: str, partition_by: tuple[str, ...] = (),
                 copies: bool = False) -> None:
     """Append the entries whose content the table doesn't hold yet.
@@ -71,7 +77,7 @@ def cost_entry_intake(spark: SparkSession, source_dir: str, today: _dt.date | No
                       floor: _dt.date = DATE_FLOOR, store: str | None = None, now: _dt.datetime | None = None,
                       references: str | None = None) -> DataFrame:
     """Validate cost submissions and commit them; returns one row per submission."""
-    validated = V.intake_costs(inputs.raw(spark, source_dir, "cost_entries"),
+    validated = V.intake_costs(_submissions(spark, source_dir, "cost_entries"),
                                inputs.raw(spark, references or source_dir, "funding_rules"),
                                today or today_local(), floor)
     cols = ["row_id", "date", "item", "category", "total_cost", "source_of_funds", "entered_by"]
@@ -82,7 +88,7 @@ def sale_entry_intake(spark: SparkSession, source_dir: str, today: _dt.date | No
                       floor: _dt.date = DATE_FLOOR, store: str | None = None, now: _dt.datetime | None = None,
                       references: str | None = None) -> DataFrame:
     """Validate sale submissions, derive totals and commit them."""
-    validated = V.intake_sales(inputs.raw(spark, source_dir, "sale_entries"),
+    validated = V.intake_sales(_submissions(spark, source_dir, "sale_entries"),
                                inputs.directory(spark, references or source_dir), today or today_local(), floor)
     cols = ["row_id", "date", "customer", "size", "unit", "quantity", "unit_price", "total_price",
             "amount_paid"]
@@ -93,7 +99,7 @@ def deposit_entry_intake(spark: SparkSession, source_dir: str, today: _dt.date |
                          floor: _dt.date = DATE_FLOOR, store: str | None = None,
                          now: _dt.datetime | None = None) -> DataFrame:
     """Validate deposit submissions and commit them."""
-    validated = V.intake_deposits(inputs.raw(spark, source_dir, "deposit_entries"), today or today_local(), floor)
+    validated = V.intake_deposits(_submissions(spark, source_dir, "deposit_entries"), today or today_local(), floor)
     cols = ["row_id", "date", "amount", "entered_by"]
     return _commit(validated, "deposits", store, cols, [*cols, "reject_reason"], now)
 
@@ -102,7 +108,7 @@ def withdrawal_entry_intake(spark: SparkSession, source_dir: str, today: _dt.dat
                             floor: _dt.date = DATE_FLOOR, store: str | None = None,
                             now: _dt.datetime | None = None) -> DataFrame:
     """Validate withdrawal submissions and commit them."""
-    validated = V.intake_withdrawals(inputs.raw(spark, source_dir, "withdrawal_entries"), today or today_local(), floor)
+    validated = V.intake_withdrawals(_submissions(spark, source_dir, "withdrawal_entries"), today or today_local(), floor)
     cols = ["row_id", "date", "amount", "reason", "entered_by"]
     return _commit(validated, "withdrawals", store, cols, [*cols, "reject_reason"], now)
 
@@ -111,7 +117,7 @@ def harvest_entry_intake(spark: SparkSession, source_dir: str, today: _dt.date |
                          floor: _dt.date = DATE_FLOOR, store: str | None = None, now: _dt.datetime | None = None,
                          references: str | None = None) -> DataFrame:
     """Validate line-harvest submissions, derive totals and commit them."""
-    validated = V.intake_harvests(inputs.raw(spark, source_dir, "greenhouse_harvests"),
+    validated = V.intake_harvests(_submissions(spark, source_dir, "greenhouse_harvests"),
                                   inputs.directory(spark, references or source_dir), today or today_local(), floor)
     cols = ["row_id", "date", "customer", "greenhouse", *[f"line_{i}" for i in range(1, 10)], "total"]
     return _commit(validated, "harvest_lines", store, cols, [*cols, "reject_reason"], now, ())

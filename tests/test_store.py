@@ -146,3 +146,16 @@ def test_rows_are_dealt_out_before_they_are_sorted_by_key(spark):
     assert [tuple(r) for r in plan.collect()] == [(1, "b")]
     text = plan._jdf.queryExecution().sparkPlan().toString()
     assert text.rindex("Exchange") > text.rindex("Aggregate")  # plans are printed from their end
+
+
+def test_submissions_of_one_file_are_judged_by_several_tasks(spark, tmp_path, store):
+    # made-up sales lines
+    sales = [dict(sale_date="05/03/24", customer="Ayo", size="big", unit="kg", unit_price="10", quantity=str(n + 1)) for n in range(40)]
+    folder = write_raw(spark, str(tmp_path / "raw"), {"sale_entries": sales, "customer_book": [dict(name="Ayo")]})
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # which joins shares as small as these
+    try:
+        judged = intake.sale_entry_intake(spark, folder, dt.date(2024, 12, 31), store=store)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert judged.where("reject_reason IS NULL").count() == 40
+    assert len(judged.inputFiles()) > 1
